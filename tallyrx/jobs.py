@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrx.functions.dates import Period
+from tallyrx.plans import claims as C
 from tallyrx.plans import invoices
 from tallyrx.sources.tables import Catalog
 
@@ -25,3 +26,143 @@ def monthly_net_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invoice_claim_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoices.invoice_claim_detail(Catalog(spark, tables_dir), MARCH_2024, "A14")
+
+
+def _cat(spark: SparkSession, tables_dir: str) -> Catalog:
+    return Catalog(spark, tables_dir)
+
+
+def signed_period_ledger(spark, tables_dir):
+    return C.signed_period_ledger(_cat(spark, tables_dir), MARCH_2024)
+
+
+def still_valid_fills(spark, tables_dir):
+    return C.still_valid_fills(_cat(spark, tables_dir), MARCH_2024, AS_OF)
+
+
+def central_time_period_fills(spark, tables_dir):
+    return C.central_time_period_fills(_cat(spark, tables_dir), MARCH_2024)
+
+
+def first_row_per_authorization(spark, tables_dir):
+    return C.first_row_per_authorization(_cat(spark, tables_dir))
+
+
+def lifetime_events(spark, tables_dir):
+    return C.lifetime_events(_cat(spark, tables_dir), AS_OF)
+
+
+def reversal_event_anti_join(spark, tables_dir):
+    return C.reversal_event_anti_join(_cat(spark, tables_dir), MARCH_2024)
+
+
+def transaction_type(spark, tables_dir):
+    return C.transaction_type(_cat(spark, tables_dir))
+
+
+def basis_abbreviation(spark, tables_dir):
+    return C.basis_abbreviation(_cat(spark, tables_dir))
+
+
+def days_supply_bands(spark, tables_dir):
+    return C.days_supply_bands(_cat(spark, tables_dir))
+
+
+def line_of_business(spark, tables_dir):
+    return C.line_of_business(_cat(spark, tables_dir))
+
+
+def contract_routing(spark, tables_dir):
+    return C.contract_routing(_cat(spark, tables_dir))
+
+
+def drug_type_rule(spark, tables_dir):
+    return C.drug_type_rule(_cat(spark, tables_dir))
+
+
+def reconciliation_basis(spark, tables_dir):
+    return C.reconciliation_basis(_cat(spark, tables_dir))
+
+
+def exclusion_reason(spark, tables_dir):
+    return C.exclusion_reason(_cat(spark, tables_dir))
+
+
+def capped_price_flags(spark, tables_dir):
+    return C.capped_price_flags(_cat(spark, tables_dir))
+
+
+def dea_class_split(spark, tables_dir):
+    return C.dea_class_split(_cat(spark, tables_dir))
+
+
+def fee_direction_split(spark, tables_dir):
+    return C.fee_direction_split(_cat(spark, tables_dir), MARCH_2024)
+
+
+def revenue_share(spark, tables_dir):
+    return C.revenue_share(_cat(spark, tables_dir), MARCH_2024)
+
+
+def export_text_fields(spark, tables_dir):
+    return C.export_text_fields(_cat(spark, tables_dir))
+
+
+def point_in_time_pharmacy(spark, tables_dir):
+    return C.point_in_time_pharmacy(_cat(spark, tables_dir))
+
+
+def star_enrichment(spark, tables_dir):
+    return C.star_enrichment(_cat(spark, tables_dir))
+
+
+def gated_list_join(spark, tables_dir):
+    return C.gated_list_join(_cat(spark, tables_dir))
+
+
+def frozen_date_price_join(spark, tables_dir):
+    return C.frozen_date_price_join(_cat(spark, tables_dir), dt.datetime(2024, 1, 3, 12))
+
+
+def floor_clamped_price_join(spark, tables_dir):
+    return C.floor_clamped_price_join(_cat(spark, tables_dir), dt.date(2021, 6, 1))
+
+
+def list_membership_flags(spark, tables_dir):
+    return C.list_membership_flags(_cat(spark, tables_dir))
+
+
+def processing_fee_semijoin(spark, tables_dir):
+    return C.processing_fee_semijoin(_cat(spark, tables_dir), MARCH_2024, "A14")
+
+
+def lost_gained_authorizations(spark, tables_dir):
+    return C.lost_gained_authorizations(_cat(spark, tables_dir))
+
+
+def billing_calendar(spark, tables_dir):
+    return C.billing_calendar(_cat(spark, tables_dir))
+
+
+def previous_period_for_run_date(spark, tables_dir):
+    return C.previous_period_for_run_date(_cat(spark, tables_dir))
+
+
+def invoice_header(spark, tables_dir):
+    return C.invoice_header(_cat(spark, tables_dir), net_days=30, seed=21030)
+
+
+def monthly_distinct_prescriptions(spark, tables_dir):
+    return C.monthly_distinct_prescriptions(_cat(spark, tables_dir))
+
+
+def trailing_three_month_fee(spark, tables_dir):
+    return C.trailing_three_month_fee(_cat(spark, tables_dir))
+
+
+def running_claim_number(spark, tables_dir):
+    return C.running_claim_number(_cat(spark, tables_dir), MARCH_2024, "610415", tier=15000)
+
+
+def card_balance_charges(spark, tables_dir):
+    return C.card_balance_charges(_cat(spark, tables_dir), AS_OF)

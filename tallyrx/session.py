@@ -35,7 +35,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that cut lineage write there; the setting must come from the cluster (or a test
     that sets it), never from a machine-local default.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     spark.sparkContext.setCheckpointDir(path)

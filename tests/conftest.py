@@ -12,12 +12,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("tallyrx-tests", master="local[8]", conf={
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-    })
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+    conf = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "8g"}
+    # Tests run on one machine, so a fresh temporary folder stands in for the shared one.
+    conf["spark.checkpoint.dir"] = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session("tallyrx-tests", master="local[8]", conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
