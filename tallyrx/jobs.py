@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrx.functions.dates import Period
 from tallyrx.plans import claims as C
 from tallyrx.plans import invoices
+from tallyrx.plans import pricing as P
 from tallyrx.sources.tables import Catalog
 
 MARCH_2024 = Period.month(2024, 3)
@@ -166,3 +167,35 @@ def running_claim_number(spark, tables_dir):
 
 def card_balance_charges(spark, tables_dir):
     return C.card_balance_charges(_cat(spark, tables_dir), AS_OF)
+
+
+def best_rate_match(spark, tables_dir):
+    return P.best_rate_match(_cat(spark, tables_dir))
+
+
+def contracted_and_full_cost(spark, tables_dir):
+    return P.contracted_and_full_cost(_cat(spark, tables_dir))
+
+
+def per_claim_rate_variance(spark, tables_dir):
+    return P.per_claim_rate_variance(_cat(spark, tables_dir))
+
+
+def zero_cost_audit(spark, tables_dir):
+    return P.zero_cost_audit(_cat(spark, tables_dir))
+
+
+def join_cardinality_check(spark, tables_dir):
+    return P.join_cardinality_check(_cat(spark, tables_dir))
+
+
+def rate_coverage_check(spark, tables_dir):
+    return P.rate_coverage_check(_cat(spark, tables_dir), MARCH_2024, "A14", "Alder Drug")
+
+
+def price_basis_audit(spark, tables_dir):
+    return P.price_basis_audit(_cat(spark, tables_dir), MARCH_2024)
+
+
+def state_override_rate(spark, tables_dir):
+    return P.state_override_rate(_cat(spark, tables_dir))
