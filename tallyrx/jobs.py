@@ -199,3 +199,42 @@ def price_basis_audit(spark, tables_dir):
 
 def state_override_rate(spark, tables_dir):
     return P.state_override_rate(_cat(spark, tables_dir))
+
+
+FIRST_HALF_MARCH_2024 = Period.half_month(2024, 3, second=False)
+
+
+def central_time_invoice(spark, tables_dir):
+    return invoices.central_time_invoice(_cat(spark, tables_dir), MARCH_2024, "B07")
+
+
+def basis_code_invoice(spark, tables_dir):
+    return invoices.basis_code_invoice(_cat(spark, tables_dir), MARCH_2024, "Dunmore Drug")
+
+
+def price_availability_invoice(spark, tables_dir):
+    return invoices.price_availability_invoice(_cat(spark, tables_dir), MARCH_2024, "C22")
+
+
+def fee_direction_invoice(spark, tables_dir):
+    return invoices.fee_direction_invoice(_cat(spark, tables_dir), FIRST_HALF_MARCH_2024, "E05", "610415")
+
+
+def two_bin_invoice(spark, tables_dir):
+    return invoices.two_bin_invoice(_cat(spark, tables_dir), Period.month(2025, 4), "G40",
+                                    "610415", dt.date(2024, 8, 1), "017133", dt.date(2025, 3, 31))
+
+
+def contract_priced_invoice(spark, tables_dir):
+    return invoices.contract_priced_invoice(_cat(spark, tables_dir), Period.month(2025, 3), "H09", "610415",
+                                            dt.date(2025, 1, 1))
+
+
+def revenue_share_invoice(spark, tables_dir):
+    return invoices.revenue_share_invoice(_cat(spark, tables_dir), FIRST_HALF_MARCH_2024, "J63", "610415")
+
+
+def invoice_tie_out(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return invoices.invoice_tie_out(invoices.monthly_net_invoice(cat, MARCH_2024, "A14"),
+                                    invoices.invoice_claim_detail(cat, MARCH_2024, "A14"), MARCH_2024)

@@ -23,8 +23,9 @@ RATE_OUT = ("target_rate", "dfer_target_rate", "admin_fee_rate", "rate_partner")
 
 def rate_input(df: DataFrame, catalog: Catalog, pharmacy: bool = True) -> DataFrame:
     """Claims with what the best-rate match reads: chain, msc drug type, billed basis, partner."""
-    if pharmacy:
-        df = attach_pharmacy(df, catalog, ("chain_code", "chain_name", "state_abbreviation"))
+    missing = [c for c in ("chain_code", "chain_name", "state_abbreviation") if c not in df.columns]
+    if pharmacy and missing:
+        df = attach_pharmacy(df, catalog, missing)
     df = attach_drug(df, catalog, ("multi_source_code",)).withColumnRenamed("multi_source_code", "rate_msc")
     df = attach_partner(df, catalog)
     return (df.withColumn("rate_drug_type", brand_or_generic(F.coalesce(F.col("rate_msc") == "Y", F.lit(False))))
@@ -166,7 +167,9 @@ def with_state_rate(df: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def state_rate_input(df: DataFrame, catalog: Catalog) -> DataFrame:
-    df = attach_pharmacy(df, catalog, ("chain_code", "chain_name", "state_abbreviation"))
+    missing = [c for c in ("chain_code", "chain_name", "state_abbreviation") if c not in df.columns]
+    if missing:
+        df = attach_pharmacy(df, catalog, missing)
     df = attach_drug(df, catalog, ("multi_source_code",))
     return df.withColumn("rate_drug_type", brand_or_generic(generic_by_msc()))
 
