@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyrx.functions.dates import Period
 from tallyrx.plans import claims as C
 from tallyrx.plans import invoices
+from tallyrx.plans import payouts as Y
 from tallyrx.plans import pricing as P
 from tallyrx.sources.tables import Catalog
 
@@ -238,3 +239,44 @@ def invoice_tie_out(spark, tables_dir):
     cat = _cat(spark, tables_dir)
     return invoices.invoice_tie_out(invoices.monthly_net_invoice(cat, MARCH_2024, "A14"),
                                     invoices.invoice_claim_detail(cat, MARCH_2024, "A14"), MARCH_2024)
+
+
+def flat_fee_statement(spark, tables_dir):
+    return Y.flat_fee_statement(_cat(spark, tables_dir), MARCH_2024, "610415", per_claim="3.00", net_days=45)
+
+
+def paying_claim_fee_statement(spark, tables_dir):
+    return Y.paying_claim_fee_statement(_cat(spark, tables_dir), Period.month(2024, 11), "610415",
+                                        dt.date(2024, 10, 1), per_claim="1.00")
+
+
+def licensee_fee_statement(spark, tables_dir):
+    return Y.licensee_fee_statement(_cat(spark, tables_dir), MARCH_2024, "610415", group="G0007")
+
+
+def percentage_share_statement(spark, tables_dir):
+    return Y.percentage_share_statement(_cat(spark, tables_dir), MARCH_2024, dt.date(2023, 1, 2))
+
+
+def flat_or_share_statement(spark, tables_dir):
+    return Y.flat_or_share_statement(_cat(spark, tables_dir), MARCH_2024, "610415")
+
+
+def volume_tier_payout(spark, tables_dir):
+    return Y.volume_tier_payout(_cat(spark, tables_dir), MARCH_2024, "610415", tier=15000)
+
+
+def off_feed_flag(spark, tables_dir):
+    return Y.off_feed_flag(_cat(spark, tables_dir))
+
+
+def margin_share_floor_payout(spark, tables_dir):
+    return Y.margin_share_floor_payout(_cat(spark, tables_dir), MARCH_2024)
+
+
+def greater_of_share_or_minimum(spark, tables_dir):
+    return Y.greater_of_share_or_minimum(_cat(spark, tables_dir), percent="0.50", minimum="2.25")
+
+
+def promotion_balance_clawback(spark, tables_dir):
+    return Y.promotion_balance_clawback(_cat(spark, tables_dir), AS_OF)
