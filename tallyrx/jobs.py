@@ -15,6 +15,7 @@ from tallyrx.functions.dates import Period
 from tallyrx.plans import claims as C
 from tallyrx.plans import invoices
 from tallyrx.plans import payouts as Y
+from tallyrx.plans import reconcile as R
 from tallyrx.plans import pricing as P
 from tallyrx.sources.tables import Catalog
 
@@ -280,3 +281,79 @@ def greater_of_share_or_minimum(spark, tables_dir):
 
 def promotion_balance_clawback(spark, tables_dir):
     return Y.promotion_balance_clawback(_cat(spark, tables_dir), AS_OF)
+
+
+def line_of_business_performance(spark, tables_dir):
+    return R.line_of_business_performance(_cat(spark, tables_dir), Period.quarter(2024, 1), "A14", AS_OF)
+
+
+def partner_rate_variance(spark, tables_dir):
+    return R.partner_rate_variance(_cat(spark, tables_dir), Period.quarter(2025, 1), "Alder Drug", "610415",
+                                   "Lumen Savings", AS_OF, dt.date(2024, 7, 1))
+
+
+def portal_rate_variance(spark, tables_dir):
+    return R.portal_rate_variance(_cat(spark, tables_dir), Period.quarter(2024, 3), "Alder Drug", AS_OF)
+
+
+def annual_net_rate_variance(spark, tables_dir):
+    return R.annual_net_rate_variance(_cat(spark, tables_dir), Period.year(2025), "Alder Drug", "610415",
+                                      "Lumen Savings", AS_OF)
+
+
+def state_override_variance(spark, tables_dir):
+    return R.state_override_variance(_cat(spark, tables_dir), Period.quarter(2025, 2), "B07")
+
+
+def reconciliation_tie_out(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    q = Period.quarter(2025, 2)
+    return R.reconciliation_tie_out(R.state_override_variance(cat, q, "B07"), R.state_override_detail(cat, q, "B07"))
+
+
+def store_admin_fee_detail(spark, tables_dir):
+    return R.store_admin_fee_detail(_cat(spark, tables_dir), Period.quarter(2025, 2), "B07")
+
+
+def ytd_exclusion_aware_variance(spark, tables_dir):
+    return R.ytd_exclusion_aware_variance(_cat(spark, tables_dir), Period.year(2024), "C22", "610415",
+                                          dt.date(2024, 9, 3))
+
+
+def exclusion_reason_summary(spark, tables_dir):
+    return R.exclusion_reason_summary(_cat(spark, tables_dir), MARCH_2024, "C22")
+
+
+def admin_fee_target_gap(spark, tables_dir):
+    return R.admin_fee_target_gap(_cat(spark, tables_dir), Period.year(2024), "C22", target="4.50")
+
+
+def legacy_band_matrix(spark, tables_dir):
+    return R.legacy_band_matrix(_cat(spark, tables_dir), Period.quarter(2024, 2), "C22")
+
+
+def discount_compliance(spark, tables_dir):
+    return R.discount_compliance(_cat(spark, tables_dir), Period.quarter(2025, 1), "E05", "610415")
+
+
+def direct_bin_variance_matrix(spark, tables_dir):
+    return R.direct_bin_variance_matrix(_cat(spark, tables_dir), Period.quarter(2024, 4), "G40", "610415",
+                                        dt.date(2024, 8, 1))
+
+
+def ytd_margin_and_fee_metrics(spark, tables_dir):
+    return R.ytd_margin_and_fee_metrics(_cat(spark, tables_dir), Period.year(2025), "H09", "610415",
+                                        dt.date(2025, 1, 1))
+
+
+def cumulative_share_reconciliation(spark, tables_dir):
+    return R.cumulative_share_reconciliation(_cat(spark, tables_dir), Period.of("2025-04-01", "2025-12-31"),
+                                             "J63", "610415")
+
+
+def monthly_basis_split_summary(spark, tables_dir):
+    return R.monthly_basis_split_summary(_cat(spark, tables_dir), Period.month(2025, 4), "Dunmore Drug")
+
+
+def effective_rate_verdict(spark, tables_dir):
+    return R.effective_rate_verdict(_cat(spark, tables_dir), Period.quarter(2025, 1), "Dunmore Drug")

@@ -26,7 +26,10 @@ def rate_input(df: DataFrame, catalog: Catalog, pharmacy: bool = True) -> DataFr
     missing = [c for c in ("chain_code", "chain_name", "state_abbreviation") if c not in df.columns]
     if pharmacy and missing:
         df = attach_pharmacy(df, catalog, missing)
-    df = attach_drug(df, catalog, ("multi_source_code",)).withColumnRenamed("multi_source_code", "rate_msc")
+    if "multi_source_code" in df.columns:
+        df = df.withColumn("rate_msc", F.col("multi_source_code"))
+    else:
+        df = attach_drug(df, catalog, ("multi_source_code",)).withColumnRenamed("multi_source_code", "rate_msc")
     df = attach_partner(df, catalog)
     return (df.withColumn("rate_drug_type", brand_or_generic(F.coalesce(F.col("rate_msc") == "Y", F.lit(False))))
               .withColumn("rate_basis", codes.basis_name(names=RATE_BASES)))
