@@ -15,6 +15,8 @@ from tallyrx.functions.dates import Period
 from tallyrx.plans import claims as C
 from tallyrx.plans import invoices
 from tallyrx.plans import payouts as Y
+from tallyrx.plans import pos as POS
+from tallyrx.sources import pos_feed as FEED
 from tallyrx.plans import reconcile as R
 from tallyrx.plans import pricing as P
 from tallyrx.sources.tables import Catalog
@@ -357,3 +359,48 @@ def monthly_basis_split_summary(spark, tables_dir):
 
 def effective_rate_verdict(spark, tables_dir):
     return R.effective_rate_verdict(_cat(spark, tables_dir), Period.quarter(2025, 1), "Dunmore Drug")
+
+
+def pos_feed_ingest(spark, tables_dir):
+    """Refuses (raises ``MissingFeedDay``) when a day of the half-month has no feed file."""
+    return FEED.pos_feed_ingest(_cat(spark, tables_dir).pos_feed, FIRST_HALF_MARCH_2024, require_complete=True)
+
+
+def pos_config_load(spark, tables_dir):
+    return FEED.pos_config_load(_cat(spark, tables_dir).pos_config)
+
+
+# The statement steps below take the period's rows as delivered; the completeness check
+# belongs to the ingest job above, which a scheduled run executes first.
+
+def same_period_pair_cancellation(spark, tables_dir):
+    rows = POS.ingest(_cat(spark, tables_dir), FIRST_HALF_MARCH_2024, require_complete=False)
+    return POS.same_period_pair_cancellation(rows).select("claim_id", "claim_status", "schedule")
+
+
+def pos_config_band_match(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return POS.pos_config_band_match(POS.ingest(cat, FIRST_HALF_MARCH_2024, require_complete=False), cat.pos_config)
+
+
+def pos_schedule_statement(spark, tables_dir):
+    cat = _cat(spark, tables_dir)
+    return POS.pos_schedule_statement(POS.ingest(cat, FIRST_HALF_MARCH_2024, require_complete=False), cat.pos_config)
+
+
+def pos_feed_stream_totals(spark, tables_dir):
+    """Runs the streaming totals job over the feed into the session's checkpoint folder.
+
+    Without ``spark.checkpoint.dir`` there is nowhere shared to keep stream state, so the same
+    totals are computed as a batch over the feed.
+    """
+    import uuid
+
+    from tallyrx.streaming import pos_totals
+
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        return pos_totals.daily_totals(_cat(spark, tables_dir).pos_feed)
+    run = f"{root.rstrip('/')}/pos_feed_stream_totals/{uuid.uuid4().hex}"
+    pos_totals.run_daily_totals(spark, tables_dir, f"{run}/checkpoint", f"{run}/totals", file_glob="pos_feed.parquet")
+    return spark.read.parquet(f"{run}/totals")
