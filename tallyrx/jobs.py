@@ -18,6 +18,7 @@ from tallyrx.plans import payouts as Y
 from tallyrx.plans import pos as POS
 from tallyrx.sources import pos_feed as FEED
 from tallyrx.plans import reconcile as R
+from tallyrx.plans import staging as S
 from tallyrx.plans import pricing as P
 from tallyrx.sources.tables import Catalog
 
@@ -404,3 +405,25 @@ def pos_feed_stream_totals(spark, tables_dir):
     run = f"{root.rstrip('/')}/pos_feed_stream_totals/{uuid.uuid4().hex}"
     pos_totals.run_daily_totals(spark, tables_dir, f"{run}/checkpoint", f"{run}/totals", file_glob="pos_feed.parquet")
     return spark.read.parquet(f"{run}/totals")
+
+
+def stage_claims_extract(spark, tables_dir):
+    return S.stage_claims_extract(_cat(spark, tables_dir), "A14", MARCH_2024)
+
+
+def stage_price_slice(spark, tables_dir):
+    return S.stage_price_slice(_cat(spark, tables_dir), MARCH_2024)
+
+
+def multi_period_backfill(spark, tables_dir):
+    return S.multi_period_backfill(_cat(spark, tables_dir), dt.date(2023, 1, 1), dt.date(2025, 12, 1))
+
+
+def report_sink_by_recipient(spark, tables_dir):
+    """Where the A14 March 2024 invoice bundle is written, per table, with its row counts."""
+    from tallyrx.sources.sinks import report_manifest
+
+    cat = _cat(spark, tables_dir)
+    bundle = {"invoice": invoices.monthly_net_invoice(cat, MARCH_2024, "A14"),
+              "claim_detail": invoices.invoice_claim_detail(cat, MARCH_2024, "A14")}
+    return report_manifest(spark, bundle, "reports", "A14", MARCH_2024, test_run=False)
