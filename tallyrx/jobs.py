@@ -427,3 +427,12 @@ def report_sink_by_recipient(spark, tables_dir):
     bundle = {"invoice": invoices.monthly_net_invoice(cat, MARCH_2024, "A14"),
               "claim_detail": invoices.invoice_claim_detail(cat, MARCH_2024, "A14")}
     return report_manifest(spark, bundle, "reports", "A14", MARCH_2024, test_run=False)
+
+
+def marketplace_program_matrix(spark, tables_dir):
+    return R.marketplace_program_matrix(_cat(spark, tables_dir), Period.quarter(2025, 2), "G40", "017133",
+                                        dt.date(2025, 3, 31))
+
+
+def dea_band_summary(spark, tables_dir):
+    return R.dea_band_summary(_cat(spark, tables_dir), Period.year(2024), "E05")

@@ -35,18 +35,19 @@ def rate_input(df: DataFrame, catalog: Catalog, pharmacy: bool = True) -> DataFr
               .withColumn("rate_basis", codes.basis_name(names=RATE_BASES)))
 
 
-def rate_candidates_best(df: DataFrame, catalog: Catalog) -> DataFrame:
-    return rate_candidates(df.filter(~codes.is_unc()), catalog, drug_type="rate_drug_type", basis="rate_basis")
+def rate_candidates_best(df: DataFrame, catalog: Catalog, extra=()) -> DataFrame:
+    return rate_candidates(df.filter(~codes.is_unc()), catalog, drug_type="rate_drug_type", basis="rate_basis",
+                           extra=extra)
 
 
-def with_best_rate(df: DataFrame, catalog: Catalog) -> DataFrame:
+def with_best_rate(df: DataFrame, catalog: Catalog, extra=()) -> DataFrame:
     """One rate per claim: own partner, then any-partner rows, then others; highest rate wins.
 
     UNC claims bypass the card with zero rates; other claims without a candidate drop out
     (see :func:`rate_drops` for the dropped rows).
     """
     cols = df.columns
-    cand = rate_candidates_best(df, catalog)
+    cand = rate_candidates_best(df, catalog, extra)
     priority = [partner_priority(), neg("r_target_rate"), neg("r_dfer_target_rate"),
                 neg("r_admin_fee_rate"), F.coalesce(F.col("r_partner"), F.lit(""))]
     best = pick_one(cand, priority, [*cols, "r_target_rate", "r_dfer_target_rate", "r_admin_fee_rate", "r_partner"])

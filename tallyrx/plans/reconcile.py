@@ -544,3 +544,97 @@ def effective_rate_verdict(catalog: Catalog, period: Period, chain_name: str) ->
     return g.select("basis_group", "drug_type", "claims", actual.alias("actual_rate"), target.alias("target_rate"),
                     F.when(F.coalesce(actual >= target, F.lit(False)), F.lit("met")).otherwise(F.lit("missed")).alias("verdict"),
                     (F.col("contract_total") - F.col("ic_total")).cast("decimal(18,2)").alias("variance"))
+
+
+# --- program and DEA-class summaries -------------------------------------------------------
+
+def dea_class(name: Column) -> Column:
+    """DEA class from the label name (``C-II`` .. ``C-V`` markers), as in the claim split job."""
+    n = F.upper(F.coalesce(name, F.lit("")))
+    return (F.when(n.rlike(r"\bC-?II\b"), F.lit("2")).when(n.rlike(r"\bC-?(III|IV|V)\b"), F.lit("3-5"))
+            .otherwise(F.lit("non-controlled")))
+
+
+DFEE_METRICS = ("dfee_paid", "dfee_contracted", "dfee_variance")
+
+
+def marketplace_program_matrix(catalog: Catalog, period: Period, chain_code: str, bin_number: str, start) -> DataFrame:
+    """Marketplace BIN matrix by program: AWP, default NADAC and Schedule II NADAC blocks with
+    a dispensing block. Rates are matched on the claim's program (``schedule_2`` for DEA
+    class II drugs, else ``regular``)."""
+    df = unreversed_fills(_claims(catalog, bin_number, start), period, catalog, chain_code=chain_code,
+                          pharmacy_cols=("chain_code", "state_abbreviation"))
+    df = attach_drug(df, catalog, ("is_otc", "drug_name", "multi_source_code"))
+    df = df.filter(~(codes.is_unc() | F.coalesce(F.col("is_otc"), F.lit(False))))
+    df = df.withColumn("program", F.when(dea_class(F.col("drug_name")) == "2", F.lit("schedule_2")).otherwise(F.lit("regular")))
+    df = attach_prices(df, catalog, codes.DIRECT_BIN)
+    df = with_best_rate(rate_input(df, catalog), catalog, extra=[F.col("r_program") == F.col("program")])
+    generic = F.col("rate_drug_type") == "generic"
+    recon = (F.when(~generic, F.when(F.col("awp").isNull(), F.lit("UNC")).otherwise(F.lit("AWP")))
+             .when(has_nadac(), F.lit("NADAC")).when(F.col("awp").isNotNull(), F.lit("AWP")).otherwise(F.lit("UNC")))
+    df = priced(df.withColumn("recon_basis", recon))
+    block = (F.when(F.col("recon_basis") == "NADAC",
+                    F.when(F.col("program") == "schedule_2", F.lit("NADAC schedule_2")).otherwise(F.lit("NADAC")))
+             .otherwise(F.col("recon_basis")))
+    lines = (df.groupBy(block.alias("block"), F.col("rate_drug_type").alias("drug_type"))
+             .agg(F.count(F.lit(1)).alias("claims"), total(F.col("full_cost")).alias("full_cost"),
+                  total(F.col("contracted_cost")).alias("contracted_cost"), total(_ic()).alias("ingredient_cost"),
+                  total(_dfee()).alias("dfee_paid"),
+                  total(F.coalesce(F.col("dfer_target_rate"), F.lit(0))).alias("dfee_contracted")))
+    lines = (lines.withColumn("cost_variance", F.col("contracted_cost") - F.col("ingredient_cost"))
+                  .withColumn("dfee_variance", F.col("dfee_contracted") - F.col("dfee_paid")))
+    return brand_generic_matrix(lines, "block", (*MATRIX_METRICS, *DFEE_METRICS))
+
+
+# Contracted dispensing fee by DEA class and drug type, for 0-83 and 84+ days; any AWP claim 5.00.
+DEA_DFEE = {
+    ("non-controlled", "brand"): ("15", "22.50"), ("non-controlled", "generic"): ("12", "15"),
+    ("3-5", "brand"): ("22.50", "32.50"), ("3-5", "generic"): ("16", "20"),
+    ("2", "brand"): ("25", "35"), ("2", "generic"): ("20", "25"),
+}
+AWP_DFEE = "5"
+# AWP contract discounts by drug type.
+DEA_AWP_DISCOUNT = {"generic": "0.20", "brand": "0.13"}
+ADMIN_TARGET = "4"
+
+
+def dea_band_summary(catalog: Catalog, period: Period, chain_code: str) -> DataFrame:
+    """Yearly summary per BIN, PCN, network, DEA class, band and drug type: counts by basis,
+    NADAC and dispensing ``contracted - paid``, the AWP discount gap times the AWP total, and
+    the admin-fee gap ``(target - mean fee) * claims``."""
+    df = unreversed_fills(catalog.claims.filter(~codes.is_unc()), period, catalog, chain_code=chain_code)
+    df = attach_drug(df, catalog, ("drug_name", "multi_source_code"))
+    df = attach_prices(df, catalog, codes.DIRECT_BIN, cols=("awp", "nadac", "gpi_nadac"))
+    dea = dea_class(F.col("drug_name"))
+    drug_type = brand_or_generic(generic_by_msc())
+    band = codes.band_two(codes.days_supply())
+    basis = codes.basis_name()
+    sched = F.lit(None).cast("decimal(9,2)")
+    for (cls, dt_), (short, long) in DEA_DFEE.items():
+        fee = F.when(band == "0-83", dec(short)).otherwise(dec(long))
+        sched = F.when((dea == cls) & (drug_type == dt_), fee).otherwise(sched)
+    sched = F.when(basis == "AWP", dec(AWP_DFEE)).otherwise(sched)
+    qty = F.coalesce(F.col("quantity_dispensed"), F.lit(0)).cast("decimal(12,4)")
+    nadac_ext = F.coalesce(F.when(has_nadac(), F.col("nadac")).otherwise(F.col("gpi_nadac")), F.lit(0)).cast("decimal(12,4)") * qty
+    awp_ext = F.coalesce(F.col("awp"), F.lit(0)).cast("decimal(12,4)") * qty
+    rows = df.select("bin_number", "process_control_number", "network_reimbursement_id", dea.alias("dea_class"),
+                     band.alias("band"), drug_type.alias("drug_type"), basis.alias("basis"), _ic().alias("ic"),
+                     _dfee().alias("dfee"), sched.alias("sched"), nadac_ext.alias("nadac_ext"), awp_ext.alias("awp_ext"),
+                     fee_dollars().alias("fee"))
+    g = rows.groupBy("bin_number", "process_control_number", "network_reimbursement_id", "dea_class", "band", "drug_type").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.count(F.when(F.col("basis") == "AWP", 1)).alias("awp_claims"),
+        F.count(F.when(F.col("basis") == "NADAC", 1)).alias("nadac_claims"),
+        F.count(F.when(F.col("basis") == "MAC", 1)).alias("mac_claims"),
+        total(F.when(F.col("basis") == "NADAC", F.col("nadac_ext") - F.col("ic"))).alias("nadac_variance"),
+        total(F.col("sched") - F.col("dfee")).alias("dfee_variance"),
+        F.coalesce(F.sum(F.when(F.col("basis") == "AWP", F.col("awp_ext"))), F.lit(0)).alias("__awp"),
+        F.coalesce(F.sum(F.when(F.col("basis") == "AWP", F.col("ic"))), F.lit(0)).alias("__awp_ic"),
+        F.sum("fee").alias("__fee"))
+    target = F.when(F.col("drug_type") == "generic", dec(DEA_AWP_DISCOUNT["generic"])).otherwise(dec(DEA_AWP_DISCOUNT["brand"]))
+    actual = F.when(F.col("__awp") == 0, F.lit(None)).otherwise(F.round(F.lit(1) - F.col("__awp_ic") / F.col("__awp"), 3))
+    afer = round_half_even(F.col("__fee") / F.col("claims"), 4)
+    return g.select("bin_number", "process_control_number", "network_reimbursement_id", "dea_class", "band", "drug_type",
+                    "claims", "awp_claims", "nadac_claims", "mac_claims", "nadac_variance", "dfee_variance",
+                    round_half_up(F.coalesce((target - actual) * F.col("__awp"), F.lit(0)), 2).alias("awp_variance"),
+                    afer.alias("afer"), round_half_up((dec(ADMIN_TARGET) - afer) * F.col("claims"), 2).alias("admin_fee_gap"))
