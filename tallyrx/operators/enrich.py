@@ -20,6 +20,20 @@ PHARMACY_COLS = ("chain_code", "chain_name", "state_abbreviation", "ncpdp", "is_
 DRUG_COLS = ("multi_source_code", "name_type_code", "is_otc", "nadac_is_generic", "drug_name")
 PRICE_COLS = ("awp", "wac", "nadac", "gpi_nadac")
 PRICE_LISTS = (DIRECT_BIN, PORTAL_BIN)
+# A dimension with at most this many rows is broadcast to the claims; its resolved segments
+# are at most twice as many rows, of a few narrow columns. Larger dimensions are joined by a
+# sort-merge join on the key (adaptive execution splits skewed keys).
+BROADCAST_MAX_ROWS = 500_000
+
+
+def small_side(catalog: Catalog, table: str, df: DataFrame) -> DataFrame:
+    """``df`` (derived from ``table``) marked for broadcast when ``table`` is proven small.
+
+    The row check reads at most ``BROADCAST_MAX_ROWS + 1`` rows and runs once per catalog.
+    """
+    bounded = catalog.memo(f"bounded:{table}",
+                           lambda: catalog.table(table).limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS)
+    return F.broadcast(df) if bounded else df
 
 
 def service_noon() -> Column:
@@ -36,7 +50,8 @@ def attach_pharmacy(claims: DataFrame, catalog: Catalog, cols: Sequence[str] = P
                     probe: Column | None = None, how: str = "left",
                     segments: DataFrame | None = None) -> DataFrame:
     seg = segments if segments is not None else pharmacy_segments(catalog, cols)
-    return as_of_join(claims, seg.select("npi", "seg_from", "seg_to", *cols), [("npi", "npi")],
+    seg = small_side(catalog, "pharmacy_history", seg.select("npi", "seg_from", "seg_to", *cols))
+    return as_of_join(claims, seg, [("npi", "npi")],
                       probe if probe is not None else service_noon(), how)
 
 
@@ -46,7 +61,7 @@ def drug_segments(catalog: Catalog, cols: Sequence[str] = DRUG_COLS) -> DataFram
 
 def attach_drug(claims: DataFrame, catalog: Catalog, cols: Sequence[str] = DRUG_COLS,
                 probe: Column | None = None) -> DataFrame:
-    return as_of_join(claims, drug_segments(catalog, cols), [("product_id", "ndc")],
+    return as_of_join(claims, small_side(catalog, "drug_history", drug_segments(catalog, cols)), [("product_id", "ndc")],
                       probe if probe is not None else service_noon())
 
 
@@ -69,6 +84,7 @@ def attach_prices(claims: DataFrame, catalog: Catalog, price_list: Column | str
         seg = seg.select("price_bin", "ndc", "seg_from", "seg_to",
                          *[F.col(c).alias(prefix + c) for c in cols])
     plist = F.lit(price_list) if isinstance(price_list, str) else price_list
+    seg = small_side(catalog, "price_history", seg)
     return as_of_join(claims, seg, [(plist, "price_bin"), ("product_id", "ndc")],
                       probe if probe is not None else service_noon())
 
@@ -82,7 +98,8 @@ def list_segments(catalog: Catalog, list_name: str, aggs: Sequence[Column] | Non
 def attach_list_flag(claims: DataFrame, catalog: Catalog, list_name: str, alias: str,
                      gate: Column | None = None, probe: Column | None = None) -> DataFrame:
     """Boolean ``alias``: the drug is on ``list_name`` at the probe (and ``gate`` holds)."""
-    seg = list_segments(catalog, list_name).withColumnRenamed("on_list", f"__on_{alias}")
+    seg = small_side(catalog, "drug_lists",
+                     list_segments(catalog, list_name).withColumnRenamed("on_list", f"__on_{alias}"))
     joined = as_of_join(claims, seg, [("product_id", "ndc")],
                         probe if probe is not None else service_noon())
     flag = F.coalesce(F.col(f"__on_{alias}"), F.lit(False))
@@ -99,16 +116,17 @@ def clean_reason(col: Column) -> Column:
 def attach_exclusion_reason(claims: DataFrame, catalog: Catalog, alias: str = "exclusion_reason",
                             probe: Column | None = None) -> DataFrame:
     """The cleaned reason of the 'excluded' list entry at the probe (smallest if several)."""
-    seg = list_segments(catalog, "excluded", [F.min(clean_reason(F.col("reason"))).alias(alias)])
+    seg = small_side(catalog, "drug_lists",
+                     list_segments(catalog, "excluded", [F.min(clean_reason(F.col("reason"))).alias(alias)]))
     return as_of_join(claims, seg, [("product_id", "ndc")],
                       probe if probe is not None else service_noon())
 
 
 def attach_partner(claims: DataFrame, catalog: Catalog, how: str = "left") -> DataFrame:
     """The marketing partner of the claim's cardholder (as issued, not normalised)."""
-    holders = catalog.cardholders.select(F.col("cardholder_id").alias("__ch"),
-                                         F.col("partner").alias("cardholder_partner"),
-                                         F.col("created_date").alias("card_created"))
+    holders = small_side(catalog, "cardholders", catalog.cardholders.select(
+        F.col("cardholder_id").alias("__ch"), F.col("partner").alias("cardholder_partner"),
+        F.col("created_date").alias("card_created")))
     return (claims.join(holders, claims["cardholder_id"] == holders["__ch"], how).drop("__ch"))
 
 

@@ -40,8 +40,13 @@ def without_test_claims(df: DataFrame) -> DataFrame:
 
 
 def distinct_claims(df: DataFrame) -> DataFrame:
-    """One row per ``correlation_id``: rows equal in it are delivered copies."""
-    return df.dropDuplicates(["correlation_id"])
+    """One row per ``correlation_id``: rows equal in it are delivered copies.
+
+    Copies are rare, so a map-side combine would sort every row to save almost nothing;
+    shuffling by the key first lets the de-duplication run in parallel after the exchange,
+    and leaves the rows hash-partitioned by ``correlation_id`` for later per-claim picks.
+    """
+    return df.repartition("correlation_id").dropDuplicates(["correlation_id"])
 
 
 def period_fill(period: Period) -> Column:

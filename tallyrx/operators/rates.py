@@ -22,7 +22,11 @@ RATE_COLS = ("target_rate", "dfer_target_rate", "admin_fee_rate")
 
 
 def rate_card(catalog: Catalog) -> DataFrame:
-    """The rate card with normalised match keys, prefixed ``r_``."""
+    """The rate card with normalised match keys, prefixed ``r_`` (built once per catalog)."""
+    return catalog.memo("rate_card", lambda: _rate_card(catalog))
+
+
+def _rate_card(catalog: Catalog) -> DataFrame:
     rates = catalog.chain_rates
     return broadcast_if_bounded(rates.select(
         norm_name("chain_name").alias("r_chain"), F.col("bin_number").alias("r_bin"),

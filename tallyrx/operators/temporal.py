@@ -19,23 +19,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _boundaries(dim: DataFrame, keys: Sequence[str], vf: str, vt: str) -> DataFrame:
-    points = (dim.select(*keys, F.col(vf).alias("seg_from"))
-                 .union(dim.select(*keys, F.col(vt).alias("seg_from")))
-                 .distinct())
+def _covering(dim: DataFrame, keys: Sequence[str], vf: str, vt: str) -> DataFrame:
+    """Every (segment, version) pair where the version covers the segment.
+
+    The dimension is hash-partitioned by its key once; the boundary points, the segment
+    bounds (``lead``), the join back to the versions and any per-segment ranking all need
+    only that partitioning, so resolution costs a single shuffle of the dimension.
+    """
+    d = dim.repartition(*keys)
+    points = (d.select(*keys, F.explode(F.array(F.col(vf), F.col(vt))).alias("seg_from"))
+               .distinct())
     w = Window.partitionBy(*keys).orderBy("seg_from")
-    return (points.withColumn("seg_to", F.lead("seg_from").over(w))
+    segs = (points.withColumn("seg_to", F.lead("seg_from").over(w))
                   .filter(F.col("seg_to").isNotNull()))
-
-
-def _covering(dim: DataFrame, keys: Sequence[str], vf: str, vt: str) -> DataFrame:
-    """Every (segment, version) pair where the version covers the segment."""
-    segs = _boundaries(dim, keys, vf, vt)
-    d = dim.select(*[F.col(k).alias(f"__{k}") for k in keys],
-                   *[F.col(c) for c in dim.columns if c not in keys])
-    cond = [segs[k] == d[f"__{k}"] for k in keys]
-    cond += [d[vf] <= segs["seg_from"], segs["seg_from"] < d[vt]]
-    return segs.join(d, cond, "inner").drop(*[f"__{k}" for k in keys])
+    versions = d.select(*[F.col(k).alias(f"__{k}") for k in keys],
+                        *[F.col(c) for c in dim.columns if c not in keys])
+    cond = [segs[k] == versions[f"__{k}"] for k in keys]
+    cond += [versions[vf] <= segs["seg_from"], segs["seg_from"] < versions[vt]]
+    return segs.join(versions, cond, "inner").drop(*[f"__{k}" for k in keys])
 
 
 def resolve_versions(dim: DataFrame, keys: Sequence[str], payload: Sequence[str],

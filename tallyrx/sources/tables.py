@@ -105,6 +105,13 @@ class Catalog:
             self._tables[name] = read_table(self.spark, self.root, name)
         return self._tables[name]
 
+    def memo(self, name: str, build):
+        """A derived frame built once per catalog (e.g. a resolved dimension or the rate card)."""
+        key = f"__memo__{name}"
+        if key not in self._tables:
+            self._tables[key] = build()
+        return self._tables[key]
+
     def with_table(self, name: str, df: DataFrame) -> "Catalog":
         """A copy of this catalog with ``name`` replaced by ``df``."""
         other = Catalog(self.spark, self.root, dict(self._tables))
