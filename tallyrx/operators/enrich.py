@@ -26,14 +26,38 @@ PRICE_LISTS = (DIRECT_BIN, PORTAL_BIN)
 BROADCAST_MAX_ROWS = 500_000
 
 
-def small_side(catalog: Catalog, table: str, df: DataFrame) -> DataFrame:
-    """``df`` (derived from ``table``) marked for broadcast when ``table`` is proven small.
+DIMENSIONS = ("pharmacy_history", "drug_history", "price_history", "drug_lists", "cardholders", "chain_rates")
+
+
+def _dimension_bounds(catalog: Catalog) -> dict[str, bool]:
+    """Which dimensions hold at most ``BROADCAST_MAX_ROWS`` rows, checked in one Spark job.
 
-    The row check reads at most ``BROADCAST_MAX_ROWS + 1`` rows and runs once per catalog.
+    Each table contributes at most ``BROADCAST_MAX_ROWS + 1`` rows to the count.
     """
-    bounded = catalog.memo(f"bounded:{table}",
-                           lambda: catalog.table(table).limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS)
-    return F.broadcast(df) if bounded else df
+    counts = None
+    for name in DIMENSIONS:
+        part = (catalog.table(name).select(F.lit(1).alias("one")).limit(BROADCAST_MAX_ROWS + 1)
+                .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows"))
+        counts = part if counts is None else counts.unionByName(part)
+    return {r["table"]: r["rows"] <= BROADCAST_MAX_ROWS for r in counts.collect()}
+
+
+_BOUNDS_BY_FOLDER: dict[str, dict[str, bool]] = {}
+
+
+def _bounds(catalog: Catalog) -> dict[str, bool]:
+    """Dimension bounds, checked once per process for a table folder (tables of a folder do
+    not change while one process bills from it)."""
+    if catalog.root is None:
+        return catalog.memo("dimension_bounds", lambda: _dimension_bounds(catalog))
+    if catalog.root not in _BOUNDS_BY_FOLDER:
+        _BOUNDS_BY_FOLDER[catalog.root] = _dimension_bounds(catalog)
+    return _BOUNDS_BY_FOLDER[catalog.root]
+
+
+def small_side(catalog: Catalog, table: str, df: DataFrame) -> DataFrame:
+    """``df`` (derived from ``table``) marked for broadcast when ``table`` is proven small."""
+    return F.broadcast(df) if _bounds(catalog).get(table, False) else df
 
 
 def service_noon() -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrx.functions.codes import days_supply, norm_name
-from tallyrx.operators.sizing import broadcast_if_bounded
 from tallyrx.sources.tables import Catalog
 
 RATE_COLS = ("target_rate", "dfer_target_rate", "admin_fee_rate")
@@ -27,8 +26,10 @@ def rate_card(catalog: Catalog) -> DataFrame:
 
 
 def _rate_card(catalog: Catalog) -> DataFrame:
+    from tallyrx.operators.enrich import small_side
+
     rates = catalog.chain_rates
-    return broadcast_if_bounded(rates.select(
+    return small_side(catalog, "chain_rates", rates.select(
         norm_name("chain_name").alias("r_chain"), F.col("bin_number").alias("r_bin"),
         norm_name(F.coalesce(F.col("partner"), F.lit(""))).alias("r_partner_key"),
         F.col("partner").alias("r_partner"), F.col("state_abbreviation").alias("r_state"),
