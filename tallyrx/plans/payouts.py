@@ -142,12 +142,17 @@ def volume_tier_payout(catalog: Catalog, period: Period, bin_number: str, tier:
     fills = led.filter((F.col("sign") == 1) & ~F.col("penny")).select("correlation_id", "event_time", "profit",
                                                                       F.lit("fill").alias("leg"))
     numbered = ordered_row_number(fills, "leg", ["event_time", "correlation_id"], "n")
-    past = numbered.agg(total(F.when(F.col("n") > tier, F.col("profit"))).alias("past_fill_profit"))
+    zero = F.lit(0).cast("decimal(18,2)")
+    past = numbered.agg(total(F.when(F.col("n") > tier, F.col("profit"))).alias("past_fill_profit")).select(
+        F.lit(0).cast("bigint").alias("net_claims"), F.lit(0).cast("bigint").alias("penny_claims"),
+        zero.alias("penny_profit"), zero.alias("reversal_profit"), "past_fill_profit")
     summary = led.agg(
         _net(~F.col("penny")).alias("net_claims"), _net(F.col("penny")).alias("penny_claims"),
         total(F.when(F.col("penny"), F.col("sign") * F.col("profit"))).alias("penny_profit"),
-        total(F.when(~F.col("penny") & (F.col("sign") == -1), F.col("profit"))).alias("reversal_profit"))
-    both = summary.withColumn("__k", F.lit(1)).join(past.withColumn("__k", F.lit(1)), "__k")
+        total(F.when(~F.col("penny") & (F.col("sign") == -1), F.col("profit"))).alias("reversal_profit")).select(
+        "net_claims", "penny_claims", "penny_profit", "reversal_profit", zero.alias("past_fill_profit"))
+    # Two one-row totals combined by a union and a sum: no join.
+    both = summary.unionByName(past).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in summary.columns])
     n = F.coalesce(F.col("net_claims"), F.lit(0))
     beyond = F.greatest(dec(share) * (F.col("past_fill_profit") - F.col("reversal_profit")),
                         dec(floor_per_claim) * (n - F.lit(tier)))
@@ -205,8 +210,11 @@ def margin_share_floor_payout(catalog: Catalog, period: Period, floor: str = "5.
     mean = led.filter(has_proc).agg(
         (F.sum(F.when(F.col("sign") == 1, F.col("proc")).otherwise(-(F.col("proc") - dec(proc_credit))))
          / F.when(F.sum("sign") == 0, F.lit(None)).otherwise(F.sum("sign"))).alias("actual"))
-    mean = mean.withColumn("synthetic", F.col("actual") + dec("0.5") * (dec(cost_target) - F.col("actual")))
-    led = led.withColumn("__k", F.lit(1)).join(F.broadcast(mean.withColumn("__k", F.lit(1))), "__k")
+    # The month's mean is one row of one number; it travels to the driver and back as a literal.
+    actual_value = mean.first()["actual"]
+    actual = F.lit(actual_value).cast("decimal(38,10)") if actual_value is not None else F.lit(None).cast("decimal(38,10)")
+    led = led.withColumn("actual", actual).withColumn(
+        "synthetic", F.col("actual") + dec("0.5") * (dec(cost_target) - F.col("actual")))
     early = F.col("claim_date_of_service") < date_lit(SYNTHETIC_COST_END)
     cost = F.when(early & (F.col("synthetic") > F.col("actual")) & has_proc, F.col("synthetic")).otherwise(F.col("proc"))
     m = F.col("fee") - cost
