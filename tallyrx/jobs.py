@@ -436,3 +436,8 @@ def marketplace_program_matrix(spark, tables_dir):
 
 def dea_band_summary(spark, tables_dir):
     return R.dea_band_summary(_cat(spark, tables_dir), Period.year(2024), "E05")
+
+
+def rate_segment_split(spark, tables_dir):
+    return R.rate_segment_split(_cat(spark, tables_dir), Period.of("2024-12-01", "2025-01-31"), "Alder Drug",
+                                "610415", "Orbit Card")

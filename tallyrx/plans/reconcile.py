@@ -638,3 +638,28 @@ def dea_band_summary(catalog: Catalog, period: Period, chain_code: str) -> DataF
                     "claims", "awp_claims", "nadac_claims", "mac_claims", "nadac_variance", "dfee_variance",
                     round_half_up(F.coalesce((target - actual) * F.col("__awp"), F.lit(0)), 2).alias("awp_variance"),
                     afer.alias("afer"), round_half_up((dec(ADMIN_TARGET) - afer) * F.col("claims"), 2).alias("admin_fee_gap"))
+
+
+def rate_segment_split(catalog: Catalog, period: Period, chain_name: str, bin_number: str, partner: str) -> DataFrame:
+    """A partner's period split where its contract rate changes: one row per segment and rate.
+
+    Claims are the period's still-open fills on the BIN whose card belongs to the partner.
+    Each rate row of the chain, BIN and partner whose dates include the service date (both
+    ends inclusive) contributes its dates clipped to the period as a segment; a claim counts
+    once per segment and rate.
+    """
+    fills = L.distinct_claims(L.fill_rows(_claims(catalog, bin_number)).filter(
+        in_period(F.col("valid_from"), period) & (F.col("valid_to") == ts_lit(dt.datetime(2300, 1, 1)))))
+    fills = attach_partner(fills, catalog).filter(codes.norm_name("cardholder_partner") == partner.strip().lower())
+    rates = catalog.chain_rates.filter(
+        (codes.norm_name("chain_name") == chain_name.strip().lower()) & (F.col("bin_number") == bin_number)
+        & (codes.norm_name(F.coalesce(F.col("partner"), F.lit(""))) == partner.strip().lower())).select(
+        F.col("valid_from").alias("r_from"), F.col("valid_to").alias("r_to"), "target_rate")
+    d = F.col("claim_date_of_service").cast("timestamp_ntz")
+    joined = fills.join(F.broadcast(rates), (F.col("r_from") <= d) & (d <= F.col("r_to")))
+    seg = joined.select("correlation_id", fee_dollars().alias("fee"), "target_rate",
+                        F.greatest(F.to_date("r_from"), date_lit(period.start)).alias("segment_start"),
+                        F.least(F.to_date("r_to"), date_lit(period.end)).alias("segment_end")).dropDuplicates(
+        ["correlation_id", "segment_start", "segment_end", "target_rate"])
+    return (seg.groupBy("segment_start", "segment_end", "target_rate")
+            .agg(F.count(F.lit(1)).alias("claims"), total(F.col("fee")).alias("total_fee")))
