@@ -42,11 +42,12 @@ def without_test_claims(df: DataFrame) -> DataFrame:
 def distinct_claims(df: DataFrame) -> DataFrame:
     """One row per ``correlation_id``: rows equal in it are delivered copies.
 
-    Copies are rare, so a map-side combine would sort every row to save almost nothing;
-    shuffling by the key first lets the de-duplication run in parallel after the exchange,
-    and leaves the rows hash-partitioned by ``correlation_id`` for later per-claim picks.
+    The de-duplication is an aggregate on ``correlation_id`` with a map-side partial step,
+    so copies collapse inside each input task before the shuffle: a claim delivered many
+    times (even a third of all rows) sends one row per task, not all its copies, to one
+    reducer. The result stays hash-partitioned by ``correlation_id``.
     """
-    return df.repartition("correlation_id").dropDuplicates(["correlation_id"])
+    return df.dropDuplicates(["correlation_id"])
 
 
 def period_fill(period: Period) -> Column:

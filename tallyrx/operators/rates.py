@@ -1,15 +1,19 @@
 """Contract rate lookups against the rate card (``chain_rates``).
 
-The rate card is small and fixed in size, so it is broadcast behind a row-count check and
-joined on its equality keys with the date and days-supply ranges as residual conditions.
-Picking one rate per claim is an aggregate keyed by ``correlation_id``: claims arrive
-hash-partitioned by that key from de-duplication, and a broadcast join keeps the
-partitioning, so the pick adds no shuffle.
+The rate card is small and fixed in size, so it is broadcast behind a row-count check.
+
+* :func:`best_rate` picks one rate per claim without a shuffle: the card is grouped by its
+  equality keys (chain, BIN, drug type, basis) into one array of rate rows per key, each
+  claim joins the one array for its keys, and array functions keep the rows whose date and
+  days-supply ranges hold and take the smallest by priority. Claims are never multiplied
+  by their candidates and never sorted or regrouped by claim.
+* :func:`rate_candidates` is the exploded form (every matching row per claim), for audits of
+  the join itself and for picks whose order needs an aggregate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +32,11 @@ def rate_card(catalog: Catalog) -> DataFrame:
 def _rate_card(catalog: Catalog) -> DataFrame:
     from tallyrx.operators.enrich import small_side
 
-    rates = catalog.chain_rates
-    return small_side(catalog, "chain_rates", rates.select(
+    return small_side(catalog, "chain_rates", _card_columns(catalog.chain_rates))
+
+
+def _card_columns(rates: DataFrame) -> DataFrame:
+    return (rates.select(
         norm_name("chain_name").alias("r_chain"), F.col("bin_number").alias("r_bin"),
         norm_name(F.coalesce(F.col("partner"), F.lit(""))).alias("r_partner_key"),
         F.col("partner").alias("r_partner"), F.col("state_abbreviation").alias("r_state"),
@@ -40,6 +47,57 @@ def _rate_card(catalog: Catalog) -> DataFrame:
         F.col("valid_from").alias("r_valid_from"), F.col("valid_to").alias("r_valid_to")))
 
 
+# Equality keys of a rate match; the other card columns are tested per claim.
+MATCH_KEYS = ("r_chain", "r_bin", "r_drug_type", "r_basis")
+
+
+def rate_groups(catalog: Catalog) -> DataFrame:
+    """The rate card as one row per equality key with that key's rate rows in ``r_rows``.
+
+    It holds exactly the card's rows, so the card's size check bounds it too.
+    """
+    def build() -> DataFrame:
+        from tallyrx.operators.enrich import small_side
+
+        card = _card_columns(catalog.chain_rates)
+        rest = [c for c in card.columns if c not in MATCH_KEYS]
+        grouped = card.groupBy(*MATCH_KEYS).agg(F.collect_list(F.struct(*rest)).alias("r_rows"))
+        return small_side(catalog, "chain_rates", grouped)
+    return catalog.memo("rate_groups", build)
+
+
+def best_rate(claims: DataFrame, catalog: Catalog, priority: Callable[[Column], Sequence[Column]],
+              drug_type: str = "drug_type", basis: str = "rate_basis", chain_name: str = "chain_name",
+              inclusive_end: bool = True, with_days_supply: bool = True,
+              extra: Callable[[Column], Column] | None = None, alias: str = "r_best",
+              keep_unmatched: bool = False) -> DataFrame:
+    """Claims with their one best rate row as struct column ``alias``; claims with no
+    matching row are dropped (or kept with a null ``alias`` when ``keep_unmatched``).
+
+    ``priority(r)`` gives the ascending sort key of a rate row ``r`` (a struct with the
+    ``r_`` fields of :func:`rate_card`); ``extra(r)`` is a further condition on the row.
+    Each claim keeps its place and partitioning: the pick is a per-row array expression.
+    """
+    g = rate_groups(catalog)
+    cond = [norm_name(chain_name) == g["r_chain"], F.col("bin_number") == g["r_bin"],
+            F.col(drug_type) == g["r_drug_type"], F.col(basis) == g["r_basis"]]
+    joined = claims.join(g, cond, "left" if keep_unmatched else "inner").drop(*MATCH_KEYS)
+    d = service_midnight()
+    ds = days_supply()
+
+    def applies(r: Column) -> Column:
+        ok = (r["r_valid_from"] <= d) & ((d <= r["r_valid_to"]) if inclusive_end else (d < r["r_valid_to"]))
+        if with_days_supply:
+            ok = ok & (r["r_ds_from"] <= ds) & (ds <= r["r_ds_to"])
+        return ok & extra(r) if extra is not None else ok
+
+    ranked = F.transform(F.filter(F.col("r_rows"), applies),
+                         lambda r: F.struct(*[p.alias(f"p{i}") for i, p in enumerate(priority(r))],
+                                            r.alias("row")))
+    out = joined.withColumn(alias, F.array_min(ranked)["row"]).drop("r_rows")
+    return out if keep_unmatched else out.filter(F.col(alias).isNotNull())
+
+
 def service_midnight() -> Column:
     return F.col("claim_date_of_service").cast("timestamp_ntz")
 
@@ -79,6 +137,21 @@ def pick_one(candidates: DataFrame, priority: Sequence[Column], keep: Sequence[s
     return candidates.groupBy(key).agg(best).select(key, *[F.col(f"__best.{c}").alias(c) for c in out])
 
 
+def partner_rank(r: Column, partner_col: str = "cardholder_partner") -> Column:
+    """:func:`partner_priority` for a rate row struct ``r``."""
+    own = norm_name(F.col(partner_col))
+    return (F.when(r["r_partner_key"] == own, F.lit(0))
+            .when(r["r_partner_key"] == F.lit(""), F.lit(1))
+            .otherwise(F.lit(2)))
+
+
+def highest_rate_first(r: Column) -> list[Column]:
+    """Own partner, then any-partner rows, then others; then the highest rates; then the
+    partner name, so the pick is deterministic."""
+    return [partner_rank(r), *[-F.coalesce(r[f"r_{c}"], F.lit(0)) for c in RATE_COLS],
+            F.coalesce(r["r_partner"], F.lit(""))]
+
+
 def neg(col: str) -> Column:
     """Descending order key inside an ascending struct minimum."""
     return -F.coalesce(F.col(col), F.lit(0))

@@ -6,8 +6,9 @@
   counts (one row per partition and group, bounded by the partition count) supplies the
   offsets.
 * :func:`keyed_running_sum` keeps a running sum per key (a card balance). Each key's events
-  are cut into chunks (a month of events); chunk totals give offsets, so a key with a third
-  of all events is still spread over its chunks.
+  are cut into chunks (an hour of events); chunk totals give offsets, so a key with a third
+  of all events is still spread over the thousands of hours it spans. Chunks are a pure
+  function of the row, so every use of them sees the same cut.
 """
 
 from __future__ import annotations

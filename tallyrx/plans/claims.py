@@ -414,7 +414,7 @@ def card_balance_charges(catalog: Catalog, as_of: dt.datetime) -> DataFrame:
     events = L.lifetime_events(catalog.claims, as_of)
     order = ["event_time", "correlation_id", "delta"]
     bal = keyed_running_sum(events, "cardholder_id", order, "delta",
-                            F.trunc(F.to_date("event_time"), "month"), "balance")
+                            F.date_trunc("hour", "event_time"), "balance")
     prev = F.col("balance") - F.col("delta")
     return bal.select("cardholder_id", "correlation_id", F.col("delta").cast("int"), "event_time", "balance",
                       _step_amount(prev, F.col("balance"), DEDUCTION_STEPS).alias("deduction"),

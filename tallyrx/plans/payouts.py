@@ -300,7 +300,7 @@ def promotion_balance_clawback(catalog: Catalog, as_of: dt.datetime, promotion_s
     claims = claims.join(cards, claims["cardholder_id"] == cards["__ch"], "left_semi")
     events = L.lifetime_events(claims, as_of)
     bal = keyed_running_sum(events, "cardholder_id", ["event_time", "correlation_id", "delta"], "delta",
-                            F.trunc(F.to_date("event_time"), "month"), "balance")
+                            F.date_trunc("hour", "event_time"), "balance")
     prev = F.col("balance") - F.col("delta")
     bal = bal.withColumn("deduction", _step_amount(prev, F.col("balance"), DEDUCTION_STEPS)).withColumn(
         "outstanding", _step_amount(prev, F.col("balance"), OUTSTANDING_STEPS))

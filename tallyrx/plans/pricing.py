@@ -12,7 +12,7 @@ from tallyrx.functions.rules import brand_or_generic, generic_by_msc, recon_basi
 from tallyrx.operators import ledger as L
 from tallyrx.operators.enrich import attach_drug, attach_partner, attach_pharmacy, attach_prices
 from tallyrx.operators.pricing import actual_rate, priced
-from tallyrx.operators.rates import neg, partner_priority, pick_one, rate_candidates
+from tallyrx.operators.rates import best_rate, highest_rate_first, neg, partner_priority, pick_one, rate_candidates
 from tallyrx.plans.common import at_chain
 from tallyrx.sources.tables import Catalog
 
@@ -40,23 +40,24 @@ def rate_candidates_best(df: DataFrame, catalog: Catalog, extra=()) -> DataFrame
                            extra=extra)
 
 
-def with_best_rate(df: DataFrame, catalog: Catalog, extra=()) -> DataFrame:
+def with_best_rate(df: DataFrame, catalog: Catalog, extra=None) -> DataFrame:
     """One rate per claim: own partner, then any-partner rows, then others; highest rate wins.
 
     UNC claims bypass the card with zero rates; other claims without a candidate drop out
-    (see :func:`rate_drops` for the dropped rows).
+    (see :func:`rate_drops` for the dropped rows). ``extra(r)`` further restricts the rate
+    rows ``r`` a claim may take. The pick runs inside each claim row, so it adds no shuffle.
     """
     cols = df.columns
-    cand = rate_candidates_best(df, catalog, extra)
-    priority = [partner_priority(), neg("r_target_rate"), neg("r_dfer_target_rate"),
-                neg("r_admin_fee_rate"), F.coalesce(F.col("r_partner"), F.lit(""))]
-    best = pick_one(cand, priority, [*cols, "r_target_rate", "r_dfer_target_rate", "r_admin_fee_rate", "r_partner"])
-    best = best.select(*cols, *[F.col(f"r_{c}").alias(c) for c in RATE_OUT[:3]], F.col("r_partner").alias("rate_partner"))
+    unc = codes.is_unc()
+    rated = best_rate(df, catalog, highest_rate_first, drug_type="rate_drug_type", basis="rate_basis",
+                      extra=extra, keep_unmatched=True)
     zero = F.lit(0)
-    unc = df.filter(codes.is_unc()).select(
-        *cols, zero.cast("decimal(7,3)").alias("target_rate"), zero.cast("decimal(9,4)").alias("dfer_target_rate"),
-        zero.cast("decimal(9,4)").alias("admin_fee_rate"), F.lit(None).cast("string").alias("rate_partner"))
-    return best.unionByName(unc)
+    kinds = dict(zip(RATE_OUT[:3], ("decimal(7,3)", "decimal(9,4)", "decimal(9,4)")))
+    return (rated.filter(unc | F.col("r_best").isNotNull())
+                 .select(*cols, *[F.when(unc, zero).otherwise(F.col(f"r_best.r_{c}")).cast(k).alias(c)
+                                  for c, k in kinds.items()],
+                         F.when(unc, F.lit(None)).otherwise(F.col("r_best.r_partner")).cast("string")
+                          .alias("rate_partner")))
 
 
 def rate_drops(df: DataFrame, catalog: Catalog) -> DataFrame:

@@ -11,7 +11,7 @@ import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrx.functions import codes
@@ -284,8 +284,16 @@ def store_admin_fee_detail(catalog: Catalog, period: Period, chain_code: str) ->
 # --- exclusion-aware reports -----------------------------------------------------------------
 
 def first_per_authorization(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("authorization_number").orderBy("valid_from", "correlation_id")
-    return df.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).drop("__rn")
+    """The earliest-paid row per authorization number (ties: smallest correlation id).
+
+    A struct minimum is a plain aggregate with a map-side partial step, so an authorization
+    repeated on many rows never gathers all of them in one task.
+    """
+    rest = [c for c in df.columns if c not in ("authorization_number", "valid_from", "correlation_id")]
+    best = F.min(F.struct("valid_from", "correlation_id", *rest)).alias("__first")
+    return (df.groupBy("authorization_number").agg(best)
+              .select(*[F.col("authorization_number") if c == "authorization_number" else F.col(f"__first.{c}")
+                        for c in df.columns]))
 
 
 def with_exclusion_lists(df: DataFrame, catalog: Catalog) -> DataFrame:
@@ -568,7 +576,7 @@ def marketplace_program_matrix(catalog: Catalog, period: Period, chain_code: str
     df = df.filter(~(codes.is_unc() | F.coalesce(F.col("is_otc"), F.lit(False))))
     df = df.withColumn("program", F.when(dea_class(F.col("drug_name")) == "2", F.lit("schedule_2")).otherwise(F.lit("regular")))
     df = attach_prices(df, catalog, codes.DIRECT_BIN)
-    df = with_best_rate(rate_input(df, catalog), catalog, extra=[F.col("r_program") == F.col("program")])
+    df = with_best_rate(rate_input(df, catalog), catalog, extra=lambda r: r["r_program"] == F.col("program"))
     generic = F.col("rate_drug_type") == "generic"
     recon = (F.when(~generic, F.when(F.col("awp").isNull(), F.lit("UNC")).otherwise(F.lit("AWP")))
              .when(has_nadac(), F.lit("NADAC")).when(F.col("awp").isNotNull(), F.lit("AWP")).otherwise(F.lit("UNC")))
