@@ -2,7 +2,9 @@
 
 New feed files are picked up as they land; the per-(schedule, day) totals live in the
 stream's state, so a late reversal updates the day it belongs to. Delivered copies are
-dropped by claim id before counting. Progress and state are kept in the checkpoint, so a
+dropped by claim id before counting; on a stream the copies are matched on claim id and
+event time under a watermark, so the de-duplication state only holds claims newer than the
+late horizon instead of every claim ever seen (copies are exact, so they share the time). Progress and state are kept in the checkpoint, so a
 restarted run resumes after the last committed batch without counting any file twice; each
 batch rewrites the whole (small) totals table.
 """
@@ -16,12 +18,24 @@ from tallyrx.sources.pos_feed import schedule_of
 from tallyrx.sources.tables import SCHEMAS
 
 
-def daily_totals(feed: DataFrame) -> DataFrame:
+# How late (in event time) a redelivered copy or a reversal may reach the stream and still be
+# matched; rows older than the watermark are ignored by the de-duplication.
+LATE_HORIZON = "45 days"
+
+
+def daily_totals(feed: DataFrame, late_horizon: str = LATE_HORIZON) -> DataFrame:
     """Totals per schedule and day; works on a batch or a streaming frame."""
     paid = F.col("claim_status") == "PAID"
     rev = F.col("claim_status") == "REVERSED"
     pay = F.coalesce(F.col("plan_pay"), F.lit(0))
-    return (feed.dropDuplicates(["claim_id"])
+    if feed.isStreaming:
+        # Watermarks need a zoned timestamp; the naive feed time is UTC.
+        unique = (feed.withColumn("__event_time", F.to_utc_timestamp(F.col("claim_timestamp"), "UTC"))
+                      .withWatermark("__event_time", late_horizon)
+                      .dropDuplicates(["claim_id", "__event_time"]).drop("__event_time"))
+    else:
+        unique = feed.dropDuplicates(["claim_id"])
+    return (unique
             .groupBy(schedule_of().alias("schedule"), F.to_date("claim_timestamp").alias("day"))
             .agg(F.count(F.when(paid, 1)).alias("paid"), F.count(F.when(rev, 1)).alias("reversed"),
                  F.coalesce(F.sum(F.when(paid, pay).when(rev, -pay)), F.lit(0)).cast("decimal(18,2)").alias("plan_pay")))
