@@ -1,14 +1,11 @@
 """Running numbers and running balances that never gather one key into one task.
 
-* :func:`ordered_row_number` numbers rows in a global order per group (a "leg"). Rows are
-  range-partitioned on the full ordering key, so a hot timestamp still spreads over many
-  partitions; each partition numbers its rows locally and a small table of per-partition
-  counts (one row per partition and group, bounded by the partition count) supplies the
-  offsets.
-* :func:`keyed_running_sum` keeps a running sum per key (a card balance). Each key's events
-  are cut into chunks (an hour of events); chunk totals give offsets, so a key with a third
-  of all events is still spread over the thousands of hours it spans. Chunks are a pure
-  function of the row, so every use of them sees the same cut.
+Both are cumulative sums in a global order per key (a "leg" of a ledger, a card). Each key's
+rows are cut into chunks, a column that never decreases along the order (the second or hour
+of the event time). Rows are summed inside their (key, chunk); chunk totals, one small row
+per key and chunk, give each chunk its offset. A key with a third of all rows is therefore
+spread over the thousands of chunks it spans, and every use of the chunks sees the same cut
+because a chunk is a pure function of the row.
 """
 
 from __future__ import annotations
@@ -18,39 +15,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
-
 
 def ordered_row_number(df: DataFrame, group: str, order: Sequence[str], alias: str = "row_number",
-                       partitions: int | None = None) -> DataFrame:
-    """``row_number()`` over ``group`` ordered by ``order`` (which must be unique per group)."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit partition count keeps adaptive execution from coalescing this exchange, so
-    # both uses of ``ranged`` below see the same partitions in the same order.
-    ranged = (df.repartitionByRange(n, group, *order)
-                .sortWithinPartitions(group, *order)
-                .withColumn("__mid", F.monotonically_increasing_id())
-                .withColumn("__part", F.shiftright("__mid", _LOCAL_BITS))
-                .withColumn("__local", F.col("__mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    counts = ranged.groupBy(group, "__part").agg(F.count(F.lit(1)).alias("__n"),
-                                                 F.min("__local").alias("__first"))
-    w = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col(group).alias("__g"), F.col("__part").alias("__p"), "__first",
-                            F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__before"))
-    # ``offsets`` holds at most one row per partition and group: a proven bound.
-    joined = ranged.join(F.broadcast(offsets),
-                         (ranged[group].eqNullSafe(offsets["__g"])) & (ranged["__part"] == offsets["__p"]))
-    number = F.col("__before") + (F.col("__local") - F.col("__first")) + 1
-    return joined.withColumn(alias, number.cast("bigint")).drop(
-        "__mid", "__part", "__local", "__g", "__p", "__first", "__before")
+                       chunk: Column | None = None) -> DataFrame:
+    """``row_number()`` over ``group`` ordered by ``order`` (which must be unique per group).
+
+    ``chunk`` defaults to the second of the first ordering column (a timestamp).
+    """
+    chunk = chunk if chunk is not None else F.date_trunc("second", F.col(order[0]))
+    counted = keyed_running_sum(df.withColumn("__one", F.lit(1)), group, order, "__one", chunk, alias)
+    return counted.drop("__one")
 
 
 def keyed_running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, chunk: Column,
                       alias: str = "running_sum") -> DataFrame:
     """Running sum of ``value`` per ``key`` in ``order``, computed chunk by chunk.
 
-    ``chunk`` must be non-decreasing in ``order`` within a key (e.g. the month of the
-    event time).
+    ``chunk`` must be non-decreasing in ``order`` within a key (e.g. the hour of the event
+    time).
     """
     with_chunk = df.withColumn("__chunk", chunk)
     chunk_totals = with_chunk.groupBy(key, "__chunk").agg(F.sum(value).alias("__chunk_sum"))

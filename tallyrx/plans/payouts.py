@@ -133,7 +133,8 @@ def volume_tier_payout(catalog: Catalog, period: Period, bin_number: str, tier:
     """A per-claim fee up to the tier; above it a share of profit or a per-claim floor.
 
     Fills beyond the tier are found by a global running number in payment order
-    (:func:`ordered_row_number`), never by gathering the month into one task.
+    (:func:`ordered_row_number`, counted second by second), never by gathering the month
+    into one task.
     """
     led = _ledger(catalog, period, bin_number).filter(~codes.is_unc())
     led = attach_processing_fee(led, catalog)

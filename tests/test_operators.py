@@ -21,7 +21,7 @@ def test_ordered_row_number_matches_a_single_sort(spark):
     rows = [(f"c{i:05d}", rng.choice(["fill", "reversal"]), T0 + dt.timedelta(minutes=rng.choice([0, 0, 0, 5, 9])))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "cid string, leg string, t timestamp_ntz")
-    got = {(r.cid, r.leg): r.n for r in ordered_row_number(df, "leg", ["t", "cid"], "n", partitions=7).collect()}
+    got = {(r.cid, r.leg): r.n for r in ordered_row_number(df, "leg", ["t", "cid"], "n").collect()}
     pdf = pd.DataFrame(rows, columns=["cid", "leg", "t"]).sort_values(["leg", "t", "cid"])
     pdf["n"] = pdf.groupby("leg").cumcount() + 1
     assert got == {(r.cid, r.leg): r.n for r in pdf.itertuples()}
