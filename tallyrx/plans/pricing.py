@@ -10,7 +10,7 @@ from tallyrx.functions.dates import Period, in_period
 from tallyrx.functions.money import dollars
 from tallyrx.functions.rules import brand_or_generic, generic_by_msc, recon_basis_nadac_or_awp
 from tallyrx.operators import ledger as L
-from tallyrx.operators.enrich import attach_drug, attach_partner, attach_pharmacy, attach_prices
+from tallyrx.operators.enrich import small_side, attach_drug, attach_partner, attach_pharmacy, attach_prices
 from tallyrx.operators.pricing import actual_rate, priced
 from tallyrx.operators.rates import best_rate, highest_rate_first, neg, partner_priority, pick_one, rate_candidates
 from tallyrx.plans.common import at_chain
@@ -132,7 +132,7 @@ def rate_coverage_check(catalog: Catalog, period: Period, chain_code: str, chain
                     F.col("price_basis").alias("__pb")).distinct())
     cond = ((combos["bin_number"] == card["__bin"]) & (combos["drug_type"] == card["__dt"])
             & (combos["basis"] == card["__pb"]))
-    return combos.join(F.broadcast(card), cond, "left_anti")
+    return combos.join(small_side(catalog, "chain_rates", card), cond, "left_anti")
 
 
 def price_basis_audit(catalog: Catalog, period: Period) -> DataFrame:

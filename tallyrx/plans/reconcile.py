@@ -24,6 +24,7 @@ from tallyrx.functions.rules import (
 from tallyrx.operators import ledger as L
 from tallyrx.operators.enrich import (
     attach_drug, attach_exclusion_reason, attach_list_flag, attach_partner, attach_pharmacy, attach_prices,
+    small_side,
 )
 from tallyrx.operators.pricing import actual_rate, contracted_cost, extended, full_cost, priced
 from tallyrx.operators.rates import neg, partner_priority, pick_one, rate_candidates
@@ -664,7 +665,8 @@ def rate_segment_split(catalog: Catalog, period: Period, chain_name: str, bin_nu
         & (codes.norm_name(F.coalesce(F.col("partner"), F.lit(""))) == partner.strip().lower())).select(
         F.col("valid_from").alias("r_from"), F.col("valid_to").alias("r_to"), "target_rate")
     d = F.col("claim_date_of_service").cast("timestamp_ntz")
-    joined = fills.join(F.broadcast(rates), (F.col("r_from") <= d) & (d <= F.col("r_to")))
+    # The partner's rate rows of one chain and BIN: a slice of the size-checked rate card.
+    joined = fills.join(small_side(catalog, "chain_rates", rates), (F.col("r_from") <= d) & (d <= F.col("r_to")))
     seg = joined.select("correlation_id", fee_dollars().alias("fee"), "target_rate",
                         F.greatest(F.to_date("r_from"), date_lit(period.start)).alias("segment_start"),
                         F.least(F.to_date("r_to"), date_lit(period.end)).alias("segment_end")).dropDuplicates(
