@@ -60,6 +60,11 @@ def small_side(catalog: Catalog, table: str, df: DataFrame) -> DataFrame:
     return F.broadcast(df) if _bounds(catalog).get(table, False) else df
 
 
+def is_small(catalog: Catalog, table: str) -> bool:
+    """Whether ``table`` is proven to hold at most ``BROADCAST_MAX_ROWS`` rows."""
+    return _bounds(catalog).get(table, False)
+
+
 def service_noon() -> Column:
     return noon_of(F.col("claim_date_of_service"))
 
@@ -67,7 +72,7 @@ def service_noon() -> Column:
 def pharmacy_segments(catalog: Catalog, cols: Sequence[str] = PHARMACY_COLS) -> DataFrame:
     """Pharmacy versions resolved per NPI; ties broken by the smallest chain code."""
     return resolve_versions(catalog.pharmacy_history, ["npi"], list(cols),
-                            tie_break=[F.col("chain_code").asc()])
+                            tie_break=[F.col("chain_code").asc()], small=is_small(catalog, "pharmacy_history"))
 
 
 def attach_pharmacy(claims: DataFrame, catalog: Catalog, cols: Sequence[str] = PHARMACY_COLS,
@@ -80,7 +85,7 @@ def attach_pharmacy(claims: DataFrame, catalog: Catalog, cols: Sequence[str] = P
 
 
 def drug_segments(catalog: Catalog, cols: Sequence[str] = DRUG_COLS) -> DataFrame:
-    return resolve_versions(catalog.drug_history, ["ndc"], list(cols))
+    return resolve_versions(catalog.drug_history, ["ndc"], list(cols), small=is_small(catalog, "drug_history"))
 
 
 def attach_drug(claims: DataFrame, catalog: Catalog, cols: Sequence[str] = DRUG_COLS,
@@ -90,7 +95,8 @@ def attach_drug(claims: DataFrame, catalog: Catalog, cols: Sequence[str] = DRUG_
 
 
 def price_segments(catalog: Catalog, cols: Sequence[str] = PRICE_COLS) -> DataFrame:
-    return resolve_versions(catalog.price_history, ["price_bin", "ndc"], list(cols))
+    return resolve_versions(catalog.price_history, ["price_bin", "ndc"], list(cols),
+                            small=is_small(catalog, "price_history"))
 
 
 def price_list_of(bin_col: str = "bin_number") -> Column:
@@ -116,7 +122,8 @@ def attach_prices(claims: DataFrame, catalog: Catalog, price_list: Column | str
 def list_segments(catalog: Catalog, list_name: str, aggs: Sequence[Column] | None = None) -> DataFrame:
     """Where a drug is on ``list_name``; repeated entries collapse into one segment."""
     entries = catalog.drug_lists.filter(F.col("list_name") == F.lit(list_name))
-    return aggregate_versions(entries, ["ndc"], aggs or [F.lit(True).alias("on_list")])
+    return aggregate_versions(entries, ["ndc"], aggs or [F.lit(True).alias("on_list")],
+                              small=is_small(catalog, "drug_lists"))
 
 
 def attach_list_flag(claims: DataFrame, catalog: Catalog, list_name: str, alias: str,

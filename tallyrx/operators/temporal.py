@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _covering(dim: DataFrame, keys: Sequence[str], vf: str, vt: str) -> DataFrame:
+def _covering(dim: DataFrame, keys: Sequence[str], vf: str, vt: str, small: bool = False) -> DataFrame:
     """Every (segment, version) pair where the version covers the segment.
 
     The dimension is hash-partitioned by its key once; the boundary points, the segment
     bounds (``lead``), the join back to the versions and any per-segment ranking all need
-    only that partitioning, so resolution costs a single shuffle of the dimension.
+    only that partitioning, so resolution costs a single shuffle of the dimension. A
+    dimension proven small (``small``) is gathered into one partition instead, which every
+    later step accepts as is, so its resolution runs as one short stage.
     """
-    d = dim.repartition(*keys)
+    d = dim.repartition(1) if small else dim.repartition(*keys)
     points = (d.select(*keys, F.explode(F.array(F.col(vf), F.col(vt))).alias("seg_from"))
                .distinct())
     w = Window.partitionBy(*keys).orderBy("seg_from")
@@ -41,13 +43,13 @@ def _covering(dim: DataFrame, keys: Sequence[str], vf: str, vt: str) -> DataFram
 
 def resolve_versions(dim: DataFrame, keys: Sequence[str], payload: Sequence[str],
                      tie_break: Sequence[Column] = (), vf: str = "valid_from",
-                     vt: str = "valid_to") -> DataFrame:
+                     vt: str = "valid_to", small: bool = False) -> DataFrame:
     """Disjoint ``[seg_from, seg_to)`` segments per key with the winning version's payload.
 
     The winner has the latest ``valid_from``; ``tie_break`` orders versions that start
     together (first wins).
     """
-    cand = _covering(dim, keys, vf, vt)
+    cand = _covering(dim, keys, vf, vt, small)
     order = [F.col(vf).desc(), *tie_break, *[F.col(c).asc_nulls_last() for c in payload]]
     w = Window.partitionBy(*keys, "seg_from").orderBy(*order)
     return (cand.withColumn("__rank", F.row_number().over(w))
@@ -56,12 +58,12 @@ def resolve_versions(dim: DataFrame, keys: Sequence[str], payload: Sequence[str]
 
 
 def aggregate_versions(dim: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-                       vf: str = "valid_from", vt: str = "valid_to") -> DataFrame:
+                       vf: str = "valid_from", vt: str = "valid_to", small: bool = False) -> DataFrame:
     """Disjoint segments per key with aggregates over all versions covering each segment.
 
     Used for list membership, where repeated or overlapping entries must not repeat claims.
     """
-    return (_covering(dim, keys, vf, vt)
+    return (_covering(dim, keys, vf, vt, small)
             .groupBy(*keys, "seg_from", "seg_to").agg(*aggs))
 
 
