@@ -42,17 +42,24 @@ def _dimension_bounds(catalog: Catalog) -> dict[str, bool]:
     return {r["table"]: r["rows"] <= BROADCAST_MAX_ROWS for r in counts.collect()}
 
 
-_BOUNDS_BY_FOLDER: dict[str, dict[str, bool]] = {}
+_BOUNDS_BY_FILES: dict[tuple, dict[str, bool]] = {}
 
 
 def _bounds(catalog: Catalog) -> dict[str, bool]:
-    """Dimension bounds, checked once per process for a table folder (tables of a folder do
-    not change while one process bills from it)."""
+    """Dimension bounds, checked once per process for the same set of dimension files.
+
+    The key is the list of files each dimension reads, so a table that gains or replaces
+    files is checked again before it is broadcast.
+    """
     if catalog.root is None:
         return catalog.memo("dimension_bounds", lambda: _dimension_bounds(catalog))
-    if catalog.root not in _BOUNDS_BY_FOLDER:
-        _BOUNDS_BY_FOLDER[catalog.root] = _dimension_bounds(catalog)
-    return _BOUNDS_BY_FOLDER[catalog.root]
+
+    def by_files() -> dict[str, bool]:
+        key = tuple((name, tuple(sorted(catalog.table(name).inputFiles()))) for name in DIMENSIONS)
+        if key not in _BOUNDS_BY_FILES:
+            _BOUNDS_BY_FILES[key] = _dimension_bounds(catalog)
+        return _BOUNDS_BY_FILES[key]
+    return catalog.memo("dimension_bounds", by_files)
 
 
 def small_side(catalog: Catalog, table: str, df: DataFrame) -> DataFrame:

@@ -18,9 +18,10 @@ from tallyrx.sources.pos_feed import schedule_of
 from tallyrx.sources.tables import SCHEMAS
 
 
-# How late (in event time) a redelivered copy or a reversal may reach the stream and still be
-# matched; rows older than the watermark are ignored by the de-duplication.
-LATE_HORIZON = "45 days"
+# How far (in event time) a row may trail the newest event already processed. Feed files land
+# the day after their events, so only a backlog replayed out of folder order comes near it;
+# rows further behind the watermark are dropped as late by the de-duplication.
+LATE_HORIZON = "120 days"
 
 
 def daily_totals(feed: DataFrame, late_horizon: str = LATE_HORIZON) -> DataFrame:
