@@ -109,3 +109,79 @@ def test_greater_of_share_or_minimum_matches_a_brute_force(spark):
     expected = _brute_force(claims, pharmacies, fees)
     assert len(expected) >= 4
     assert got == expected
+
+
+def _promotion_tables():
+    # Made-up cards and claims: cards issued before and after the promotion start, one card
+    # holding a third of all claims, cash-price claims, copies, claims reversed inside their
+    # month, reversed later (before and after the as-of time) and never reversed, and fills
+    # that share a payment time on one card.
+    rng = random.Random(8)
+    cards = [(f"C{i}", "p1", dt.date(2023, 11, 1) + dt.timedelta(days=10 * i)) for i in range(12)]
+    claims = []
+    t_shared = dt.datetime(2024, 2, 10, 9, 30)
+    for i in range(240):
+        card = "C5" if i % 3 == 0 else f"C{rng.randint(0, 12)}"
+        paid = t_shared if i % 40 == 0 else (
+            dt.datetime(2023, 11, 20) + dt.timedelta(days=rng.randint(0, 150), seconds=rng.randint(0, 86399)))
+        until = rng.choice([OPEN, paid + dt.timedelta(days=rng.randint(0, 90))])
+        row = _claim(authorization_number=f"A{i}", rx_id=f"rx{i}", bin_number="610415", npi=1,
+                     claim_date_of_service=paid.date(), valid_from=paid, valid_to=until, product_id=7,
+                     fill_status="filled", transaction_code="B1", correlation_id=f"k{i:03d}", cardholder_id=card,
+                     basis_of_reimbursement_determination_resp=rng.choice(["03", "04", None]))
+        claims.append(row)
+        if rng.random() < 0.1:
+            claims.append(row)
+    return cards, claims
+
+
+def _promotion_brute_force(cards, claims, as_of, start=dt.date(2023, 12, 1)):
+    from tallyrx.plans.claims import DEDUCTION_STEPS, OUTSTANDING_STEPS
+
+    col = {f.name: i for i, f in enumerate(SCHEMAS["claims"].fields)}
+    promo = {c for c, _, created in cards if created >= start}
+    fills = {}
+    for c in claims:
+        if (c[col["basis_of_reimbursement_determination_resp"]] != "04" and c[col["claim_date_of_service"]] >= start
+                and c[col["cardholder_id"]] in promo):
+            fills.setdefault(c[col["correlation_id"]], c)
+    events = []
+    for c in fills.values():
+        vf, vt = c[col["valid_from"]], c[col["valid_to"]]
+        month = vf.date().replace(day=1)
+        if vt < dt.datetime.combine((month + dt.timedelta(days=32)).replace(day=1), dt.time()):
+            continue
+        events.append((c[col["cardholder_id"]], vf, c[col["correlation_id"]], 1))
+        if vt < as_of:
+            events.append((c[col["cardholder_id"]], vt, c[col["correlation_id"]], -1))
+    balance, months = {}, {}
+    for card, t, cid, delta in sorted(events, key=lambda e: (e[0], e[1], e[2], e[3])):
+        prev = balance.get(card, 0)
+        balance[card] = prev + delta
+        step = (prev, prev + delta)
+        m = months.setdefault(t.date().replace(day=1), [set(), 0, Decimal(0), Decimal(0)])
+        m[0].add(card)
+        m[1] += delta == 1
+        m[2] += Decimal(DEDUCTION_STEPS.get(step, "0"))
+        m[3] += Decimal(OUTSTANDING_STEPS.get(step, "0"))
+    out, running = {}, Decimal(0)
+    for m in sorted(months):
+        users, n, deduction, outstanding = months[m]
+        running += outstanding
+        out[m] = (len(users), n, deduction, outstanding, running)
+    return out
+
+
+def test_promotion_balance_clawback_matches_a_brute_force(spark):
+    from tallyrx.plans.payouts import promotion_balance_clawback
+
+    cards, claims = _promotion_tables()
+    as_of = dt.datetime(2024, 4, 1)
+    tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in DIMENSIONS}
+    tables["claims"] = spark.createDataFrame(claims, SCHEMAS["claims"])
+    tables["cardholders"] = spark.createDataFrame(cards, SCHEMAS["cardholders"])
+    got = {r.month_start: (r.users, r.fills, r.deduction, r.outstanding_change, r.outstanding_balance)
+           for r in promotion_balance_clawback(Catalog(spark, None, tables), as_of).collect()}
+    expected = _promotion_brute_force(cards, claims, as_of)
+    assert len(expected) >= 4
+    assert got == expected
