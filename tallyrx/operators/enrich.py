@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrx.functions.codes import DIRECT_BIN, PORTAL_BIN
-from tallyrx.functions.dates import noon_of
+from tallyrx.functions.dates import noon_of, ts_lit
 from tallyrx.operators.temporal import aggregate_versions, as_of_join, resolve_versions
 from tallyrx.sources.tables import Catalog
 
@@ -176,8 +176,15 @@ def fee_lookup(catalog: Catalog) -> DataFrame:
 
 
 def attach_processing_fee(claims: DataFrame, catalog: Catalog,
-                          cols: Sequence[str] = ("processor_fee",)) -> DataFrame:
-    fees = fee_lookup(catalog).select(F.col("rx_id").alias("__rx"), F.col("valid_from").alias("__vf"),
-                                      *cols)
+                          cols: Sequence[str] = ("processor_fee",), paid_before=None) -> DataFrame:
+    """Processing fees of each claim's payment, matched on ``(rx_id, valid_from)``.
+
+    ``paid_before`` (a timestamp) promises that every claim was paid before it; the fee scan
+    then skips later payments through a pushed filter, instead of aggregating the whole table.
+    """
+    fees = fee_lookup(catalog)
+    if paid_before is not None:
+        fees = fees.filter(F.col("valid_from") < ts_lit(paid_before))
+    fees = fees.select(F.col("rx_id").alias("__rx"), F.col("valid_from").alias("__vf"), *cols)
     cond = (claims["rx_id"] == fees["__rx"]) & (claims["valid_from"] == fees["__vf"])
     return claims.join(fees, cond, "left").drop("__rx", "__vf")

@@ -270,7 +270,8 @@ def processing_fee_semijoin(catalog: Catalog, period: Period, chain_code: str) -
     seg = pharmacy_segments(catalog, ("chain_code",)).filter(F.col("chain_code") == chain_code)
     keys = attach_pharmacy(claims, catalog, ("chain_code",), how="inner", segments=seg).select(
         F.col("rx_id").alias("__rx"), F.col("valid_from").alias("__vf"))
-    fees = catalog.processing_fees
+    # Every such claim was paid before the period ended, so later payments never match.
+    fees = catalog.processing_fees.filter(F.col("valid_from") < ts_lit(period.hi))
     hit = fees.join(keys, (fees["rx_id"] == keys["__rx"]) & (fees["valid_from"] == keys["__vf"]), "left_semi")
     zero = F.lit(0).cast("decimal(10,2)")
     return (hit.distinct().select("rx_id", "valid_from",

@@ -137,7 +137,7 @@ def volume_tier_payout(catalog: Catalog, period: Period, bin_number: str, tier:
     into one task.
     """
     led = _ledger(catalog, period, bin_number).filter(~codes.is_unc())
-    led = attach_processing_fee(led, catalog)
+    led = attach_processing_fee(led, catalog, paid_before=period.hi)
     profit = (fee_dollars() - F.coalesce(F.col("processor_fee"), F.lit(0))).cast("decimal(18,2)")
     led = led.withColumn("profit", profit).withColumn("penny", codes.is_penny())
     fills = led.filter((F.col("sign") == 1) & ~F.col("penny")).select("correlation_id", "event_time", "profit",
@@ -201,7 +201,7 @@ def margin_share_floor_payout(catalog: Catalog, period: Period, floor: str = "5.
     holders = catalog.cardholders.filter(F.col("created_date") <= date_lit(period.end)).select(
         F.col("cardholder_id").alias("__ch"))
     led = led.join(holders, led["cardholder_id"] == holders["__ch"], "left_semi")
-    led = attach_processing_fee(led, catalog)
+    led = attach_processing_fee(led, catalog, paid_before=period.hi)
     led = attach_pharmacy(led, catalog, ("chain_code",))
     led = off_feed(led, catalog)
     proc = F.coalesce(F.col("processor_fee"), F.lit(0)).cast("decimal(18,2)")
