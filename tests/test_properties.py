@@ -104,3 +104,11 @@ def test_period_filters_reach_the_scan(spark, sf01):
         jobs.signed_period_ledger(spark, sf01).explain()
     plan = buf.getvalue()
     assert "PushedFilters: [IsNotNull(fill_status)" in plan and "valid_from" in plan.split("PushedFilters")[1]
+
+
+def test_period_end_reaches_the_fee_scan(spark, sf01):
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        jobs.volume_tier_payout(spark, sf01).explain()
+    scans = [line for line in buf.getvalue().splitlines() if "processing_fees.parquet" in line]
+    assert scans and all("LessThan(valid_from,2024-04-01T00:00)" in line for line in scans)
