@@ -235,6 +235,12 @@ def contract_priced_invoice(spark, tables_dir):
                                             dt.date(2025, 1, 1))
 
 
+def contract_priced_unrated(spark, tables_dir):
+    """Claims of the contract-priced invoice's period that no rate row covers, so the invoice drops them."""
+    return invoices.contract_priced_unrated(_cat(spark, tables_dir), Period.month(2025, 3), "H09", "610415",
+                                            dt.date(2025, 1, 1))
+
+
 def revenue_share_invoice(spark, tables_dir):
     return invoices.revenue_share_invoice(_cat(spark, tables_dir), FIRST_HALF_MARCH_2024, "J63", "610415")
 
