@@ -390,6 +390,12 @@ def pos_config_band_match(spark, tables_dir):
     return POS.pos_config_band_match(POS.ingest(cat, FIRST_HALF_MARCH_2024, require_complete=False), cat.pos_config)
 
 
+def pos_unmatched_claims(spark, tables_dir):
+    """Point-of-sale claims with zero or several configuration bands, which the statement leaves off."""
+    cat = _cat(spark, tables_dir)
+    return POS.unmatched_claims(POS.ingest(cat, FIRST_HALF_MARCH_2024, require_complete=False), cat.pos_config)
+
+
 def pos_schedule_statement(spark, tables_dir):
     cat = _cat(spark, tables_dir)
     return POS.pos_schedule_statement(POS.ingest(cat, FIRST_HALF_MARCH_2024, require_complete=False), cat.pos_config)
