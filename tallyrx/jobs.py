@@ -264,6 +264,11 @@ def licensee_fee_statement(spark, tables_dir):
     return Y.licensee_fee_statement(_cat(spark, tables_dir), MARCH_2024, "610415", group="G0007")
 
 
+def licensee_claim_explanation(spark, tables_dir):
+    """Each claim behind the licensee fee statement: its +1/-1/0 count and the fee rate it earns."""
+    return Y.licensee_claim_explanation(_cat(spark, tables_dir), MARCH_2024, "610415", group="G0007")
+
+
 def percentage_share_statement(spark, tables_dir):
     return Y.percentage_share_statement(_cat(spark, tables_dir), MARCH_2024, dt.date(2023, 1, 2))
 
