@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic, naive timestamps compared in UTC, and
@@ -30,13 +32,17 @@ def build_session(app_name: str = "tallyrx", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, where jobs cut lineage and keep state.
 
-    Jobs that cut lineage write there; the setting must come from the cluster (or a test
-    that sets it), never from a machine-local default.
+    A cluster must name one. A session that runs on this machine alone gets a new temporary
+    folder when it names none.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="tallyrx-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(path)
     return path
