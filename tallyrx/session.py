@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +48,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the cluster's Python workers, once per session, so that functions which
+    run in tasks find it without an installation."""
+    context = spark.sparkContext
+    if getattr(context, "_tallyrx_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='tallyrx-package-')}/{package.name}", "zip", package.parent, package.name)
+    context.addPyFile(archive)
+    context._tallyrx_shipped = True
