@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyrx.llm.columns import materialize
+from tallyrx.llm.columns import WORD, materialize, whole_text
 from tallyrx.operators.sizing import broadcast_if_bounded
 
 WEIGHTS, MAX_EPOCHS, SEED = (5, 2, 1), 3, 20240229
@@ -88,10 +88,26 @@ def mixing_plan(docs: DataFrame, id_col: str, source_col: str, size_col: str, we
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, id_col: str, source_col: str, seed: int = SEED) -> DataFrame:
-    """``docs`` with ``copies``, how often the mix takes each, and its source's ``source_size`` and ``target``."""
+    """``docs`` with ``copies``, how often the mix takes each, and its source's ``source_size`` and ``target``;
+    columns of these names are replaced."""
     plan = plan.select(F.col("source").alias("__source"), "source_size", "target", F.col("whole").alias("__whole"),
                        F.col("last_draw").alias("__last"), F.col("closing_draw").alias("__closing"))
     again = (draw(id_col, seed) <= F.col("__last")) | draw(id_col, seed).eqNullSafe(F.col("__closing"))
+    docs = docs.drop("source_size", "target", "copies")
     joined = docs.join(broadcast_if_bounded(plan), docs[source_col].eqNullSafe(plan["__source"]))
     return (joined.withColumn("copies", F.col("__whole") + F.coalesce(again, F.lit(False)).cast("int"))
             .drop("__source", "__whole", "__last", "__closing"))
+
+
+def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", weights: Sequence[int] = WEIGHTS,
+        max_epochs: int = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
+    """The rows of ``docs``, each as often as the mix takes it; sources are measured in words.
+
+    Rows with the same id are taken equally often. A null source is a source; a null text has no
+    words and is taken with its source's whole repetitions. An empty table stays empty.
+    """
+    sized = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                        F.regexp_count(whole_text(text_col), F.lit(WORD)).cast("bigint").alias("size"))
+    plan = mixing_plan(sized, "id", "source", "size", weights, max_epochs, seed)
+    copies = with_copies(sized.drop("size"), plan, "id", "source", seed).filter("copies > 0")
+    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

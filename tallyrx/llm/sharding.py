@@ -68,22 +68,20 @@ def kd_shards(docs: DataFrame, id_col: str, size_col: str, dimensions: dict[str,
     may change places; a row without an id is treated like any other. Few or no rows leave shards
     empty.
     """
-    dims = [f"__{name}" for name in dimensions]
-    rows = docs.withColumns({f"__{name}": F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in dimensions.items()})
-    rows = materialize(rows.withColumn("__hash", F.xxhash64(id_col, size_col)))
-    whole = rows.agg(F.sum(size_col).alias("bytes"), *[F.struct(F.min(d), F.max(d)).alias(d) for d in dims]).first()
+    dims = [f"d{number}" for number in range(len(dimensions))]
+    values = [F.coalesce(value.cast("double"), F.lit(0.0)).alias(d) for d, value in zip(dims, dimensions.values())]
+    rows = materialize(docs.drop("shard", "slot").select(F.struct("*").alias("row"), F.col(size_col).alias("size"),
+                                                         F.xxhash64(id_col, size_col).alias("hash"), *values))
+    whole = rows.agg(F.sum("size").alias("bytes"), *[F.struct(F.min(d), F.max(d)).alias(d) for d in dims]).first()
     leaves = shards or max(1, math.ceil((whole["bytes"] or 0) / target_bytes))
     for d in dims:
-        low, high = whole[d]
-        rows = rows.withColumn(d, (F.col(d) - F.lit(low)) / F.lit((high or 0) - (low or 0) or 1.0))
-    tie = F.shiftrightunsigned("__hash", 52).cast("int")
-    placed = rows.withColumns({"node": F.lit(0), "size": F.col(size_col), "tie": tie}) if size_col != "size" else rows.withColumns({"node": F.lit(0), "tie": tie})
+        low, high = (bound or 0.0 for bound in whole[d])
+        rows = rows.withColumn(d, (F.col(d) - low) / ((high - low) or 1.0))
+    placed = rows.withColumns({"node": F.lit(0), "tie": F.shiftrightunsigned("hash", 52).cast("int")})
     for _ in range(math.ceil(math.log2(leaves))):
         split = _split(placed, dims)
         right = (F.col("step") > F.col("cut_step")) | ((F.col("step") == F.col("cut_step")) & (F.col("tie") > F.col("cut_tie")))
         placed = (with_step(placed, split, dims).withColumn("node", F.col("node") * 2 + right.cast("int"))
                   .select(*placed.columns))
-    placed = placed.withColumnRenamed("node", "shard")
-    chunk = F.shiftright("__hash", 52)
-    numbered = ordered_row_number(placed, "shard", ["__hash"], "slot", chunk)
-    return numbered.withColumn("slot", F.col("slot") - 1).select(*docs.columns, "shard", "slot")
+    numbered = ordered_row_number(placed, "node", ["hash"], "slot", F.shiftright("hash", 52))
+    return numbered.select("row.*", F.col("node").alias("shard"), (F.col("slot") - 1).alias("slot"))
