@@ -6,10 +6,12 @@ similar documents retain the same values in a row. Inverted lists of runs of RUN
 bring them together: at similarity 0.8 a pair shares no run with probability 0.8^k, under one in a
 million for k = 64, and never where a sketch holds the whole set.
 
-Every list first pairs its members with one of them, so a group of n near copies costs n pairs, not
-n^2. What these links leave apart is then paired within the lists that hold it. The union of two
-sketches estimates the similarity of a pair and filters those clearly below the threshold; the
-exact similarity of the full sets decides the rest.
+Every list first pairs its members with its most central one, which shares most with all others, so
+a group of n near copies costs n pairs, not n^2. What these links leave apart is then paired within
+the lists that hold it. Similar documents share several lists, so each may leave out its few longest
+ones there: documents that have but a common passage in common then don't meet. The union of two
+sketches estimates the similarity of a pair and filters those clearly below the threshold; the exact
+similarity of the full sets decides the rest.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyrx.llm.columns import materialize, whole_text
@@ -28,6 +30,8 @@ from tallyrx.session import ship_package
 WIDTH, PERCENT, RETAINED, RUN = 5, 80, 64, 4
 #: Five standard errors of an estimate from RETAINED values at a similarity of 0.8.
 MARGIN = 0.25
+#: See spare_lists().
+SPARE = 3
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -72,7 +76,11 @@ def similar(left: Column, right: Column, width: int, percent: int) -> Column:
 
 
 def inverted_lists(sketches: DataFrame) -> DataFrame:
-    """(key, id) for the runs of retained values that at least two documents share."""
+    """(key, id, members, rank, spare, center) for the runs of retained values that several documents share.
+
+    ``members`` is the length of the list, ``rank`` its place among the document's lists, longest first,
+    and ``spare`` how many of these the document may leave out and still meet every similar one.
+    """
     def runs(length: int) -> Column:
         parts = [F.slice("least", start + 1, F.greatest(F.size("least") - length + 1, F.lit(0))) for start in range(length)]
         return F.arrays_zip(*[part.alias(str(i)) for i, part in enumerate(parts)])
@@ -82,8 +90,22 @@ def inverted_lists(sketches: DataFrame) -> DataFrame:
     long = sketches.select("id", F.explode(runs(RUN)).alias("run")).select("id", F.xxhash64("run").alias("key"))
     short = sketches.filter(few).select("id", F.explode(runs(2)).alias("run")).select("id", F.xxhash64(F.lit(2), "run").alias("key"))
     keys = long.unionByName(short)
-    shared = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    return keys.join(shared.select("key", "first"), "key")
+    shared = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
+    lists = materialize(keys.join(shared, "key"))
+    own = Window.partitionBy("id").orderBy(F.desc("members"), "key")
+    lists = lists.withColumns({"rank": F.row_number().over(own), "central": F.sum("members").over(Window.partitionBy("id"))})
+    center = lists.groupBy("key").agg(F.max_by("id", F.struct("central", F.negative("id"))).alias("center"))
+    return lists.drop("central").join(center, "key").join(sketches.select("id", spare_lists().alias("spare")), "id")
+
+
+def spare_lists() -> Column:
+    """How many shared lists a document can do without.
+
+    Of n values in a union of which a fifth differ, at least n / 5 - 3 runs of four are shared. Where
+    the sketch holds only the least values, a pair at the threshold shares SPARE or fewer runs about
+    once in ten thousand times.
+    """
+    return F.when(F.col("n_shingles") > RETAINED, SPARE).otherwise(F.greatest(F.lit(0), F.least(F.lit(SPARE), F.ceil(F.col("n_shingles") / 5) - 4))).cast("int")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -139,18 +161,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     concerned = lists.select("id").distinct()
     texts = materialize(docs.select(F.col(id_col).alias("id"), text.alias("text")).join(concerned, "id", "left_semi"))
 
-    stars = materialize(lists.filter("id > first").groupBy("id", "first").agg(F.count("*").alias("shared")))
-    best = stars.groupBy(F.col("id").alias("b")).agg(F.max_by("first", F.struct("shared", F.negative("first"))).alias("a"))
-    links = materialize(confirm(best.select("a", "b"), sketches, texts, width, percent, retained))
+    stars = lists.filter("id <> center").groupBy("id", "center").agg(F.count("*").alias("shared"))
+    best = materialize(stars.groupBy(F.col("id").alias("b")).agg(F.max_by("center", F.struct("shared", F.negative("center"))).alias("a")).select("a", "b"))
+    links = materialize(confirm(best, sketches, texts, width, percent, retained))
     joined = components(links)
 
     # Whatever is still apart in a list is compared pair by pair, but for pairs that were.
-    placed = lists.join(joined, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("part"))
+    placed = lists.filter("rank > spare").join(joined, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("part"))
     parted = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
     placed = materialize(placed.join(parted.select("key"), "key", "left_semi"))
     left, right = (placed.select("key", F.col("id").alias(name), F.col("part").alias(f"part_{name}")) for name in "ab")
     rest = left.join(right, "key").filter("a < b AND part_a <> part_b").select("a", "b").distinct()
-    rest = rest.join(best, ["a", "b"], "left_anti")
+    done = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    rest = rest.join(done, ["a", "b"], "left_anti")
     more = materialize(confirm(rest, sketches, texts, width, percent, retained))
 
     found = components(copies.unionByName(links).unionByName(more))
