@@ -8,6 +8,7 @@ or chains.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,9 @@ from tallyrx.sources import pos_feed as FEED
 from tallyrx.plans import reconcile as R
 from tallyrx.plans import staging as S
 from tallyrx.plans import pricing as P
+from tallyrx.session import checkpoint_dir
 from tallyrx.sources.tables import Catalog
+from tallyrx.streaming import pos_totals
 
 MARCH_2024 = Period.month(2024, 3)
 AS_OF = dt.datetime(2026, 1, 1)
@@ -407,21 +410,10 @@ def pos_schedule_statement(spark, tables_dir):
 
 
 def pos_feed_stream_totals(spark, tables_dir):
-    """Runs the streaming totals job over the feed into the session's checkpoint folder.
-
-    Without ``spark.checkpoint.dir`` there is nowhere shared to keep stream state, so the same
-    totals are computed as a batch over the feed.
-    """
-    import uuid
-
-    from tallyrx.streaming import pos_totals
-
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        return pos_totals.daily_totals(_cat(spark, tables_dir).pos_feed)
-    run = f"{root.rstrip('/')}/pos_feed_stream_totals/{uuid.uuid4().hex}"
+    """Daily totals of the whole feed, read as a stream; state is kept in the shared checkpoint folder."""
+    run = f"{checkpoint_dir(spark).rstrip('/')}/pos_feed_stream_totals/{uuid.uuid4().hex}"
     pos_totals.run_daily_totals(spark, tables_dir, f"{run}/checkpoint", f"{run}/totals", file_glob="pos_feed.parquet")
-    return spark.read.parquet(f"{run}/totals")
+    return spark.read.parquet(f"{run}/totals").select("schedule", "day", "paid", "reversed", "plan_pay")
 
 
 def stage_claims_extract(spark, tables_dir):

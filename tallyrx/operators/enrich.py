@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyrx.functions.codes import DIRECT_BIN, PORTAL_BIN
 from tallyrx.functions.dates import noon_of, ts_lit
-from tallyrx.operators.temporal import aggregate_versions, as_of_join, resolve_versions
+from tallyrx.operators.temporal import aggregate_versions, as_of_join, resolve_versions, salted
 from tallyrx.sources.tables import Catalog
 
 PHARMACY_COLS = ("chain_code", "chain_name", "state_abbreviation", "ncpdp", "is_in_network")
@@ -22,11 +22,11 @@ PRICE_COLS = ("awp", "wac", "nadac", "gpi_nadac")
 PRICE_LISTS = (DIRECT_BIN, PORTAL_BIN)
 # A dimension with at most this many rows is broadcast to the claims; its resolved segments
 # are at most twice as many rows, of a few narrow columns. Larger dimensions are joined by a
-# sort-merge join on the key (adaptive execution splits skewed keys).
+# sort-merge join on the key and a salt, whose skewed partitions adaptive execution splits.
 BROADCAST_MAX_ROWS = 500_000
 
 
-DIMENSIONS = ("pharmacy_history", "drug_history", "price_history", "drug_lists", "cardholders", "chain_rates")
+DIMENSIONS = ("pharmacy_history", "drug_history", "price_history", "drug_lists", "drug_attributes", "cardholders", "chain_rates")
 
 
 def _dimension_bounds(catalog: Catalog) -> dict[str, bool]:
@@ -42,24 +42,9 @@ def _dimension_bounds(catalog: Catalog) -> dict[str, bool]:
     return {r["table"]: r["rows"] <= BROADCAST_MAX_ROWS for r in counts.collect()}
 
 
-_BOUNDS_BY_FILES: dict[tuple, dict[str, bool]] = {}
-
-
 def _bounds(catalog: Catalog) -> dict[str, bool]:
-    """Dimension bounds, checked once per process for the same set of dimension files.
-
-    The key is the list of files each dimension reads, so a table that gains or replaces
-    files is checked again before it is broadcast.
-    """
-    if catalog.root is None:
-        return catalog.memo("dimension_bounds", lambda: _dimension_bounds(catalog))
-
-    def by_files() -> dict[str, bool]:
-        key = tuple((name, tuple(sorted(catalog.table(name).inputFiles()))) for name in DIMENSIONS)
-        if key not in _BOUNDS_BY_FILES:
-            _BOUNDS_BY_FILES[key] = _dimension_bounds(catalog)
-        return _BOUNDS_BY_FILES[key]
-    return catalog.memo("dimension_bounds", by_files)
+    """Dimension bounds, checked once per catalog, so a table that was rewritten since is checked again."""
+    return catalog.memo("dimension_bounds", lambda: _dimension_bounds(catalog))
 
 
 def small_side(catalog: Catalog, table: str, df: DataFrame) -> DataFrame:
@@ -67,6 +52,12 @@ def small_side(catalog: Catalog, table: str, df: DataFrame) -> DataFrame:
     return F.broadcast(df) if _bounds(catalog).get(table, False) else df
 
 
+def segment_side(catalog: Catalog, table: str, segments: DataFrame) -> DataFrame:
+    """Resolved segments of ``table`` for a point-in-time join: broadcast when the table is proven
+    small, else salted so that busy keys can be split."""
+    return F.broadcast(segments) if is_small(catalog, table) else salted(segments)
+
+
 def is_small(catalog: Catalog, table: str) -> bool:
     """Whether ``table`` is proven to hold at most ``BROADCAST_MAX_ROWS`` rows."""
     return _bounds(catalog).get(table, False)
@@ -86,7 +77,7 @@ def attach_pharmacy(claims: DataFrame, catalog: Catalog, cols: Sequence[str] = P
                     probe: Column | None = None, how: str = "left",
                     segments: DataFrame | None = None) -> DataFrame:
     seg = segments if segments is not None else pharmacy_segments(catalog, cols)
-    seg = small_side(catalog, "pharmacy_history", seg.select("npi", "seg_from", "seg_to", *cols))
+    seg = segment_side(catalog, "pharmacy_history", seg.select("npi", "seg_from", "seg_to", *cols))
     return as_of_join(claims, seg, [("npi", "npi")],
                       probe if probe is not None else service_noon(), how)
 
@@ -97,10 +88,20 @@ def drug_segments(catalog: Catalog, cols: Sequence[str] = DRUG_COLS) -> DataFram
 
 def attach_drug(claims: DataFrame, catalog: Catalog, cols: Sequence[str] = DRUG_COLS,
                 probe: Column | None = None) -> DataFrame:
-    return as_of_join(claims, small_side(catalog, "drug_history", drug_segments(catalog, cols)), [("product_id", "ndc")],
+    return as_of_join(claims, segment_side(catalog, "drug_history", drug_segments(catalog, cols)), [("product_id", "ndc")],
                       probe if probe is not None else service_noon())
 
 
+def attach_dea_class(claims: DataFrame, catalog: Catalog, probe: Column | None = None) -> DataFrame:
+    """``dea_class`` of the drug at the probe: ``2``, ``3-5`` or ``non-controlled``."""
+    seg = resolve_versions(catalog.table("drug_attributes"), ["ndc"], ["dea_class_code"], small=is_small(catalog, "drug_attributes"))
+    joined = as_of_join(claims, segment_side(catalog, "drug_attributes", seg), [("product_id", "ndc")],
+                        probe if probe is not None else service_noon())
+    code = F.col("dea_class_code")
+    return joined.withColumn("dea_class", F.when(code == "2", "2").when(code.isin("3", "4", "5"), "3-5")
+                             .otherwise("non-controlled")).drop("dea_class_code")
+
+
 def price_segments(catalog: Catalog, cols: Sequence[str] = PRICE_COLS) -> DataFrame:
     return resolve_versions(catalog.price_history, ["price_bin", "ndc"], list(cols),
                             small=is_small(catalog, "price_history"))
@@ -121,7 +122,7 @@ def attach_prices(claims: DataFrame, catalog: Catalog, price_list: Column | str
         seg = seg.select("price_bin", "ndc", "seg_from", "seg_to",
                          *[F.col(c).alias(prefix + c) for c in cols])
     plist = F.lit(price_list) if isinstance(price_list, str) else price_list
-    seg = small_side(catalog, "price_history", seg)
+    seg = segment_side(catalog, "price_history", seg)
     return as_of_join(claims, seg, [(plist, "price_bin"), ("product_id", "ndc")],
                       probe if probe is not None else service_noon())
 
@@ -136,7 +137,7 @@ def list_segments(catalog: Catalog, list_name: str, aggs: Sequence[Column] | Non
 def attach_list_flag(claims: DataFrame, catalog: Catalog, list_name: str, alias: str,
                      gate: Column | None = None, probe: Column | None = None) -> DataFrame:
     """Boolean ``alias``: the drug is on ``list_name`` at the probe (and ``gate`` holds)."""
-    seg = small_side(catalog, "drug_lists",
+    seg = segment_side(catalog, "drug_lists",
                      list_segments(catalog, list_name).withColumnRenamed("on_list", f"__on_{alias}"))
     joined = as_of_join(claims, seg, [("product_id", "ndc")],
                         probe if probe is not None else service_noon())
@@ -154,7 +155,7 @@ def clean_reason(col: Column) -> Column:
 def attach_exclusion_reason(claims: DataFrame, catalog: Catalog, alias: str = "exclusion_reason",
                             probe: Column | None = None) -> DataFrame:
     """The cleaned reason of the 'excluded' list entry at the probe (smallest if several)."""
-    seg = small_side(catalog, "drug_lists",
+    seg = segment_side(catalog, "drug_lists",
                      list_segments(catalog, "excluded", [F.min(clean_reason(F.col("reason"))).alias(alias)]))
     return as_of_join(claims, seg, [("product_id", "ndc")],
                       probe if probe is not None else service_noon())

@@ -67,6 +67,20 @@ def aggregate_versions(dim: DataFrame, keys: Sequence[str], aggs: Sequence[Colum
             .groupBy(*keys, "seg_from", "seg_to").agg(*aggs))
 
 
+# Copies of each segment when the dimension is too large to broadcast.
+SALTS = 4
+
+
+def salted(segments: DataFrame) -> DataFrame:
+    """``segments`` copied over ``SALTS`` salts, for :func:`as_of_join` to join on key and salt.
+
+    Segments keep the partitioning of their own resolution, which would bind the facts of a busy
+    key to one task. With the salt both sides are shuffled for the join, so adaptive execution can
+    split a skewed partition.
+    """
+    return segments.withColumn("__salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
+
+
 def as_of_join(facts: DataFrame, segments: DataFrame, on: Sequence[tuple[str | Column, str]],
                probe: Column, how: str = "left") -> DataFrame:
     """Join facts to resolved segments on key equality and ``seg_from <= probe < seg_to``.
@@ -75,6 +89,9 @@ def as_of_join(facts: DataFrame, segments: DataFrame, on: Sequence[tuple[str | C
     key and bound columns are dropped from the result, so only the payload is added.
     """
     seg_keys = [k for _, k in on]
+    with_salt = "__salt" in segments.columns
+    if with_salt:
+        facts = facts.withColumn("__fact_salt", F.pmod(F.xxhash64(probe), F.lit(SALTS)).cast("int"))
     seg = segments.select(*[F.col(k).alias(f"__sk_{i}") for i, k in enumerate(seg_keys)],
                           F.col("seg_from").alias("__seg_from"), F.col("seg_to").alias("__seg_to"),
                           *[c for c in segments.columns if c not in (*seg_keys, "seg_from", "seg_to")])
@@ -83,5 +100,7 @@ def as_of_join(facts: DataFrame, segments: DataFrame, on: Sequence[tuple[str | C
         left = facts[fact_col] if isinstance(fact_col, str) else fact_col
         cond.append(left == seg[f"__sk_{i}"])
     cond += [seg["__seg_from"] <= probe, probe < seg["__seg_to"]]
+    if with_salt:
+        cond.append(facts["__fact_salt"] == seg["__salt"])
     joined = facts.join(seg, cond, how)
-    return joined.drop(*[f"__sk_{i}" for i in range(len(seg_keys))], "__seg_from", "__seg_to")
+    return joined.drop("__fact_salt", "__salt", *[f"__sk_{i}" for i in range(len(seg_keys))], "__seg_from", "__seg_to")

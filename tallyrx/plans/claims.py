@@ -18,7 +18,7 @@ from tallyrx.functions.rules import (
 )
 from tallyrx.operators import ledger as L
 from tallyrx.operators.enrich import (
-    attach_drug, attach_exclusion_reason, attach_list_flag, attach_pharmacy, attach_prices,
+    attach_dea_class, attach_drug, attach_exclusion_reason, attach_list_flag, attach_pharmacy, attach_prices,
     attach_processing_fee, drug_segments, fee_lookup, pharmacy_segments, price_list_of,
     price_segments, service_noon,
 )
@@ -144,20 +144,11 @@ def capped_price_flags(catalog: Catalog) -> DataFrame:
 
 
 def dea_class_split(catalog: Catalog) -> DataFrame:
-    """Controlled-substance class per claim and the program it bills under.
-
-    The drug tables carry no DEA schedule, so the class is read from the drug version's
-    name as published on the label (``C-II`` .. ``C-V`` markers); drugs without a marker are
-    non-controlled. ``program`` is ``schedule_2`` for class II and ``regular`` otherwise, the
-    split the rate card's ``program_name`` uses.
-    """
-    df = attach_drug(distinct_fills(catalog), catalog, cols=("drug_name",))
-    name = F.upper(F.coalesce(F.col("drug_name"), F.lit("")))
-    dea = (F.when(name.rlike(r"\bC-?II\b"), F.lit("2"))
-           .when(name.rlike(r"\bC-?(III|IV|V)\b"), F.lit("3-5"))
-           .otherwise(F.lit("non-controlled")))
-    return df.select("correlation_id", dea.alias("dea_class"),
-                     F.when(dea == "2", F.lit("schedule_2")).otherwise(F.lit("regular")).alias("program"))
+    """Controlled-substance class per claim at its date of service, and the program it bills under:
+    ``schedule_2`` for class 2, else ``regular``, as the rate card's ``program_name`` has it."""
+    df = attach_dea_class(distinct_fills(catalog), catalog)
+    return df.select("correlation_id", "dea_class", F.when(F.col("dea_class") == "2", F.lit("schedule_2"))
+                     .otherwise(F.lit("regular")).alias("program"))
 
 
 # --- per-claim amounts ---------------------------------------------------------------------

@@ -50,11 +50,12 @@ def band_match(rows: DataFrame, config: DataFrame) -> DataFrame:
         *[F.first(c).alias(c) for c in keep],
         F.count("c_ndc").alias("matches"),
         F.max("c_payout_type").alias("__pt"), F.max("c_price_per_unit").alias("__ppu"),
-        F.max("c_payout_price").alias("__pp"))
+        F.max("c_payout_price").alias("__pp"), F.max("c_default_quantity").alias("__dq"))
     return (g.withColumn("payout_type", F.when(one, F.col("__pt")))
              .withColumn("price_per_unit", F.when(one, F.col("__ppu")).cast("decimal(18,6)"))
              .withColumn("payout_price", F.when(one, F.col("__pp")))
-             .drop("__pt", "__ppu", "__pp"))
+             .withColumn("default_quantity", F.when(one, F.col("__dq")))
+             .drop("__pt", "__ppu", "__pp", "__dq"))
 
 
 def pos_config_band_match(rows: DataFrame, config: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def unmatched_claims(rows: DataFrame, config: DataFrame) -> DataFrame:
 
 def profit() -> "F.Column":
     qty = F.coalesce(F.col("drug_quantity"), F.lit(0))
-    unit = F.coalesce(F.col("price_per_unit"), F.lit(0))
+    # The price of one unit, not rounded before it is multiplied.
+    unit = F.coalesce(F.col("payout_price") / F.when(F.col("default_quantity") != 0, F.col("default_quantity")), F.lit(0))
     copay = F.coalesce(F.col("copay_amount"), F.lit(0))
     return (F.when(F.col("payout_type") == "buydown_price", copay - qty * unit)
             .when(F.col("payout_type") == "fixed_buydown", copay - F.col("payout_price"))

@@ -23,7 +23,7 @@ from tallyrx.functions.rules import (
 )
 from tallyrx.operators import ledger as L
 from tallyrx.operators.enrich import (
-    attach_drug, attach_exclusion_reason, attach_list_flag, attach_partner, attach_pharmacy, attach_prices,
+    attach_dea_class, attach_drug, attach_exclusion_reason, attach_list_flag, attach_partner, attach_pharmacy, attach_prices,
     small_side,
 )
 from tallyrx.operators.pricing import actual_rate, contracted_cost, extended, full_cost, priced
@@ -51,8 +51,11 @@ def _claims(catalog: Catalog, bin_number: str | None = None, dos_from=None, dos_
 
 def unreversed_fills(claims: DataFrame, period: Period, catalog: Catalog, chain_code: str | None = None,
                      chain_name: str | None = None, pharmacy_cols: Sequence[str] = ("chain_code",)) -> DataFrame:
-    """Fills paid in the period and not reversed by its end, at one chain, one row per claim."""
-    df = L.without_test_claims(L.fill_rows(claims)).filter(L.period_fill(period))
+    """Fills paid in the period and not reversed by its end, at one chain, one row per claim.
+
+    Claims whose authorization number starts with U count like any other.
+    """
+    df = L.fill_rows(claims).filter(L.period_fill(period))
     if chain_code is not None or chain_name is not None:
         df = at_chain(df, catalog, chain_code, chain_name, pharmacy_cols)
     return L.distinct_claims(df)
@@ -557,13 +560,6 @@ def effective_rate_verdict(catalog: Catalog, period: Period, chain_name: str) ->
 
 # --- program and DEA-class summaries -------------------------------------------------------
 
-def dea_class(name: Column) -> Column:
-    """DEA class from the label name (``C-II`` .. ``C-V`` markers), as in the claim split job."""
-    n = F.upper(F.coalesce(name, F.lit("")))
-    return (F.when(n.rlike(r"\bC-?II\b"), F.lit("2")).when(n.rlike(r"\bC-?(III|IV|V)\b"), F.lit("3-5"))
-            .otherwise(F.lit("non-controlled")))
-
-
 DFEE_METRICS = ("dfee_paid", "dfee_contracted", "dfee_variance")
 
 
@@ -573,9 +569,9 @@ def marketplace_program_matrix(catalog: Catalog, period: Period, chain_code: str
     class II drugs, else ``regular``)."""
     df = unreversed_fills(_claims(catalog, bin_number, start), period, catalog, chain_code=chain_code,
                           pharmacy_cols=("chain_code", "state_abbreviation"))
-    df = attach_drug(df, catalog, ("is_otc", "drug_name", "multi_source_code"))
+    df = attach_dea_class(attach_drug(df, catalog, ("is_otc", "multi_source_code")), catalog)
     df = df.filter(~(codes.is_unc() | F.coalesce(F.col("is_otc"), F.lit(False))))
-    df = df.withColumn("program", F.when(dea_class(F.col("drug_name")) == "2", F.lit("schedule_2")).otherwise(F.lit("regular")))
+    df = df.withColumn("program", F.when(F.col("dea_class") == "2", F.lit("schedule_2")).otherwise(F.lit("regular")))
     df = attach_prices(df, catalog, codes.DIRECT_BIN)
     df = with_best_rate(rate_input(df, catalog), catalog, extra=lambda r: r["r_program"] == F.col("program"))
     generic = F.col("rate_drug_type") == "generic"
@@ -595,13 +591,6 @@ def marketplace_program_matrix(catalog: Catalog, period: Period, chain_code: str
     return brand_generic_matrix(lines, "block", (*MATRIX_METRICS, *DFEE_METRICS))
 
 
-# Contracted dispensing fee by DEA class and drug type, for 0-83 and 84+ days; any AWP claim 5.00.
-DEA_DFEE = {
-    ("non-controlled", "brand"): ("15", "22.50"), ("non-controlled", "generic"): ("12", "15"),
-    ("3-5", "brand"): ("22.50", "32.50"), ("3-5", "generic"): ("16", "20"),
-    ("2", "brand"): ("25", "35"), ("2", "generic"): ("20", "25"),
-}
-AWP_DFEE = "5"
 # AWP contract discounts by drug type.
 DEA_AWP_DISCOUNT = {"generic": "0.20", "brand": "0.13"}
 ADMIN_TARGET = "4"
@@ -609,26 +598,23 @@ ADMIN_TARGET = "4"
 
 def dea_band_summary(catalog: Catalog, period: Period, chain_code: str) -> DataFrame:
     """Yearly summary per BIN, PCN, network, DEA class, band and drug type: counts by basis,
-    NADAC and dispensing ``contracted - paid``, the AWP discount gap times the AWP total, and
+    NADAC and dispensing ``contracted - paid`` (the fee of the claim's rate row), the AWP discount gap times the AWP total, and
     the admin-fee gap ``(target - mean fee) * claims``."""
-    df = unreversed_fills(catalog.claims.filter(~codes.is_unc()), period, catalog, chain_code=chain_code)
-    df = attach_drug(df, catalog, ("drug_name", "multi_source_code"))
-    df = attach_prices(df, catalog, codes.DIRECT_BIN, cols=("awp", "nadac", "gpi_nadac"))
-    dea = dea_class(F.col("drug_name"))
+    df = unreversed_fills(catalog.claims.filter(~codes.is_unc()), period, catalog, chain_code=chain_code,
+                          pharmacy_cols=("chain_code", "state_abbreviation"))
+    df = attach_dea_class(attach_drug(df, catalog, ("multi_source_code",)), catalog)
+    df = attach_prices(df, catalog, codes.DIRECT_BIN)
+    df = df.withColumn("program", F.when(F.col("dea_class") == "2", F.lit("schedule_2")).otherwise(F.lit("regular")))
+    df = with_best_rate(rate_input(df, catalog), catalog, extra=lambda r: r["r_program"] == F.col("program"))
     drug_type = brand_or_generic(generic_by_msc())
     band = codes.band_two(codes.days_supply())
     basis = codes.basis_name()
-    sched = F.lit(None).cast("decimal(9,2)")
-    for (cls, dt_), (short, long) in DEA_DFEE.items():
-        fee = F.when(band == "0-83", dec(short)).otherwise(dec(long))
-        sched = F.when((dea == cls) & (drug_type == dt_), fee).otherwise(sched)
-    sched = F.when(basis == "AWP", dec(AWP_DFEE)).otherwise(sched)
     qty = F.coalesce(F.col("quantity_dispensed"), F.lit(0)).cast("decimal(12,4)")
     nadac_ext = F.coalesce(F.when(has_nadac(), F.col("nadac")).otherwise(F.col("gpi_nadac")), F.lit(0)).cast("decimal(12,4)") * qty
     awp_ext = F.coalesce(F.col("awp"), F.lit(0)).cast("decimal(12,4)") * qty
-    rows = df.select("bin_number", "process_control_number", "network_reimbursement_id", dea.alias("dea_class"),
+    rows = df.select("bin_number", "process_control_number", "network_reimbursement_id", "dea_class",
                      band.alias("band"), drug_type.alias("drug_type"), basis.alias("basis"), _ic().alias("ic"),
-                     _dfee().alias("dfee"), sched.alias("sched"), nadac_ext.alias("nadac_ext"), awp_ext.alias("awp_ext"),
+                     _dfee().alias("dfee"), F.col("dfer_target_rate").alias("sched"), nadac_ext.alias("nadac_ext"), awp_ext.alias("awp_ext"),
                      fee_dollars().alias("fee"))
     g = rows.groupBy("bin_number", "process_control_number", "network_reimbursement_id", "dea_class", "band", "drug_type").agg(
         F.count(F.lit(1)).alias("claims"),
@@ -664,12 +650,13 @@ def rate_segment_split(catalog: Catalog, period: Period, chain_name: str, bin_nu
         (codes.norm_name("chain_name") == chain_name.strip().lower()) & (F.col("bin_number") == bin_number)
         & (codes.norm_name(F.coalesce(F.col("partner"), F.lit(""))) == partner.strip().lower())).select(
         F.col("valid_from").alias("r_from"), F.col("valid_to").alias("r_to"), "target_rate")
+    # One row per date of service meets the few rates, not every claim.
+    by_day = fills.groupBy("claim_date_of_service").agg(F.count(F.lit(1)).alias("n"), F.sum(fee_dollars()).alias("fee"))
     d = F.col("claim_date_of_service").cast("timestamp_ntz")
-    # The partner's rate rows of one chain and BIN: a slice of the size-checked rate card.
-    joined = fills.join(small_side(catalog, "chain_rates", rates), (F.col("r_from") <= d) & (d <= F.col("r_to")))
-    seg = joined.select("correlation_id", fee_dollars().alias("fee"), "target_rate",
+    joined = by_day.join(small_side(catalog, "chain_rates", rates), (F.col("r_from") <= d) & (d <= F.col("r_to")))
+    seg = joined.select("claim_date_of_service", "n", "fee", "target_rate",
                         F.greatest(F.to_date("r_from"), date_lit(period.start)).alias("segment_start"),
                         F.least(F.to_date("r_to"), date_lit(period.end)).alias("segment_end")).dropDuplicates(
-        ["correlation_id", "segment_start", "segment_end", "target_rate"])
+        ["claim_date_of_service", "segment_start", "segment_end", "target_rate"])
     return (seg.groupBy("segment_start", "segment_end", "target_rate")
-            .agg(F.count(F.lit(1)).alias("claims"), total(F.col("fee")).alias("total_fee")))
+            .agg(F.sum("n").alias("claims"), total(F.col("fee")).alias("total_fee")))

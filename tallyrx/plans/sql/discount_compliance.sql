@@ -1,6 +1,6 @@
 -- Chain E05, BIN 610415, 2025 Q1: achieved discount off AWP, NADAC and MAC per drug type.
 WITH f0 AS (SELECT DISTINCT *, CAST(claim_date_of_service AS TIMESTAMP) + INTERVAL 12 HOUR AS probe
-    FROM claims WHERE fill_status = 'filled' AND NOT lower(authorization_number) LIKE 'u%' AND CAST(valid_from AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' AND CAST(valid_to AS DATE) > DATE '2025-03-31' AND bin_number = '610415'),
+    FROM claims WHERE fill_status = 'filled' AND CAST(valid_from AS DATE) BETWEEN DATE '2025-01-01' AND DATE '2025-03-31' AND CAST(valid_to AS DATE) > DATE '2025-03-31' AND bin_number = '610415'),
 ph AS (SELECT s.correlation_id, h.chain_code,
            row_number() OVER (PARTITION BY s.correlation_id ORDER BY h.valid_from DESC, h.chain_code) AS rk
     FROM f0 s JOIN pharmacy_history h ON h.npi = s.npi AND h.valid_from <= s.probe AND s.probe < h.valid_to),

@@ -48,6 +48,9 @@ SCHEMAS: dict[str, StructType] = {
         ("ndc", _L), ("multi_source_code", _S), ("name_type_code", _S), ("is_otc", _B),
         ("nadac_is_generic", _B), ("drug_name", _S), ("valid_from", _T), ("valid_to", _T),
     ),
+    "drug_attributes": _schema(
+        ("ndc", _L), ("dea_class_code", _S), ("route_of_administration", _S), ("valid_from", _T), ("valid_to", _T),
+    ),
     "price_history": _schema(
         ("price_bin", _S), ("ndc", _L), ("awp", DecimalType(18, 4)), ("wac", DecimalType(18, 4)),
         ("nadac", DecimalType(18, 4)), ("gpi_nadac", DecimalType(18, 4)), ("valid_from", _T),

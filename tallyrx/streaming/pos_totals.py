@@ -1,12 +1,9 @@
 """Running daily totals of the point-of-sale feed, as a restartable Structured Streaming job.
 
-New feed files are picked up as they land; the per-(schedule, day) totals live in the
-stream's state, so a late reversal updates the day it belongs to. Delivered copies are
-dropped by claim id before counting; on a stream the copies are matched on claim id and
-event time under a watermark, so the de-duplication state only holds claims newer than the
-late horizon instead of every claim ever seen (copies are exact, so they share the time). Progress and state are kept in the checkpoint, so a
-restarted run resumes after the last committed batch without counting any file twice; each
-batch rewrites the whole (small) totals table.
+New feed files are picked up as they land. Each batch stores its rows under its own number and day,
+then the totals of the days that it touched are computed anew from all stored rows, one per claim.
+So a row counts however late it comes, a file delivered twice counts once, and a batch that is
+repeated after a failure replaces what it had written.
 """
 
 from __future__ import annotations
@@ -18,25 +15,12 @@ from tallyrx.sources.pos_feed import schedule_of
 from tallyrx.sources.tables import SCHEMAS
 
 
-# How far (in event time) a row may trail the newest event already processed. Feed files land
-# the day after their events, so only a backlog replayed out of folder order comes near it;
-# rows further behind the watermark are dropped as late by the de-duplication.
-LATE_HORIZON = "120 days"
-
-
-def daily_totals(feed: DataFrame, late_horizon: str = LATE_HORIZON) -> DataFrame:
-    """Totals per schedule and day; works on a batch or a streaming frame."""
+def daily_totals(feed: DataFrame) -> DataFrame:
+    """Totals per schedule and day; rows equal in ``claim_id`` are copies."""
     paid = F.col("claim_status") == "PAID"
     rev = F.col("claim_status") == "REVERSED"
     pay = F.coalesce(F.col("plan_pay"), F.lit(0))
-    if feed.isStreaming:
-        # Watermarks need a zoned timestamp; the naive feed time is UTC.
-        unique = (feed.withColumn("__event_time", F.to_utc_timestamp(F.col("claim_timestamp"), "UTC"))
-                      .withWatermark("__event_time", late_horizon)
-                      .dropDuplicates(["claim_id", "__event_time"]).drop("__event_time"))
-    else:
-        unique = feed.dropDuplicates(["claim_id"])
-    return (unique
+    return (feed.dropDuplicates(["claim_id"])
             .groupBy(schedule_of().alias("schedule"), F.to_date("claim_timestamp").alias("day"))
             .agg(F.count(F.when(paid, 1)).alias("paid"), F.count(F.when(rev, 1)).alias("reversed"),
                  F.coalesce(F.sum(F.when(paid, pay).when(rev, -pay)), F.lit(0)).cast("decimal(18,2)").alias("plan_pay")))
@@ -51,12 +35,25 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*", max
 
 def run_daily_totals(spark: SparkSession, folder: str, checkpoint: str, output: str, file_glob: str = "*",
                      max_files: int | None = None) -> None:
-    """Process every feed file not yet seen, then stop; totals land in ``output`` (Parquet)."""
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
-
-    query = (daily_totals(read_feed_stream(spark, folder, file_glob, max_files))
-             .writeStream.outputMode("complete").foreachBatch(write)
+    """Process every feed file not yet seen, then stop.
+
+    Totals land in ``output`` and the rows behind them in ``<output>_rows``, both Parquet by day.
+    """
+    store = f"{output.rstrip('/')}_rows"
+
+    def write(batch: DataFrame, number: int) -> None:
+        rows = batch.withColumns({"batch": F.lit(number), "event_day": F.to_date("claim_timestamp")})
+        replace_partitions(rows, store, ["batch", "event_day"])
+        stored = batch.sparkSession.read.parquet(store)
+        # One value per day that the batch touched.
+        days = [r[0] for r in stored.filter(F.col("batch") == number).select("event_day").distinct().collect()]
+        if days:
+            replace_partitions(daily_totals(stored.filter(F.col("event_day").isin(days))), output, ["day"])
+
+    query = (read_feed_stream(spark, folder, file_glob, max_files).writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
