@@ -28,7 +28,7 @@ from tallyrx.session import ship_package
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Characters encoded at a time, and words remembered: bounds on memory, not on what is encoded.
-BLOCK_CHARS, REMEMBERED = 1_000_000, 200_000
+BLOCK_CHARS, REMEMBERED = 1_000_000, 400_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -57,23 +57,21 @@ class Vocabulary:
         self.pieces |= {number: text.encode() for text, number in special.items()}
         self.special = {text: packed([number]) for text, number in special.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.recent: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = dict(self.special)
         self.older: dict[str, bytes] = {}
 
     def encode_block(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         cut = [self.cut.split(text) if self.cut and any(s in text for s in self.special) else [text] for text in texts]
         words = [[word for part in parts for word in ([part] if part in self.special else WORDS.findall(part))] for parts in cut]
-        known = dict(self.special)
-        for word in set().union(*words) - known.keys():
-            if ids := self.recent.get(word) or self.older.get(word):
-                known[word] = ids
-        new = list(set().union(*words) - known.keys())
-        known.update(zip(new, merge_words([word.encode() for word in new], self)))
         if len(self.recent) > REMEMBERED:
-            self.recent, self.older = {}, self.recent
-        self.recent.update((word, ids) for word, ids in known.items() if word not in self.special)
-        return [b"".join([known[word] for word in line]) for line in words]
+            self.recent, self.older = dict(self.special), self.recent
+        distinct = set().union(*words) - self.recent.keys()
+        again = distinct & self.older.keys()
+        self.recent.update((word, self.older[word]) for word in again)
+        new = list(distinct - again)
+        self.recent.update(zip(new, merge_words([word.encode() for word in new], self)))
+        return [b"".join(map(self.recent.__getitem__, line)) for line in words]
 
 
 def packed(ids: list[int]) -> bytes:
@@ -154,7 +152,7 @@ def decode(ids: Column, definition: str) -> Column:
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces = load(definition).pieces
         for batch in batches:
-            yield pd.Series([b"".join([pieces[i] for i in memoryview(packed_ids).cast("I")]).decode("utf-8", "replace")
+            yield pd.Series([b"".join(map(pieces.__getitem__, memoryview(packed_ids).cast("I"))).decode("utf-8", "replace")
                              for packed_ids in batch], dtype=object)
     decoded.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(decoded, "string")(ids)
