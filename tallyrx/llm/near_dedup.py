@@ -7,11 +7,13 @@ bring them together: at similarity 0.8 a pair shares no run with probability 0.8
 million for k = 64, and never where a sketch holds the whole set.
 
 Every list first pairs its members with its most central one, which shares most with all others, so
-a group of n near copies costs n pairs, not n^2. What these links leave apart is then paired within
-the lists that hold it. Similar documents share several lists, so each may leave out its few longest
-ones there: documents that have but a common passage in common then don't meet. The union of two
-sketches estimates the similarity of a pair and filters those clearly below the threshold; the exact
-similarity of the full sets decides the rest.
+a group of n near copies costs n pairs, not n^2. A document that these links leave apart from others
+of its lists may still have a partner there. Such documents meet by their rarest shingles: with a
+fifth of its shingles and one more, the rarest first, each holds one that any similar document holds
+among its own. Those that merely share a passage, or differ a little too much from all others, have
+rarer shingles of their own and meet nobody. The union of two sketches estimates the similarity of a
+pair and filters those clearly below the threshold; the exact similarity of the full sets decides
+the rest.
 """
 
 from __future__ import annotations
@@ -75,6 +77,30 @@ def similar(left: Column, right: Column, width: int, percent: int) -> Column:
     return F.pandas_udf(compared, "boolean")(left, right)
 
 
+def rare_shingles(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """(id, n, shingle, from_here): each document's rarest shingles that others of ``texts`` have too,
+    enough of them that two documents with ``percent`` of their union in common share one.
+    ``from_here`` is how many of the document's n shingles are no rarer, itself included.
+
+    All documents rank shingles alike, by how many have them and then by value. Similar sets share at
+    least ``percent`` of the larger one, so the first shared shingle comes no later than the place
+    after all that may differ.
+    """
+    def whole(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([shingles(x, width).astype(np.int64) for x in batch])
+    whole.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    sets = texts.select("id", F.pandas_udf(whole, "array<long>")("text").alias("shingles"))
+    each = materialize(sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")))
+    # Shingles of one document alone come first and nobody shares them, so that their number is enough.
+    shared = each.groupBy("shingle").agg(F.count("*").alias("holders")).filter("holders > 1")
+    held = each.join(shared, "shingle")
+    own = Window.partitionBy("id")
+    alone = F.col("n") - F.count("*").over(own)
+    place = alone + F.row_number().over(own.orderBy("holders", "shingle"))
+    return held.select("id", "n", "shingle", (F.col("n") - place + 1).alias("from_here")).filter(F.col("from_here") * 100 >= F.col("n") * percent)
+
+
 def inverted_lists(sketches: DataFrame) -> DataFrame:
     """(key, id, members, rank, spare, center) for the runs of retained values that several documents share.
 
@@ -166,12 +192,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = materialize(confirm(best, sketches, texts, width, percent, retained))
     joined = components(links)
 
-    # Whatever is still apart in a list is compared pair by pair, but for pairs that were.
+    # Whatever is still apart in a list is compared where it shares a rare shingle, but for pairs that were.
     placed = lists.filter("rank > spare").join(joined, "id", "left").select("key", "id", F.coalesce("component_id", "id").alias("part"))
     parted = placed.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    placed = materialize(placed.join(parted.select("key"), "key", "left_semi"))
-    left, right = (placed.select("key", F.col("id").alias(name), F.col("part").alias(f"part_{name}")) for name in "ab")
-    rest = left.join(right, "key").filter("a < b AND part_a <> part_b").select("a", "b").distinct()
+    apart = materialize(placed.join(parted.select("key"), "key", "left_semi").select("id", "part").distinct())
+    rare = materialize(rare_shingles(texts.join(apart, "id", "left_semi"), width, percent).join(apart, "id"))
+    left, right = (rare.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in ("id", "n", "from_here", "part")]) for name in "ab")
+    # The first shingle that two documents share leaves room for all that they must have in common.
+    room = F.least("from_here_a", "from_here_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    rest = (left.join(right, "shingle").filter("id_a < id_b AND part_a <> part_b").filter(room)
+            .select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct())
     done = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = rest.join(done, ["a", "b"], "left_anti")
     more = materialize(confirm(rest, sketches, texts, width, percent, retained))
