@@ -1,165 +1,155 @@
 """Judge documents by how well a language model of trusted text predicts them.
 
-The model is an interpolated modified Kneser-Ney trigram model over 64 classes of characters, so it
-needs no tokenizer and its tables are bounded: 64^3 trigrams at most, however large the corpus. All
-trusted texts are counted where they are read; the counts are summed, and joined on their shared
-contexts, as Spark tables. A document whose perplexity lies outside the range that trusted documents
-of its language keep is rejected: above it are symbols, shouting and broken text, below it text that
-repeats itself.
+The model is an interpolated modified Kneser-Ney model of runs of ORDER bytes, so it needs no
+tokenizer and covers every language and script. All trusted texts are counted where they are read;
+the counts are Spark tables that grow with the text. Documents are scored in blocks of a bounded
+size: each block asks once for every run that it holds, joins with the counts price what was asked
+for, and the prices return to their block, where each document's are summed. Neither counts nor
+prices pass through the driver.
+
+A document whose perplexity lies outside the range that trusted documents of its language keep is
+rejected: above it are symbols, shouting and broken text, below it text that repeats itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from tallyrx.llm.columns import materialize, whole_text
 from tallyrx.session import ship_package
 
-CLASSES, ORDER = 64, 3
+ORDER = 4
 #: Quantiles of trusted documents' scores between which a document of the same language is kept.
 QUANTILES = (0.002, 0.995)
-#: A score is drawn towards the trusted mean as if the text had so many more average characters,
-#: since few characters say little.
-PRIOR_CHARS = 100
-#: Characters whose trigrams are counted at a time.
-BLOCK_CHARS = 1_000_000
-
-
-def character_classes() -> np.ndarray:
-    """The class of each byte of UTF-8 text: letters by case, and groups of all else."""
-    groups = ["0123456789", " ", "\n", ".", ",", ";:!?", "'\"()-", "|"]
-    classes = np.full(256, 60, np.int64)  # other ASCII characters
-    for start, first in ((0, ord("a")), (26, ord("A"))):
-        classes[first:first + 26] = np.arange(start, start + 26)
-    for number, characters in enumerate(groups, 52):
-        classes[[ord(c) for c in characters]] = number
-    classes[128:192], classes[192:224], classes[224:] = 61, 62, 63  # inside, start of two bytes, of more
-    return classes
-
-
-def trigrams(text: str) -> np.ndarray:
-    """The numbers of a text's trigrams, as if a line feed stood before and after it."""
-    codes = character_classes_of(b"\n\n" + text.encode() + b"\n")
-    return (codes[:-2] * CLASSES + codes[1:-1]) * CLASSES + codes[2:]
-
+#: One in so many trusted documents is left out of the counts; these set the limits.
+HELD_OUT = 4
+#: Limits are this much wider than the quantiles, since few documents may have set them.
+SLACK = 1.1
+#: A score is drawn towards the trusted mean as if the text had so many more average bytes, since
+#: few bytes say little.
+PRIOR_BYTES = 100
+#: Bytes of text that are scored together, and bytes whose runs are looked up at a time.
+BLOCK_BYTES, PIECE_BYTES = 32_000_000, 1_000_000
+
+
+def grams(text: str) -> np.ndarray:
+    """A text's runs of ORDER bytes as big-endian numbers, as if line feeds stood before and after it."""
+    padded = b"\n" * (ORDER - 1) + text.encode() + b"\n"
+    return np.ndarray(len(padded) - ORDER + 1, ">u4", padded, strides=(1,))
+
+
+def pieces(texts: Iterable[str]) -> Iterator[list[np.ndarray]]:
+    """The grams of each text, in lists of about PIECE_BYTES."""
+    piece, size = [], 0
+    for text in texts:
+        piece.append(grams(text))
+        size += len(piece[-1])
+        if size >= PIECE_BYTES:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
+
+
+def count_grams(texts: DataFrame) -> DataFrame:
+    """(gram, seen) over all of the column ``text``."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for piece in pieces(text for batch in batches for text in batch["text"]):
+            found, seen = np.unique(np.concatenate(piece).astype(np.int64), return_counts=True)
+            yield pd.DataFrame({"gram": found, "seen": seen})
+    return texts.select("text").mapInPandas(counted, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("seen"))
 
-_CLASSES = character_classes()
 
+def discounts(counts: DataFrame) -> list[float]:
+    """What is taken off grams seen once, twice and more often, from how many were seen one to four
+    times; where one of these is missing the usual 0.5, 1 and 1.5 stand in."""
+    n = counts.agg(*[F.count_if(F.col("seen") == times) for times in (1, 2, 3, 4)]).first()
+    if not all(n):
+        return [0.5, 1.0, 1.5]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.05), k - 0.05) for k in (1, 2, 3)]
 
-def character_classes_of(text: bytes) -> np.ndarray:
-    return _CLASSES[np.frombuffer(text, np.uint8)]
 
+def chances(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFrame:
+    """(gram, chance): how likely the last byte of each wanted gram is after the others.
 
-def count_trigrams(texts: DataFrame, text_col: str) -> DataFrame:
-    """(a, b, c, seen) over all texts."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, block, size = np.zeros(CLASSES ** ORDER, np.int64), [], 0
-        for batch in batches:
-            for text in batch["text"]:
-                block.append(text)
-                size += len(text)
-                if size >= BLOCK_CHARS:
-                    total += np.bincount(np.concatenate([trigrams(x) for x in block]), minlength=len(total))
-                    block, size = [], 0
-        if block:
-            total += np.bincount(np.concatenate([trigrams(x) for x in block]), minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"gram": found, "seen": total[found]})
-
-    counts = texts.select(whole_text(text_col).alias("text")).mapInPandas(counted, "gram long, seen long")
-    part = lambda power: (F.floor(F.col("gram") / CLASSES ** power) % CLASSES).cast("int")
-    return counts.groupBy("gram").agg(F.sum("seen").alias("seen")).select(part(2).alias("a"), part(1).alias("b"), part(0).alias("c"), "seen")
-
-
-def _discounted(counts: DataFrame, context: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Per n-gram its discounted share of its context, and per context the weight left for shorter n-grams.
-
-    The discounts for n-grams seen once, twice and more often come from how many were seen one to
-    four times; where a count is missing the usual 0.5, 1 and 1.5 stand in.
+    What the discounts take off a context's grams is shared out by the chances of grams one byte
+    shorter, which count by how many different bytes they follow.
     """
-    times = [F.sum((F.col("seen") == n).cast("double")).alias(f"n{n}") for n in (1, 2, 3, 4)]
-    n1, n2, n3, n4 = counts.agg(*times).first()
-    if n1 and n2 and n3 and n4:
-        y = n1 / (n1 + 2 * n2)
-        cut = [1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3]
-    else:
-        cut = [0.5, 1.0, 1.5]
-    cut = [min(max(c, 0.05), n - 0.05) for n, c in enumerate(cut, 1)]
-    discount = F.when(F.col("seen") == 1, cut[0]).when(F.col("seen") == 2, cut[1]).otherwise(cut[2])
-    within = counts.groupBy(*context).agg(F.sum("seen").alias("total"), F.sum(discount).alias("freed")) if context else \
-        counts.agg(F.sum("seen").alias("total"), F.sum(discount).alias("freed"))
-    if not context:
-        total, freed = within.first()
-        return counts.withColumn("share", (F.col("seen") - discount) / (total or 1)), freed / total if total else 1.0
-    shares = counts.join(within, context).withColumn("share", (F.col("seen") - discount) / F.col("total")).drop("seen", "total", "freed")
-    return shares, within.select(*context, (F.col("freed") / F.col("total")).alias("left"))
-
-
-def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Bits that each trigram costs, by its number: a table of 64^3 values, 1 MB."""
-    counts = materialize(count_trigrams(trusted, text_col))
-    # Shorter n-grams count by how many different characters they follow.
-    pairs = counts.groupBy("b", "c").agg(F.count("*").alias("seen"))
-    singles = pairs.groupBy("c").agg(F.count("*").alias("seen"))
-    three, left_three = _discounted(counts, ["a", "b"])
-    two, left_two = _discounted(pairs, ["b"])
-    one, left_one = _discounted(singles, [])
-    part = lambda power: (F.floor(F.col("id") / CLASSES ** power) % CLASSES).cast("int")
-    grid = trusted.sparkSession.range(CLASSES ** ORDER).select("id", part(2).alias("a"), part(1).alias("b"), part(0).alias("c"))
-    for table, keys, share in ((three, ["a", "b", "c"], "p3"), (left_three, ["a", "b"], "w3"), (two, ["b", "c"], "p2"),
-                               (left_two, ["b"], "w2"), (one.select("c", "share"), ["c"], "p1")):
-        grid = grid.join(table.withColumnRenamed("share", share).withColumnRenamed("left", share), keys, "left")
-    chance = F.coalesce("p1", F.lit(0.0)) + left_one / CLASSES
-    for share, weight in (("p2", "w2"), ("p3", "w3")):
-        chance = F.coalesce(share, F.lit(0.0)) + F.coalesce(weight, F.lit(1.0)) * chance
-    table = grid.select("id", (-F.log2(chance)).alias("bits")).toPandas()
-    bits = np.zeros(CLASSES ** ORDER, np.float32)
-    bits[table["id"]] = table["bits"]
-    return bits
-
-
-def cost(text: Column, bits: np.ndarray) -> Column:
-    """The bits a text costs under the model, and its characters, both long and whole."""
-    def costs(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            found = [trigrams(x) for x in texts]
-            yield pd.DataFrame({"bits": [float(bits[x].sum(dtype=np.float64)) for x in found], "chars": [len(x) for x in found]})
-    costs.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(costs, "bits double, chars long")(text)
+    if not order:
+        return wanted.withColumn("chance", F.lit(1 / 256))
+    counts = materialize(counts)
+    once, twice, more = discounts(counts)
+    context, shorter = F.shiftright("gram", 8).alias("context"), (F.col("gram") % 256 ** (order - 1)).alias("shorter")
+    off = F.when(F.col("seen") == 1, once).when(F.col("seen") == 2, twice).otherwise(more)
+    contexts = counts.groupBy(context).agg(F.sum("seen").alias("total"), F.sum(off).alias("freed"))
+    below = chances(wanted.select(shorter.alias("gram")).distinct(), counts.groupBy(shorter.alias("gram")).agg(F.count("*").alias("seen")), order - 1)
+    joined = (wanted.select("gram", context, shorter).join(counts.select("gram", (F.col("seen") - off).alias("own")), "gram", "left")
+              .join(contexts, "context", "left").join(below.select(F.col("gram").alias("shorter"), F.col("chance").alias("rest")), "shorter"))
+    return joined.select("gram", (F.coalesce(F.col("own") / F.col("total"), F.lit(0.0))
+                                  + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("rest")).alias("chance"))
+
+
+def costs(docs: DataFrame, counts: DataFrame) -> DataFrame:
+    """(id, lang, bits, bytes) for rows of (id, lang, text): what each text costs under the model."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(math.ceil(size / BLOCK_BYTES) or 1)))
+
+    def held(block: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.unique(np.concatenate(piece).astype(np.int64)) for piece in pieces(block["text"])]
+        return pd.DataFrame({"block": block["block"].iloc[0], "gram": pd.unique(np.concatenate(found))})
+
+    def scored(block: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
+        place, price = pd.Index(prices["gram"]), prices["bits"].to_numpy()
+        bits, sizes = [], []
+        for piece in pieces(block["text"]):
+            lengths = [len(x) for x in piece]
+            each = price[place.get_indexer(np.concatenate(piece).astype(np.int64))]
+            bits.append(np.add.reduceat(each, np.cumsum([0, *lengths[:-1]])))
+            sizes += lengths
+        return pd.DataFrame({"id": block["id"], "lang": block["lang"], "bits": np.concatenate(bits), "bytes": sizes})
+
+    asked = materialize(blocks.groupBy("block").applyInPandas(held, "block long, gram long"))
+    priced = asked.join(chances(asked.select("gram").distinct(), counts), "gram").select("block", "gram", (-F.log2("chance")).alias("bits"))
+    result = StructType([docs.schema["id"], docs.schema["lang"]]).add("bits", DoubleType()).add("bytes", LongType())
+    return blocks.groupBy("block").cogroup(priced.groupBy("block")).applyInPandas(scored, result)
 
 
 def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           quantiles: tuple[float, float] = QUANTILES) -> DataFrame:
-    """For every row of ``docs``: its id, language, perplexity, score and kept.
+    """For every row of ``docs``: its id, language, perplexity (per byte), score and kept.
 
-    ``trusted_ids`` holds the ids of trusted documents in its column ``id_col``. All their texts train
-    the model, and their scores set the range of their language; null is a language like any other,
-    and one without trusted documents takes the range of all. The score is the perplexity with short
-    texts drawn to the mean. Without any trusted text every document is kept. Null texts count as
+    ``trusted_ids`` holds the ids of trusted documents in its column ``id_col``. Most of their texts
+    train the model, and the scores of the others set the range of their language; null is a language
+    like any other, and one that sets no range takes that of all. The score is the perplexity with short
+    texts drawn to the mean. Where no trusted text sets any range, every document is kept. Null texts count as
     empty, repeated rows are judged alike.
     """
     ship_package(docs.sparkSession)
-    trusted_ids = trusted_ids.select(id_col).distinct()
-    bits = train(docs.select(id_col, text_col).join(trusted_ids.hint("shuffle_hash"), id_col, "left_semi"), text_col)
-    costs = materialize(docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), cost(whole_text(text_col), bits).alias("cost"))
-                        .select("id", "lang", "cost.*"))
-    trusted = costs.join(trusted_ids.withColumnRenamed(id_col, "id"), "id", "left_semi")
-    total_bits, total_chars = trusted.agg(F.sum("bits"), F.sum("chars")).first()
-    mean = total_bits / total_chars if total_chars else 0.0
-    score = F.pow(F.lit(2.0), (F.col("bits") + PRIOR_CHARS * mean) / (F.col("chars") + PRIOR_CHARS))
+    trusted_ids = trusted_ids.select(F.col(id_col).alias("id")).distinct()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), whole_text(text_col).alias("text"))
+    # A model knows the texts that it was trained on too well to set limits for others by them.
+    setting_limits = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
+    found = materialize(costs(texts, count_grams(texts.join(trusted_ids.filter(~setting_limits), "id", "left_semi"))))
+    trusted = found.join(trusted_ids.filter(setting_limits), "id", "left_semi")
+    total_bits, total_bytes = trusted.agg(F.sum("bits"), F.sum("bytes")).first()
+    mean = total_bits / total_bytes if total_bytes else 0.0
+    score = F.pow(F.lit(2.0), (F.col("bits") + PRIOR_BYTES * mean) / (F.col("bytes") + PRIOR_BYTES))
     limits = F.percentile_approx("score", [*quantiles], 10_000).alias("limits")
     scored = trusted.withColumn("score", score)
     overall = scored.agg(limits).first()[0] or [0.0, float("inf")]
     by_lang = scored.groupBy(F.col("lang").alias("of")).agg(limits)
-    judged = costs.withColumn("score", score).join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left")
+    judged = found.withColumn("score", score).join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left")
     low, high = (F.coalesce(F.get("limits", F.lit(i)), F.lit(overall[i])) for i in (0, 1))
-    return judged.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), F.pow(F.lit(2.0), F.col("bits") / F.col("chars")).alias("perplexity"),
-                         "score", low.alias("least"), high.alias("most"), F.col("score").between(low, high).alias("kept"))
+    return judged.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), F.pow(F.lit(2.0), F.col("bits") / F.col("bytes")).alias("perplexity"),
+                         "score", (low / SLACK).alias("least"), (high * SLACK).alias("most"), F.col("score").between(low / SLACK, high * SLACK).alias("kept"))
 
 
 def drop_rejected(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
