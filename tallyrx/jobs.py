@@ -22,6 +22,7 @@ from tallyrx.plans import reconcile as R
 from tallyrx.plans import staging as S
 from tallyrx.plans import pricing as P
 from tallyrx.session import checkpoint_dir
+from tallyrx.sources.sinks import report_manifest
 from tallyrx.sources.tables import Catalog
 from tallyrx.streaming import pos_totals
 
@@ -429,13 +430,13 @@ def multi_period_backfill(spark, tables_dir):
 
 
 def report_sink_by_recipient(spark, tables_dir):
-    """Where the A14 March 2024 invoice bundle is written, per table, with its row counts."""
-    from tallyrx.sources.sinks import report_manifest
-
-    cat = _cat(spark, tables_dir)
-    bundle = {"invoice": invoices.monthly_net_invoice(cat, MARCH_2024, "A14"),
-              "claim_detail": invoices.invoice_claim_detail(cat, MARCH_2024, "A14")}
-    return report_manifest(spark, bundle, "reports", "A14", MARCH_2024, test_run=False)
+    """Write the A14 March 2024 invoice, once it ties out, to a new folder beside the checkpoints;
+    returns where each table went and how many rows its files hold."""
+    cat, root = _cat(spark, tables_dir), f"{checkpoint_dir(spark).rstrip('/')}/reports-{uuid.uuid4().hex}"
+    written = invoices.write_invoice(invoices.monthly_net_invoice(cat, MARCH_2024, "A14"),
+                                     invoices.invoice_claim_detail(cat, MARCH_2024, "A14"), root, "A14", MARCH_2024)
+    files = {name: spark.read.option("header", True).csv(folder) for name, folder in written.items()}
+    return report_manifest(spark, files, root, "A14", MARCH_2024)
 
 
 def marketplace_program_matrix(spark, tables_dir):

@@ -18,6 +18,7 @@ from tallyrx.functions.money import dollars, fee_dollars, total
 from tallyrx.functions.rules import brand_or_generic, generic_main_invoice
 from tallyrx.operators.enrich import attach_drug
 from tallyrx.plans.common import chain_ledger
+from tallyrx.sources.sinks import write_reports
 from tallyrx.sources.tables import Catalog
 
 MAIN_INVOICE_BINS = ("610415", "004872", "610592")
@@ -263,3 +264,19 @@ def invoice_tie_out(lines: DataFrame, detail: DataFrame, period: Period) -> Data
     is_count = F.col("check").isin("net_count", "early_fill")
     diff = F.abs(F.col("expected") - F.col("actual"))
     return checks.withColumn("passed", F.when(is_count, diff == 0).otherwise(diff < F.lit(0.01).cast("decimal(3,2)")))
+
+
+class TieOutFailed(RuntimeError):
+    """Invoice lines and their claim detail disagree; nothing was written."""
+
+
+def write_invoice(lines: DataFrame, detail: DataFrame, root: str, recipient: str, period: Period,
+                  test_run: bool = False) -> dict[str, str]:
+    """Write invoice lines and claim detail as reports, once they tie out.
+
+    Returns the folder of each. A failed check raises ``TieOutFailed`` before anything is written.
+    """
+    failed = invoice_tie_out(lines, detail, period).filter(~F.col("passed")).collect()  # one row per check at most
+    if failed:
+        raise TieOutFailed("; ".join(f"{r['check']}: {r['expected']} in lines, {r['actual']} in detail" for r in failed))
+    return write_reports({"invoice": lines, "claim_detail": detail}, root, recipient, period, test_run)
