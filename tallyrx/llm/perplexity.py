@@ -116,8 +116,10 @@ def costs(docs: DataFrame, counts: DataFrame) -> DataFrame:
             sizes += lengths
         return pd.DataFrame({"id": block["id"], "lang": block["lang"], "bits": np.concatenate(bits), "bytes": sizes})
 
-    asked = materialize(blocks.groupBy("block").applyInPandas(held, "block long, gram long"))
-    priced = asked.join(chances(asked.select("gram").distinct(), counts), "gram").select("block", "gram", (-F.log2("chance")).alias("bits"))
+    # Left in one plan with the scoring below, so that Spark shuffles the texts into blocks once.
+    asked = blocks.groupBy("block").applyInPandas(held, "block long, gram long")
+    wanted = materialize(count_grams(docs).select("gram"))
+    priced = asked.join(chances(wanted, counts), "gram").select("block", "gram", (-F.log2("chance")).alias("bits"))
     result = StructType([docs.schema["id"], docs.schema["lang"]]).add("bits", DoubleType()).add("bytes", LongType())
     return blocks.groupBy("block").cogroup(priced.groupBy("block")).applyInPandas(scored, result)
 
