@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from tallyrx.llm.columns import materialize, whole_text
+from tallyrx.operators.sizing import broadcast_if_bounded
 from tallyrx.session import ship_package
 
 ORDER = 4
@@ -139,7 +140,8 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), whole_text(text_col).alias("text"))
     # A model knows the texts that it was trained on too well to set limits for others by them.
     setting_limits = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
-    found = materialize(costs(texts, count_grams(texts.join(trusted_ids.filter(~setting_limits), "id", "left_semi"))))
+    training = broadcast_if_bounded(materialize(trusted_ids.filter(~setting_limits)))  # few ids spare the texts a shuffle
+    found = materialize(costs(texts, count_grams(texts.join(training, "id", "left_semi"))))
     trusted = found.join(trusted_ids.filter(setting_limits), "id", "left_semi")
     total_bits, total_bytes = trusted.agg(F.sum("bits"), F.sum("bytes")).first()
     mean = total_bits / total_bytes if total_bytes else 0.0
