@@ -14,11 +14,11 @@ rejected: above it are symbols, shouting and broken text, below it text that rep
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
@@ -29,10 +29,12 @@ from tallyrx.session import ship_package
 ORDER = 4
 #: Quantiles of trusted documents' scores between which a document of the same language is kept.
 QUANTILES = (0.002, 0.995)
-#: One in so many trusted documents is left out of the counts; these set the limits.
-HELD_OUT = 4
+#: Texts fall into so many folds, each with a model of the trusted texts in the other folds.
+FOLDS = 4
 #: Limits are this much wider than the quantiles, since few documents may have set them.
 SLACK = 1.1
+#: With so many trusted documents a language's limits are halfway between its own and those that all languages give it.
+FEW = 20
 #: A score is drawn towards the trusted mean as if the text had so many more average bytes, since
 #: few bytes say little.
 PRIOR_BYTES = 100
@@ -59,13 +61,24 @@ def pieces(texts: Iterable[str]) -> Iterator[list[np.ndarray]]:
         yield piece
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """(gram, seen) over all of the column ``text``."""
+def count_grams(texts: DataFrame, fold: Column | None = None) -> DataFrame:
+    """(gram, seen) over all of the column ``text``; each gram's number has its text's fold above its bytes."""
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for piece in pieces(text for batch in batches for text in batch["text"]):
-            found, seen = np.unique(np.concatenate(piece).astype(np.int64), return_counts=True)
-            yield pd.DataFrame({"gram": found, "seen": seen})
-    return texts.select("text").mapInPandas(counted, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("seen"))
+        for batch in batches:
+            for number, part in batch.groupby("fold"):
+                for piece in pieces(part["text"]):
+                    found, seen = np.unique(np.concatenate(piece).astype(np.int64), return_counts=True)
+                    yield pd.DataFrame({"gram": found + (int(number) << 8 * ORDER), "seen": seen})
+    parts = texts.select("text", (F.lit(0) if fold is None else fold).cast("int").alias("fold"))
+    return parts.mapInPandas(counted, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("seen"))
+
+
+def of_other_folds(counts: DataFrame) -> DataFrame:
+    """For each fold, the counts of all other folds together."""
+    own, gram = F.shiftright("gram", 8 * ORDER), F.col("gram") % 256 ** ORDER
+    others = F.explode(F.filter(F.array(*[F.lit(fold).cast("long") for fold in range(FOLDS)]), lambda fold: fold != own)).alias("fold")
+    return (counts.select(gram.alias("bytes"), "seen", others)
+            .groupBy((F.col("fold") * 256 ** ORDER + F.col("bytes")).alias("gram")).agg(F.sum("seen").alias("seen")))
 
 
 def discounts(counts: DataFrame) -> list[float]:
@@ -82,13 +95,15 @@ def chances(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFra
     """(gram, chance): how likely the last byte of each wanted gram is after the others.
 
     What the discounts take off a context's grams is shared out by the chances of grams one byte
-    shorter, which count by how many different bytes they follow.
+    shorter, which count by how many different bytes they follow. The fold above a gram's bytes is
+    part of every context, so each fold has a model of its own.
     """
     if not order:
         return wanted.withColumn("chance", F.lit(1 / 256))
     counts = materialize(counts)
     once, twice, more = discounts(counts)
-    context, shorter = F.shiftright("gram", 8).alias("context"), (F.col("gram") % 256 ** (order - 1)).alias("shorter")
+    context = F.shiftright("gram", 8).alias("context")
+    shorter = (F.shiftright("gram", 8 * order) * 256 ** (order - 1) + F.col("gram") % 256 ** (order - 1)).alias("shorter")
     off = F.when(F.col("seen") == 1, once).when(F.col("seen") == 2, twice).otherwise(more)
     contexts = counts.groupBy(context).agg(F.sum("seen").alias("total"), F.sum(off).alias("freed"))
     below = chances(wanted.select(shorter.alias("gram")).distinct(), counts.groupBy(shorter.alias("gram")).agg(F.count("*").alias("seen")), order - 1)
@@ -99,16 +114,19 @@ def chances(wanted: DataFrame, counts: DataFrame, order: int = ORDER) -> DataFra
 
 
 def costs(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """(id, lang, bits, bytes) for rows of (id, lang, text): what each text costs under the model."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(math.ceil(size / BLOCK_BYTES) or 1)))
+    """(id, lang, bits, bytes) for rows of (id, lang, text, fold): what each text costs under its fold's model."""
+    size = docs.groupBy("fold").agg(F.sum(F.octet_length("text")).alias("size")).agg(F.max("size")).first()[0] or 0
+    # A block holds texts of one fold, so that it asks for each run once.
+    in_fold = F.pmod(F.xxhash64("id", "text"), F.lit(math.ceil(size / BLOCK_BYTES) or 1))
+    blocks = docs.withColumn("block", in_fold * FOLDS + F.col("fold")).drop("fold")
 
     def held(block: pd.DataFrame) -> pd.DataFrame:
         found = [pd.unique(np.concatenate(piece).astype(np.int64)) for piece in pieces(block["text"])]
-        return pd.DataFrame({"block": block["block"].iloc[0], "gram": pd.unique(np.concatenate(found))})
+        number = int(block["block"].iloc[0])
+        return pd.DataFrame({"block": number, "gram": pd.unique(np.concatenate(found)) + (number % FOLDS << 8 * ORDER)})
 
     def scored(block: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
-        place, price = pd.Index(prices["gram"]), prices["bits"].to_numpy()
+        place, price = pd.Index(prices["gram"] % 256 ** ORDER), prices["bits"].to_numpy()
         bits, sizes = [], []
         for piece in pieces(block["text"]):
             lengths = [len(x) for x in piece]
@@ -119,7 +137,7 @@ def costs(docs: DataFrame, counts: DataFrame) -> DataFrame:
 
     # Left in one plan with the scoring below, so that Spark shuffles the texts into blocks once.
     asked = blocks.groupBy("block").applyInPandas(held, "block long, gram long")
-    wanted = materialize(count_grams(docs).select("gram"))
+    wanted = materialize(count_grams(docs, F.col("fold")).select("gram"))
     priced = asked.join(chances(wanted, counts), "gram").select("block", "gram", (-F.log2("chance")).alias("bits"))
     result = StructType([docs.schema["id"], docs.schema["lang"]]).add("bits", DoubleType()).add("bytes", LongType())
     return blocks.groupBy("block").cogroup(priced.groupBy("block")).applyInPandas(scored, result)
@@ -129,29 +147,41 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_
           quantiles: tuple[float, float] = QUANTILES) -> DataFrame:
     """For every row of ``docs``: its id, language, perplexity (per byte), score and kept.
 
-    ``trusted_ids`` holds the ids of trusted documents in its column ``id_col``. Most of their texts
-    train the model, and the scores of the others set the range of their language; null is a language
-    like any other, and one that sets no range takes that of all. The score is the perplexity with short
+    ``trusted_ids`` holds the ids of trusted documents in its column ``id_col``. Every text is scored by
+    a model of the trusted texts in other folds, so all trusted documents set the range of their language.
+    The fewer it has, the more the range is drawn towards what all languages show. Null is a language
+    like any other, and one without trusted documents takes the range of all. The score is the perplexity with short
     texts drawn to the mean. Where no trusted text sets any range, every document is kept. Null texts count as
     empty, repeated rows are judged alike.
     """
     ship_package(docs.sparkSession)
-    trusted_ids = trusted_ids.select(F.col(id_col).alias("id")).distinct()
+    trusted_ids = broadcast_if_bounded(materialize(trusted_ids.select(F.col(id_col).alias("id")).distinct()))  # few ids spare the texts a shuffle
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), whole_text(text_col).alias("text"))
-    # A model knows the texts that it was trained on too well to set limits for others by them.
-    setting_limits = F.pmod(F.xxhash64("id"), F.lit(HELD_OUT)) == 0
-    training = broadcast_if_bounded(materialize(trusted_ids.filter(~setting_limits)))  # few ids spare the texts a shuffle
-    found = materialize(costs(texts, count_grams(texts.join(training, "id", "left_semi"))))
-    trusted = found.join(trusted_ids.filter(setting_limits), "id", "left_semi")
+    # By text, so that a copy of a text never trains the model that judges it.
+    texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+    counts = of_other_folds(count_grams(texts.join(trusted_ids, "id", "left_semi"), F.col("fold")))
+    found = materialize(costs(texts, counts))
+    # Without any trusted text in the other folds each byte costs 8 bits, which says nothing about the text.
+    trusted = found.join(trusted_ids, "id", "left_semi").filter(F.col("bits") != 8 * F.col("bytes"))
     total_bits, total_bytes = trusted.agg(F.sum("bits"), F.sum("bytes")).first()
     mean = total_bits / total_bytes if total_bytes else 0.0
     score = F.pow(F.lit(2.0), (F.col("bits") + PRIOR_BYTES * mean) / (F.col("bytes") + PRIOR_BYTES))
-    limits = F.percentile_approx("score", [*quantiles], 10_000).alias("limits")
+    range_of = lambda value: F.percentile_approx(value, [*quantiles], 10_000)
     scored = trusted.withColumn("score", score)
-    overall = scored.agg(limits).first()[0] or [0.0, float("inf")]
-    by_lang = scored.groupBy(F.col("lang").alias("of")).agg(limits)
-    judged = found.withColumn("score", score).join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left")
-    low, high = (F.coalesce(F.get("limits", F.lit(i)), F.lit(overall[i])) for i in (0, 1))
+    by_lang = scored.groupBy(F.col("lang").alias("of")).agg(
+        range_of("score").alias("own"), F.percentile_approx("score", 0.5, 10_000).alias("middle"), F.count("*").alias("n"))
+    same_lang = F.col("lang").eqNullSafe(F.col("of"))
+    overall, spread = scored.join(by_lang, same_lang).agg(range_of("score"), range_of(F.col("score") / F.col("middle"))).first()
+    overall, spread = overall or [0.0, float("inf")], spread or [1.0, 1.0]
+
+    def limit(i: int, outer: Callable[..., Column]) -> Column:
+        # Few documents don't show how far others of their language lie from them; all languages together do.
+        own, usual = F.get("own", F.lit(i)), outer(F.col("middle") * spread[i], F.lit(overall[i]))
+        drawn = (F.col("n") * own + FEW * usual) / (F.col("n") + FEW)
+        return F.when(F.col("n").isNull(), overall[i]).otherwise(outer(own, drawn))
+
+    judged = found.withColumn("score", score).join(by_lang, same_lang, "left")
+    low, high = limit(0, F.least), limit(1, F.greatest)
     return judged.select(F.col("id").alias(id_col), F.col("lang").alias(lang_col), F.pow(F.lit(2.0), F.col("bits") / F.col("bytes")).alias("perplexity"),
                          "score", (low / SLACK).alias("least"), (high * SLACK).alias("most"), F.col("score").between(low / SLACK, high * SLACK).alias("kept"))
 
