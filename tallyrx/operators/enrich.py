@@ -26,7 +26,8 @@ PRICE_LISTS = (DIRECT_BIN, PORTAL_BIN)
 BROADCAST_MAX_ROWS = 500_000
 
 
-DIMENSIONS = ("pharmacy_history", "drug_history", "price_history", "drug_lists", "drug_attributes", "cardholders", "chain_rates")
+DIMENSIONS = ("pharmacy_history", "drug_history", "price_history", "drug_lists", "drug_attributes", "cardholders", "chain_rates",
+              "pharmacy_price_groups", "price_group_drugs")
 
 
 def _dimension_bounds(catalog: Catalog) -> dict[str, bool]:

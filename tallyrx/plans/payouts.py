@@ -18,9 +18,10 @@ from tallyrx.functions.dates import Period, date_lit, in_period, ts_lit
 from tallyrx.functions.money import dec, dollars, fee_dollars, round_half_up, total
 from tallyrx.operators import ledger as L
 from tallyrx.operators.enrich import (
-    attach_drug, attach_pharmacy, attach_prices, attach_processing_fee, pharmacy_segments, price_list_of,
+    attach_drug, attach_pharmacy, attach_processing_fee, is_small, segment_side,
 )
 from tallyrx.operators.running import ordered_row_number
+from tallyrx.operators.temporal import aggregate_versions, as_of_join, resolve_versions
 from tallyrx.sources.tables import Catalog
 
 
@@ -167,15 +168,15 @@ def volume_tier_payout(catalog: Catalog, period: Period, bin_number: str, tier:
 # --- payouts defined by purpose ------------------------------------------------------------
 
 def off_feed(df: DataFrame, catalog: Catalog) -> DataFrame:
-    """``off_feed``: at payment time the pharmacy has no version, or its price list does not
-    carry the drug. The pharmacy version stands in for the pharmacy's price group and the
-    claim's price list for the group's drug list."""
+    """``off_feed``: at payment time the pharmacy has no price group, or its group does not list the drug."""
     at_pay = F.col("valid_from")
-    seg = pharmacy_segments(catalog, ("chain_code",)).withColumnRenamed("chain_code", "__pay_chain")
-    df = attach_pharmacy(df, catalog, ("__pay_chain",), probe=at_pay, segments=seg)
-    df = attach_prices(df, catalog, price_list_of(), cols=("awp",), probe=at_pay, prefix="__pay_")
-    return (df.withColumn("off_feed", F.col("__pay_chain").isNull() | F.col("__pay_awp").isNull())
-              .drop("__pay_chain", "__pay_awp"))
+    groups = resolve_versions(catalog.table("pharmacy_price_groups"), ["npi"], ["price_group"], small=is_small(catalog, "pharmacy_price_groups"))
+    groups = groups.withColumnRenamed("price_group", "__group")
+    drugs = aggregate_versions(catalog.table("price_group_drugs"), ["price_group", "ndc"], [F.lit(True).alias("__listed")],
+                               small=is_small(catalog, "price_group_drugs"))
+    df = as_of_join(df, segment_side(catalog, "pharmacy_price_groups", groups), [("npi", "npi")], at_pay)
+    df = as_of_join(df, segment_side(catalog, "price_group_drugs", drugs), [("__group", "price_group"), ("product_id", "ndc")], at_pay)
+    return df.withColumn("off_feed", F.col("__listed").isNull()).drop("__group", "__listed")
 
 
 def off_feed_flag(catalog: Catalog) -> DataFrame:

@@ -66,6 +66,10 @@ SCHEMAS: dict[str, StructType] = {
         ("dfer_target_rate", DecimalType(9, 4)), ("admin_fee_rate", DecimalType(9, 4)),
         ("valid_from", _T), ("valid_to", _T),
     ),
+    "pharmacy_price_groups": _schema(("npi", _L), ("price_group", _S), ("valid_from", _T), ("valid_to", _T)),
+    "price_group_drugs": _schema(
+        ("price_group", _S), ("ndc", _L), ("mac_price", DecimalType(18, 4)), ("valid_from", _T), ("valid_to", _T),
+    ),
     "pos_config": _schema(
         ("ndc", _L), ("brand_channel_name", _S), ("payout_type", _S), ("payout_price", _L),
         ("default_quantity", DecimalType(12, 4)), ("min_quantity", DecimalType(12, 4)),

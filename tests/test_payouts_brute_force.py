@@ -190,18 +190,13 @@ def test_promotion_balance_clawback_matches_a_brute_force(spark):
 def test_off_feed_flag_matches_a_brute_force(spark):
     from tallyrx.plans.payouts import off_feed_flag
 
-    # Made-up pharmacy versions with a gap, price versions per list with null prices, an
-    # overlap, a tie on the start time, claims on three BINs (one without its own list).
+    # Made-up price groups with a gap and an overlap, and drugs that are listed, taken off, listed
+    # twice at a time or without a price.
     day = dt.datetime
-    pharmacies = [(1, "A14", "Alder", "TX", "1", True, day(2024, 1, 1), day(2024, 2, 1)),
-                  (1, "A14", "Alder", "TX", "1", True, day(2024, 2, 10), OPEN),
-                  (2, "B01", "Birch", "OH", "2", True, day(2024, 1, 15), OPEN)]
-    prices = [("610415", 7, Decimal("2.5"), None, None, None, day(2024, 1, 1), day(2024, 3, 1)),
-              ("610415", 7, None, None, None, None, day(2024, 2, 1), day(2024, 2, 15)),
-              ("004872", 7, Decimal("2.0"), None, None, None, day(2024, 1, 20), OPEN),
-              ("004872", 8, None, None, None, None, day(2024, 1, 1), OPEN),
-              ("004872", 8, Decimal("1.0"), None, None, None, day(2024, 1, 1), OPEN),
-              ("610415", 8, Decimal("3.0"), None, None, None, day(2024, 1, 1), OPEN)]
+    groups = [(1, "PG01", day(2024, 1, 1), day(2024, 2, 1)), (1, "PG02", day(2024, 2, 10), OPEN),
+              (2, "PG02", day(2024, 1, 15), OPEN), (2, "PG01", day(2024, 2, 20), OPEN)]
+    listed = [("PG01", 7, Decimal("2.5"), day(2024, 1, 1), day(2024, 3, 1)), ("PG01", 7, None, day(2024, 2, 1), day(2024, 2, 15)),
+              ("PG02", 7, None, day(2024, 1, 20), day(2024, 2, 18)), ("PG02", 8, Decimal("1.0"), day(2024, 1, 1), OPEN)]
     rng = random.Random(4)
     claims = []
     for i in range(200):
@@ -212,22 +207,15 @@ def test_off_feed_flag_matches_a_brute_force(spark):
                              fill_status="filled", transaction_code="B1", correlation_id=f"k{i}"))
     tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in DIMENSIONS}
     tables["claims"] = spark.createDataFrame(claims, SCHEMAS["claims"])
-    tables["pharmacy_history"] = spark.createDataFrame(pharmacies, SCHEMAS["pharmacy_history"])
-    tables["price_history"] = spark.createDataFrame(prices, SCHEMAS["price_history"])
+    tables["pharmacy_price_groups"] = spark.createDataFrame(groups, SCHEMAS["pharmacy_price_groups"])
+    tables["price_group_drugs"] = spark.createDataFrame(listed, SCHEMAS["price_group_drugs"])
     got = {r.correlation_id: r.off_feed for r in off_feed_flag(Catalog(spark, None, tables)).collect()}
 
     col = {f.name: i for i, f in enumerate(SCHEMAS["claims"].fields)}
     expected = {}
     for c in claims:
         t, npi, ndc = c[col["valid_from"]], c[col["npi"]], c[col["product_id"]]
-        plist = c[col["bin_number"]] if c[col["bin_number"]] in ("610415", "004872") else "610415"
-        has_pharmacy = any(p[0] == npi and p[6] <= t < p[7] for p in pharmacies)
-        live = [p for p in prices if p[0] == plist and p[1] == ndc and p[6] <= t < p[7]]
-        awp = None
-        if live:
-            latest = max(p[6] for p in live)
-            winners = sorted((p[2] for p in live if p[6] == latest), key=lambda a: (a is None, a))
-            awp = winners[0]
-        expected[c[col["correlation_id"]]] = not has_pharmacy or awp is None
+        group = max(((g[2], g[1]) for g in groups if g[0] == npi and g[2] <= t < g[3]), default=(None, None))[1]
+        expected[c[col["correlation_id"]]] = not any(d[0] == group and d[1] == ndc and d[3] <= t < d[4] for d in listed)
     assert got == expected
     assert 0 < sum(expected.values()) < len(expected)
