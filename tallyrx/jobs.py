@@ -449,5 +449,5 @@ def dea_band_summary(spark, tables_dir):
 
 
 def rate_segment_split(spark, tables_dir):
-    return R.rate_segment_split(_cat(spark, tables_dir), Period.of("2024-12-01", "2025-01-31"), "Alder Drug",
-                                "610415", "Orbit Card")
+    return R.rate_segment_split(_cat(spark, tables_dir), Period.of("2024-10-01", "2025-03-31"), "Alder Drug",
+                                "610415", "Lumen Savings")

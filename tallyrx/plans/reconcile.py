@@ -23,11 +23,10 @@ from tallyrx.functions.rules import (
 )
 from tallyrx.operators import ledger as L
 from tallyrx.operators.enrich import (
-    attach_dea_class, attach_drug, attach_exclusion_reason, attach_list_flag, attach_partner, attach_pharmacy, attach_prices,
-    small_side,
+    attach_dea_class, attach_drug, attach_exclusion_reason, attach_list_flag, attach_pharmacy, attach_prices,
 )
 from tallyrx.operators.pricing import actual_rate, contracted_cost, extended, full_cost, priced
-from tallyrx.operators.rates import neg, partner_priority, pick_one, rate_candidates
+from tallyrx.operators.rates import best_rate, partner_rank
 from tallyrx.plans.common import at_chain, chain_filter
 from tallyrx.plans.pricing import rate_input, state_rate_input, with_best_rate, with_state_rate
 from tallyrx.sources.tables import Catalog
@@ -111,21 +110,18 @@ def line_of_business_performance(catalog: Catalog, period: Period, chain_code: s
 
 # --- partner rate segments -------------------------------------------------------------------
 
-def _segment_rates(df: DataFrame, catalog: Catalog, partner: str | None, period: Period) -> DataFrame:
-    """One rate per claim from the partner's (or, with ``partner=None``, any partner's) rows,
-    inclusive on dates, with the rate's dates clipped to the period as the segment."""
-    extra = []
-    if partner is not None:
-        extra.append(F.col("r_partner_key") == F.lit(partner.strip().lower()))
-    cand = rate_candidates(df, catalog, drug_type="rate_drug_type", basis="rate_basis",
-                           with_days_supply=False, extra=extra)
-    prio = [partner_priority(), neg("r_target_rate"), -F.unix_micros(F.col("r_valid_from").cast("timestamp"))]
-    cols = df.columns
-    best = pick_one(cand, prio, [*cols, "r_target_rate", "r_dfer_target_rate", "r_valid_from", "r_valid_to"])
-    return best.select(*cols, F.col("r_target_rate").alias("target_rate"),
-                       F.col("r_dfer_target_rate").alias("dfer_target_rate"),
-                       F.greatest(F.to_date("r_valid_from"), date_lit(period.start)).alias("segment_start"),
-                       F.least(F.to_date("r_valid_to"), date_lit(period.end)).alias("segment_end"))
+def _segment_rates(df: DataFrame, catalog: Catalog, period: Period) -> DataFrame:
+    """One rate per claim by drug type, basis, date and days supply, with the rate's dates clipped
+    to the period as the segment. Rows of the cardholder's partner go before blank-partner rows,
+    then the highest rate; other partners' rows don't count and claims without a rate drop out."""
+    def order(r: Column) -> list[Column]:
+        return [partner_rank(r), -F.coalesce(r["r_target_rate"], F.lit(0)), -F.unix_micros(r["r_valid_from"].cast("timestamp"))]
+
+    best = best_rate(df, catalog, order, drug_type="rate_drug_type", inclusive_end=False, extra=lambda r: partner_rank(r) < 2)
+    rate = F.col("r_best")
+    return best.select(*df.columns, rate["r_target_rate"].alias("target_rate"), rate["r_dfer_target_rate"].alias("dfer_target_rate"),
+                       F.greatest(F.to_date(rate["r_valid_from"]), date_lit(period.start)).alias("segment_start"),
+                       F.least(F.to_date(rate["r_valid_to"]), date_lit(period.end)).alias("segment_end"))
 
 
 def partner_rate_rows(catalog: Catalog, period: Period, chain_name: str, bin_number: str, partner: str | None,
@@ -138,25 +134,15 @@ def partner_rate_rows(catalog: Catalog, period: Period, chain_name: str, bin_num
         df = df.filter(codes.norm_name("cardholder_partner") == F.lit(partner.strip().lower()))
     df = attach_prices(df, catalog, price_list)
     df = df.withColumn("full_cost", F.round(extended(F.col("rate_basis")), 2).cast("decimal(18,2)"))
-    return _segment_rates(df, catalog, partner, period)
+    return _segment_rates(df, catalog, period)
 
 
-def _exempt_generic_lines(lines: DataFrame, zero_cols: Sequence[str]) -> DataFrame:
-    """A zero 'exempt generic' line for every segment that lacks one."""
-    segs = lines.select("segment_start", "segment_end").distinct()
-    have = lines.filter(F.col("drug_type") == "exempt generic").select("segment_start", "segment_end")
-    missing = segs.join(have, ["segment_start", "segment_end"], "left_anti")
-    fill = []
-    for f in lines.schema.fields:
-        if f.name in ("segment_start", "segment_end"):
-            fill.append(F.col(f.name))
-        elif f.name == "drug_type":
-            fill.append(F.lit("exempt generic").alias(f.name))
-        elif f.name == "basis":
-            fill.append(F.lit("AWP").alias(f.name))
-        else:
-            fill.append(F.lit(0).cast(f.dataType).alias(f.name))
-    return lines.unionByName(missing.select(*fill))
+def _with_exempt_generic(lines: DataFrame, period: Period) -> DataFrame:
+    """``lines`` and, where none is 'exempt generic', a zero line of that type for the whole period."""
+    fixed = {"segment_start": date_lit(period.start), "segment_end": date_lit(period.end), "drug_type": F.lit("exempt generic"),
+             "basis": F.lit(""), "target_rate": F.lit(None), "actual_rate": F.lit(None)}
+    have = lines.agg(F.count_if(F.col("drug_type") == "exempt generic").alias("have")).filter("have = 0")
+    return lines.unionByName(have.select(*[fixed.get(f.name, F.lit(0)).cast(f.dataType).alias(f.name) for f in lines.schema.fields]))
 
 
 def _rate_variance_lines(df: DataFrame) -> DataFrame:
@@ -177,7 +163,7 @@ def partner_rate_variance(catalog: Catalog, period: Period, chain_name: str, bin
     lines = _rate_variance_lines(rows).select(
         "segment_start", "segment_end", "drug_type", "basis", "target_rate", "claims", "ingredient_cost",
         "full_cost", "actual_rate", "variance")
-    return _exempt_generic_lines(lines, [])
+    return _with_exempt_generic(lines, period)
 
 
 def portal_rate_variance(catalog: Catalog, period: Period, chain_name: str, as_of: dt.datetime) -> DataFrame:
@@ -188,7 +174,7 @@ def portal_rate_variance(catalog: Catalog, period: Period, chain_name: str, as_o
     lines = lines.select("segment_start", "segment_end", "drug_type", "basis", "target_rate", "claims", "full_cost",
                          "variance", dfee_var.alias("dfee_variance"),
                          (F.col("variance") + dfee_var).cast("decimal(18,2)").alias("combined_variance"))
-    return _exempt_generic_lines(lines, [])
+    return _with_exempt_generic(lines, period)
 
 
 def annual_net_rate_variance(catalog: Catalog, year: Period, chain_name: str, bin_number: str, partner: str,
@@ -204,7 +190,7 @@ def annual_net_rate_variance(catalog: Catalog, year: Period, chain_name: str, bi
     df = rate_input(df, catalog).filter(codes.norm_name("cardholder_partner") == F.lit(partner.strip().lower()))
     df = attach_prices(df, catalog, codes.DIRECT_BIN)
     df = df.withColumn("full_cost", F.round(extended(F.col("rate_basis")), 2).cast("decimal(18,2)"))
-    df = _segment_rates(df, catalog, partner, year)
+    df = _segment_rates(df, catalog, year)
     s = F.col("sign")
     g = (df.groupBy("segment_start", "segment_end", F.col("rate_drug_type").alias("drug_type"), "target_rate")
          .agg(F.sum("sign").cast("bigint").alias("net_claims"), total(s * _ic()).alias("ingredient_cost"),
@@ -638,25 +624,11 @@ def dea_band_summary(catalog: Catalog, period: Period, chain_code: str) -> DataF
 def rate_segment_split(catalog: Catalog, period: Period, chain_name: str, bin_number: str, partner: str) -> DataFrame:
     """A partner's period split where its contract rate changes: one row per segment and rate.
 
-    Claims are the period's still-open fills on the BIN whose card belongs to the partner.
-    Each rate row of the chain, BIN and partner whose dates include the service date (both
-    ends inclusive) contributes its dates clipped to the period as a segment; a claim counts
-    once per segment and rate.
+    Claims are the period's still-open fills on the BIN, at the chain, whose card belongs to the partner.
     """
-    fills = L.distinct_claims(L.fill_rows(_claims(catalog, bin_number)).filter(
-        in_period(F.col("valid_from"), period) & (F.col("valid_to") == ts_lit(dt.datetime(2300, 1, 1)))))
-    fills = attach_partner(fills, catalog).filter(codes.norm_name("cardholder_partner") == partner.strip().lower())
-    rates = catalog.chain_rates.filter(
-        (codes.norm_name("chain_name") == chain_name.strip().lower()) & (F.col("bin_number") == bin_number)
-        & (codes.norm_name(F.coalesce(F.col("partner"), F.lit(""))) == partner.strip().lower())).select(
-        F.col("valid_from").alias("r_from"), F.col("valid_to").alias("r_to"), "target_rate")
-    # One row per date of service meets the few rates, not every claim.
-    by_day = fills.groupBy("claim_date_of_service").agg(F.count(F.lit(1)).alias("n"), F.sum(fee_dollars()).alias("fee"))
-    d = F.col("claim_date_of_service").cast("timestamp_ntz")
-    joined = by_day.join(small_side(catalog, "chain_rates", rates), (F.col("r_from") <= d) & (d <= F.col("r_to")))
-    seg = joined.select("claim_date_of_service", "n", "fee", "target_rate",
-                        F.greatest(F.to_date("r_from"), date_lit(period.start)).alias("segment_start"),
-                        F.least(F.to_date("r_to"), date_lit(period.end)).alias("segment_end")).dropDuplicates(
-        ["claim_date_of_service", "segment_start", "segment_end", "target_rate"])
-    return (seg.groupBy("segment_start", "segment_end", "target_rate")
-            .agg(F.sum("n").alias("claims"), total(F.col("fee")).alias("total_fee")))
+    fills = L.fill_rows(_claims(catalog, bin_number)).filter(
+        in_period(F.col("valid_from"), period) & (F.col("valid_to") == ts_lit(dt.datetime(2300, 1, 1))))
+    fills = L.distinct_claims(at_chain(fills, catalog, chain_name=chain_name, cols=("chain_code", "state_abbreviation")))
+    fills = rate_input(fills, catalog).filter(codes.norm_name("cardholder_partner") == F.lit(partner.strip().lower()))
+    return (_segment_rates(fills, catalog, period).groupBy("segment_start", "segment_end", "target_rate")
+            .agg(F.count(F.lit(1)).alias("claims"), total(fee_dollars()).alias("total_fee")))

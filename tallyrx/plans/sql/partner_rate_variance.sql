@@ -35,8 +35,9 @@ cand AS (
     FROM y JOIN chain_rates r
       ON lower(trim(r.chain_name)) = lower(trim(y.chain_name)) AND r.bin_number = y.bin_number
      AND r.drug_type = y.rdt AND r.price_basis = y.rbasis
-     AND r.valid_from <= CAST(y.claim_date_of_service AS TIMESTAMP) AND CAST(y.claim_date_of_service AS TIMESTAMP) <= r.valid_to
-     AND lower(trim(coalesce(r.partner, ''))) = 'lumen savings'
+     AND r.valid_from <= CAST(y.claim_date_of_service AS TIMESTAMP) AND CAST(y.claim_date_of_service AS TIMESTAMP) < r.valid_to
+     AND y.ds BETWEEN r.days_supply_from AND r.days_supply_to
+     AND lower(trim(coalesce(r.partner, ''))) IN ('', lower(trim(coalesce(y.cpartner, ''))))
 ),
 g AS (
     SELECT greatest(CAST(rvf AS DATE), DATE '2025-01-01') AS segment_start, least(CAST(rvt AS DATE), DATE '2025-03-31') AS segment_end,
@@ -56,10 +57,8 @@ lines AS (
            CAST(round(dgap, 2) AS DECIMAL(18,2)) AS dfee_variance
     FROM v
 ),
-out AS (SELECT segment_start, segment_end, drug_type, basis, target_rate, claims, ingredient_cost, full_cost, actual_rate, variance FROM lines),
-s AS (SELECT DISTINCT segment_start, segment_end FROM out)
+out AS (SELECT segment_start, segment_end, drug_type, basis, target_rate, claims, ingredient_cost, full_cost, actual_rate, variance FROM lines)
 SELECT * FROM out
 UNION ALL
-SELECT s.segment_start, s.segment_end, 'exempt generic', 'AWP', 0, 0, 0, 0, 0, 0 FROM s
-WHERE NOT EXISTS (SELECT 1 FROM out o WHERE o.segment_start = s.segment_start AND o.segment_end = s.segment_end
-                  AND o.drug_type = 'exempt generic')
+SELECT DATE '2025-01-01', DATE '2025-03-31', 'exempt generic', '', NULL, 0, 0, 0, NULL, 0
+WHERE NOT EXISTS (SELECT 1 FROM out WHERE drug_type = 'exempt generic')
