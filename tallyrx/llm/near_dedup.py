@@ -4,7 +4,8 @@ A document is the set of its word shingles. Its sketch keeps the k smallest hash
 of Jaccard similarity s agree on each of the smallest values of their union with probability s, so
 similar documents retain the same values in a row. Inverted lists of runs of RUN retained values
 bring them together: at similarity 0.8 a pair shares no run with probability 0.8^k, under one in a
-million for k = 64, and never where a sketch holds the whole set.
+million for k = 64, and never where a sketch holds the whole set, for which small sets also list
+shorter runs.
 
 Every list first pairs its members with its most central one, which shares most with all others, so
 a group of n near copies costs n pairs, not n^2. A document that these links leave apart from others
@@ -30,6 +31,9 @@ from tallyrx.llm.columns import materialize, whole_text
 from tallyrx.session import ship_package
 
 WIDTH, PERCENT, RETAINED, RUN = 5, 80, 64, 4
+#: Shorter runs, and the largest sets that need them: there the few shingles that differ can part the
+#: shared ones into runs below RUN. With 12 of 15 in common three gaps may leave four runs of three.
+SHORT_RUNS = {2: 8, 3: 15}
 #: Five standard errors of an estimate from RETAINED values at a similarity of 0.8.
 MARGIN = 0.25
 #: See spare_lists().
@@ -111,11 +115,10 @@ def inverted_lists(sketches: DataFrame) -> DataFrame:
         parts = [F.slice("least", start + 1, F.greatest(F.size("least") - length + 1, F.lit(0))) for start in range(length)]
         return F.arrays_zip(*[part.alias(str(i)) for i, part in enumerate(parts)])
 
-    # With so few shingles one that differs can part the shared ones into shorter runs.
-    few = F.col("n_shingles") <= 2 * RUN
-    long = sketches.select("id", F.explode(runs(RUN)).alias("run")).select("id", F.xxhash64("run").alias("key"))
-    short = sketches.filter(few).select("id", F.explode(runs(2)).alias("run")).select("id", F.xxhash64(F.lit(2), "run").alias("key"))
-    keys = long.unionByName(short)
+    keys = sketches.select("id", F.explode(runs(RUN)).alias("run")).select("id", F.xxhash64("run").alias("key"))
+    for length, most in SHORT_RUNS.items():
+        short = sketches.filter(F.col("n_shingles") <= most).select("id", F.explode(runs(length)).alias("run"))
+        keys = keys.unionByName(short.select("id", F.xxhash64(F.lit(length), "run").alias("key")))
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
     lists = materialize(keys.join(shared, "key"))
     own = Window.partitionBy("id").orderBy(F.desc("members"), "key")
