@@ -1,6 +1,6 @@
-"""The corpus operators applied to the ``documents`` table with their standard parameters.
+"""The corpus operators applied to whole tables with their standard parameters.
 
-Each job takes (spark, tables_dir), reads every document whole and returns one row per document.
+Each job takes (spark, tables_dir), reads every document or vector whole and returns one row for each.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrx.llm import bpe
+from tallyrx.llm.centroids import cluster
 from tallyrx.llm.columns import WORD, whole_text
 from tallyrx.llm.exact_dedup import find_copies
 from tallyrx.llm.license_scan import MAIN_PHRASES, places_of, with_licenses
@@ -113,3 +114,10 @@ def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in main],
                         F.sha2(text(F.filter("findings", lambda f: f["kind"].isin(main))), 256).alias("base_sha256"),
                         text(F.col("findings")).alias("spans"), "blob")
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sixteen clusters of the vectors in ``embeddings``, after three rounds of k-means."""
+    placed = cluster(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), clusters=16, rounds=3, width=64)
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return placed.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
