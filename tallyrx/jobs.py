@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrx.functions.dates import Period
+from tallyrx.plans import categories, contract_book, invoices, pos_readiness, publication, reserve
 from tallyrx.plans import claims as C
-from tallyrx.plans import invoices
 from tallyrx.plans import payouts as Y
 from tallyrx.plans import pos as POS
 from tallyrx.sources import pos_feed as FEED
@@ -24,7 +24,7 @@ from tallyrx.plans import pricing as P
 from tallyrx.session import checkpoint_dir
 from tallyrx.sources.sinks import report_manifest
 from tallyrx.sources.tables import Catalog
-from tallyrx.streaming import pos_totals
+from tallyrx.streaming import claim_lifetimes, pos_totals
 
 MARCH_2024 = Period.month(2024, 3)
 AS_OF = dt.datetime(2026, 1, 1)
@@ -414,7 +414,41 @@ def pos_feed_stream_totals(spark, tables_dir):
     """Daily totals of the whole feed, read as a stream; state is kept in the shared checkpoint folder."""
     run = f"{checkpoint_dir(spark).rstrip('/')}/pos_feed_stream_totals/{uuid.uuid4().hex}"
     pos_totals.run_daily_totals(spark, tables_dir, f"{run}/checkpoint", f"{run}/totals", file_glob="pos_feed.parquet")
-    return spark.read.parquet(f"{run}/totals").select("schedule", "day", "paid", "reversed", "plan_pay")
+    return pos_totals.read_totals(spark, f"{run}/totals")
+
+
+def claim_lifetime_stream(spark, tables_dir):
+    """Lifetimes of all claims, read as a stream; state is kept in the shared checkpoint folder."""
+    run = f"{checkpoint_dir(spark).rstrip('/')}/claim_lifetime_stream/{uuid.uuid4().hex}"
+    claim_lifetimes.run_lifetimes(spark, tables_dir, f"{run}/checkpoint", f"{run}/changes", file_glob="claims.parquet")
+    return claim_lifetimes.lifetimes(spark, f"{run}/changes")
+
+
+def pos_period_readiness(spark, tables_dir):
+    return pos_readiness.pos_period_readiness(_cat(spark, tables_dir).pos_feed)
+
+
+def reversal_reserve(spark, tables_dir):
+    return reserve.reversal_reserve(_cat(spark, tables_dir), dt.date(2025, 9, 1))
+
+
+def drug_category_discount(spark, tables_dir):
+    return categories.drug_category_discount(_cat(spark, tables_dir), Period.quarter(2023, 1), "A14", invoices.MAIN_INVOICE_BINS, "Lumen Savings", AS_OF)
+
+
+def contract_book_invoice(spark, tables_dir):
+    return contract_book.contract_book_invoice(_cat(spark, tables_dir), Period.month(2025, 5), "610415")
+
+
+def contract_book_unrated(spark, tables_dir):
+    """Claims that the contracted chains' invoices leave out because no rate covers them."""
+    return contract_book.contract_book_unrated(_cat(spark, tables_dir), Period.month(2025, 5), "610415")
+
+
+def invoice_publication_run(spark, tables_dir):
+    """Publish every chain's March 2024 invoice to a new folder beside the checkpoints."""
+    root = f"{checkpoint_dir(spark).rstrip('/')}/invoices-{uuid.uuid4().hex}"
+    return publication.invoice_publication_run(_cat(spark, tables_dir), MARCH_2024, root)
 
 
 def stage_claims_extract(spark, tables_dir):

@@ -328,21 +328,27 @@ def previous_period_for_run_date(catalog: Catalog) -> DataFrame:
 INVOICE_EPOCH = dt.date(2021, 4, 1)
 
 
-def invoice_header(catalog: Catalog, net_days: int = 30, seed: int = 21030) -> DataFrame:
-    """Invoice date, due date and number per chain and billing month.
+def invoice_terms(end: "F.Column", net_days: int = 30, seed: int = 21030) -> list["F.Column"]:
+    """Invoice date, due date and number of a period that ends on ``end``.
 
-    The invoice number is the seed plus whole weeks from the numbering epoch to the run date
-    (the day after the period).
+    The invoice number is the seed plus whole weeks from the numbering epoch to the invoice date (the
+    day after the period).
     """
-    months = attach_pharmacy(catalog.claims.select("npi", "claim_date_of_service", "valid_from"),
-                             catalog, ("chain_code",), how="inner")
-    months = months.select("chain_code", F.trunc(F.to_date("valid_from"), "month").alias("period_start")).distinct()
-    end = F.last_day("period_start")
     as_of = F.date_add(end, 1)
     weeks = F.floor(F.datediff(as_of, date_lit(INVOICE_EPOCH)) / 7)
-    return months.select("chain_code", "period_start", as_of.alias("invoice_date"),
-                         F.date_add(end, net_days).alias("due_date"),
-                         (F.lit(seed) + weeks).cast("bigint").cast("string").alias("invoice_number"))
+    return [as_of.alias("invoice_date"), F.date_add(end, net_days).alias("due_date"),
+            (F.lit(seed) + weeks).cast("bigint").cast("string").alias("invoice_number")]
+
+
+def invoice_header(catalog: Catalog, net_days: int = 30, seed: int = 21030) -> DataFrame:
+    """Invoice date, due date and number per chain and billing month.
+
+    Claims collapse to one row per pharmacy, service date and month before they are looked up.
+    """
+    month = F.trunc(F.to_date("valid_from"), "month").alias("period_start")
+    seen = catalog.claims.select("npi", "claim_date_of_service", month).distinct()
+    months = attach_pharmacy(seen, catalog, ("chain_code",), how="inner").select("chain_code", "period_start").distinct()
+    return months.select("chain_code", "period_start", *invoice_terms(F.last_day("period_start"), net_days, seed))
 
 
 # --- counts over time ----------------------------------------------------------------------

@@ -24,9 +24,12 @@ from tallyrx.sources.tables import Catalog
 MAIN_INVOICE_BINS = ("610415", "004872", "610592")
 
 
-def main_invoice_ledger(catalog: Catalog, period: Period, chain_code: str,
+def main_invoice_ledger(catalog: Catalog, period: Period, chain_code: str | None = None,
                         bins: Sequence[str] = MAIN_INVOICE_BINS) -> DataFrame:
-    """The signed ledger behind the monthly net invoice, with drug type and zeroed UNC amounts."""
+    """The signed ledger behind the monthly net invoice, with drug type and zeroed UNC amounts.
+
+    Without a ``chain_code`` it holds all claims, each with the chain it belongs to, if any.
+    """
     led = chain_ledger(catalog, period, chain_code=chain_code, bins=bins)
     led = attach_drug(led, catalog, cols=("multi_source_code", "name_type_code"))
     unc = is_unc()
@@ -39,31 +42,27 @@ def main_invoice_ledger(catalog: Catalog, period: Period, chain_code: str,
                            .cast("decimal(18,2)")))
 
 
-def monthly_net_invoice(catalog: Catalog, period: Period, chain_code: str,
-                        bins: Sequence[str] = MAIN_INVOICE_BINS) -> DataFrame:
-    """Net claims and signed amounts per drug type, with the grand total fee on every line."""
-    led = main_invoice_ledger(catalog, period, chain_code, bins)
+def invoice_lines(ledger: DataFrame, *by: str) -> DataFrame:
+    """Net claims and signed amounts per drug type (within ``by``), with the grand total fee on every line."""
     paid = ~F.col("is_unc")
-    lines = (led.groupBy("drug_type")
+    lines = (ledger.groupBy(*by, "drug_type")
                 .agg(F.sum("sign").cast("bigint").alias("net_claims"),
                      F.sum(F.when(paid, F.col("sign")).otherwise(0)).cast("bigint").alias("net_paid_claims"),
                      F.sum(F.when(paid & (F.col("total_paid_response") < 0), F.col("sign")).otherwise(0))
                       .cast("bigint").alias("net_remunerative_claims"),
                      total(F.col("ingredient_cost")).alias("ingredient_cost"),
                      total(F.col("fee")).alias("fee")))
-    # The line table is one row per drug type, so a global window over it is trivial.
+    # The line table is one row per drug type (and ``by``), so a window over it is trivial.
     return lines.select(
-        "drug_type", F.lit("AWP").alias("basis"), "net_claims", "net_paid_claims",
+        *by, "drug_type", F.lit("AWP").alias("basis"), "net_claims", "net_paid_claims",
         "net_remunerative_claims", "ingredient_cost", "fee",
-        F.sum("fee").over(Window.partitionBy()).cast("decimal(18,2)").alias("grand_total_fee"))
+        F.sum("fee").over(Window.partitionBy(*by)).cast("decimal(18,2)").alias("grand_total_fee"))
 
 
-def invoice_claim_detail(catalog: Catalog, period: Period, chain_code: str,
-                         bins: Sequence[str] = MAIN_INVOICE_BINS) -> DataFrame:
-    """One signed row per fill or reversal behind :func:`monthly_net_invoice`."""
-    led = main_invoice_ledger(catalog, period, chain_code, bins)
-    return led.select(
-        "authorization_number", "correlation_id", "npi",
+def claim_detail(ledger: DataFrame, *by: str) -> DataFrame:
+    """One signed row per fill or reversal behind :func:`invoice_lines`."""
+    return ledger.select(
+        *by, "authorization_number", "correlation_id", "npi",
         F.lpad(F.col("product_id").cast("string"), 11, "0").alias("ndc"),
         "claim_date_of_service",
         F.to_date("valid_from").alias("fill_date"),
@@ -72,6 +71,18 @@ def invoice_claim_detail(catalog: Catalog, period: Period, chain_code: str,
         "drug_type", "ingredient_cost", "fee")
 
 
+def monthly_net_invoice(catalog: Catalog, period: Period, chain_code: str,
+                        bins: Sequence[str] = MAIN_INVOICE_BINS) -> DataFrame:
+    """The invoice lines of one chain."""
+    return invoice_lines(main_invoice_ledger(catalog, period, chain_code, bins))
+
+
+def invoice_claim_detail(catalog: Catalog, period: Period, chain_code: str,
+                         bins: Sequence[str] = MAIN_INVOICE_BINS) -> DataFrame:
+    """The claim detail behind :func:`monthly_net_invoice`."""
+    return claim_detail(main_invoice_ledger(catalog, period, chain_code, bins))
+
+
 # --- other invoice layouts -----------------------------------------------------------------
 
 def _sum_signed(cond, value=None):

@@ -283,23 +283,19 @@ def greater_of_share_or_minimum(catalog: Catalog, percent: str = "0.50", minimum
         (F.coalesce(earned, zero) - F.coalesce("clawback", zero)).cast("decimal(18,2)").alias("payout"))
 
 
-PROMOTION_START = dt.date(2023, 12, 1)
-
-
-def promotion_balance_clawback(catalog: Catalog, as_of: dt.datetime, promotion_start=PROMOTION_START) -> DataFrame:
+def promotion_balance_clawback(catalog: Catalog, as_of: dt.datetime) -> DataFrame:
     """Per month on promotion cards: users, fills, the balance deduction and the outstanding balance.
 
-    Promotion cards are cards issued from ``promotion_start``; their non-cash-price claims
-    from that date feed the card balance steps of :func:`~tallyrx.plans.claims.card_balance_charges`.
-    The month's deduction is what the partner payout is reduced by.
+    The non-cash-price claims of enrolled cards, from each card's enrolment on, feed the card balance
+    steps of :func:`~tallyrx.plans.claims.card_balance_charges`. The month's deduction is what the
+    partner payout is reduced by.
     """
     from tallyrx.plans.claims import DEDUCTION_STEPS, OUTSTANDING_STEPS, _step_amount
     from tallyrx.operators.running import keyed_running_sum
 
-    claims = catalog.claims.filter(~codes.is_unc() & (F.col("claim_date_of_service") >= date_lit(promotion_start)))
-    cards = catalog.cardholders.filter(F.col("created_date") >= date_lit(promotion_start)).select(
-        F.col("cardholder_id").alias("__ch"))
-    claims = claims.join(cards, claims["cardholder_id"] == cards["__ch"], "left_semi")
+    claims = catalog.claims.filter(~codes.is_unc())
+    cards = catalog.table("promotion_cards").select(F.col("cardholder_id").alias("__ch"), "enrolled_date")
+    claims = claims.join(cards, (claims["cardholder_id"] == cards["__ch"]) & (F.col("claim_date_of_service") >= F.col("enrolled_date")), "left_semi")
     events = L.lifetime_events(claims, as_of)
     bal = keyed_running_sum(events, "cardholder_id", ["event_time", "correlation_id", "delta"], "delta",
                             F.date_trunc("hour", "event_time"), "balance")

@@ -263,10 +263,11 @@ def reconciliation_tie_out(summary: DataFrame, detail: DataFrame) -> DataFrame:
 
 
 def store_admin_fee_detail(catalog: Catalog, period: Period, chain_code: str) -> DataFrame:
-    """One row per claim for the quarterly admin-fee audit: store (NCPDP), contract and its
+    """One row per claim for the quarterly admin-fee audit: the pharmacy's store number, contract and its
     state-aware rate, what the participant paid and the administration fee."""
-    det = state_override_detail(catalog, period, chain_code)
-    return det.select("correlation_id", "authorization_number", F.col("ncpdp").alias("store_number"),
+    stores = catalog.table("pharmacy_stores")
+    det = state_override_detail(catalog, period, chain_code).join(stores, "npi", "left")
+    return det.select("correlation_id", "authorization_number", "store_number",
                       "claim_date_of_service", "contract_name", "target_rate", "dfer_target_rate",
                       dollars("patient_pay_resp").alias("participant_pay"), fee_dollars().alias("fee"))
 

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic, naive timestamps compared in UTC, and
 # adaptive execution so shuffles coalesce, skewed join partitions split and small join
-# sides switch to broadcast at run time from their measured size.
+# sides switch to broadcast at run time from their measured size. Streams keep their state in
+# RocksDB, outside the executors' heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

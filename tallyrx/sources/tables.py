@@ -70,6 +70,8 @@ SCHEMAS: dict[str, StructType] = {
     "price_group_drugs": _schema(
         ("price_group", _S), ("ndc", _L), ("mac_price", DecimalType(18, 4)), ("valid_from", _T), ("valid_to", _T),
     ),
+    "pharmacy_stores": _schema(("npi", _L), ("store_number", _S)),
+    "promotion_cards": _schema(("cardholder_id", _S), ("enrolled_date", _D)),
     "pos_config": _schema(
         ("ndc", _L), ("brand_channel_name", _S), ("payout_type", _S), ("payout_price", _L),
         ("default_quantity", DecimalType(12, 4)), ("min_quantity", DecimalType(12, 4)),

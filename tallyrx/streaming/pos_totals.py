@@ -1,9 +1,8 @@
 """Running daily totals of the point-of-sale feed, as a restartable Structured Streaming job.
 
-New feed files are picked up as they land. Each batch stores its rows under its own number and day,
-then the totals of the days that it touched are computed anew from all stored rows, one per claim.
-So a row counts however late it comes, a file delivered twice counts once, and a batch that is
-repeated after a failure replaces what it had written.
+New feed files are picked up as they land. The stream remembers each claim id and each day's totals, so
+a row counts however late it comes, and a file delivered twice counts once. Every batch writes the whole
+table of totals, two rows per day, under its own number; readers take the newest.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrx.sources.pos_feed import schedule_of
-from tallyrx.sources.tables import SCHEMAS
+from tallyrx.streaming.files import keep_batches, read_stream
 
 
 def daily_totals(feed: DataFrame) -> DataFrame:
@@ -26,34 +25,14 @@ def daily_totals(feed: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(paid, pay).when(rev, -pay)), F.lit(0)).cast("decimal(18,2)").alias("plan_pay")))
 
 
-def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "*", max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["pos_feed"]).option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
 def run_daily_totals(spark: SparkSession, folder: str, checkpoint: str, output: str, file_glob: str = "*",
                      max_files: int | None = None) -> None:
-    """Process every feed file not yet seen, then stop.
-
-    Totals land in ``output`` and the rows behind them in ``<output>_rows``, both Parquet by day.
-    """
-    store = f"{output.rstrip('/')}_rows"
-
-    def write(batch: DataFrame, number: int) -> None:
-        rows = batch.withColumns({"batch": F.lit(number), "event_day": F.to_date("claim_timestamp")})
-        replace_partitions(rows, store, ["batch", "event_day"])
-        stored = batch.sparkSession.read.parquet(store)
-        # One value per day that the batch touched.
-        days = [r[0] for r in stored.filter(F.col("batch") == number).select("event_day").distinct().collect()]
-        if days:
-            replace_partitions(daily_totals(stored.filter(F.col("event_day").isin(days))), output, ["day"])
-
-    query = (read_feed_stream(spark, folder, file_glob, max_files).writeStream.foreachBatch(write)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Process every feed file not yet seen, then stop."""
+    keep_batches(daily_totals(read_stream(spark, "pos_feed", folder, file_glob, max_files)), "complete", checkpoint, output)
 
 
-def replace_partitions(df: DataFrame, path: str, by: list[str]) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+def read_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The totals after the newest batch."""
+    stored = spark.read.parquet(output)
+    newest = stored.agg(F.max("batch")).first()[0]
+    return stored.filter(F.col("batch") == F.lit(newest)).drop("batch")

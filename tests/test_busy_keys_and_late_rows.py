@@ -49,7 +49,7 @@ def test_rows_that_come_months_late_count(spark, sf01, tmp_path):
         pq.write_table(part, folder / f"{name}.parquet")
         pos_totals.run_daily_totals(spark, str(folder), checkpoint, out)
     expected = pos_totals.daily_totals(spark.read.parquet(os.path.join(sf01, "pos_feed.parquet")))
-    assert_same_rows(rows_of_spark(spark.read.parquet(out).select(*expected.columns)), rows_of_spark(expected))
+    assert_same_rows(rows_of_spark(pos_totals.read_totals(spark, out)), rows_of_spark(expected))
 
 
 def test_authorizations_starting_with_u_count(spark, sf01):

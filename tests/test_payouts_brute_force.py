@@ -135,15 +135,14 @@ def _promotion_tables():
     return cards, claims
 
 
-def _promotion_brute_force(cards, claims, as_of, start=dt.date(2023, 12, 1)):
+def _promotion_brute_force(enrolled, claims, as_of):
     from tallyrx.plans.claims import DEDUCTION_STEPS, OUTSTANDING_STEPS
 
     col = {f.name: i for i, f in enumerate(SCHEMAS["claims"].fields)}
-    promo = {c for c, _, created in cards if created >= start}
     fills = {}
     for c in claims:
-        if (c[col["basis_of_reimbursement_determination_resp"]] != "04" and c[col["claim_date_of_service"]] >= start
-                and c[col["cardholder_id"]] in promo):
+        if (c[col["basis_of_reimbursement_determination_resp"]] != "04"
+                and c[col["claim_date_of_service"]] >= enrolled.get(c[col["cardholder_id"]], dt.date.max)):
             fills.setdefault(c[col["correlation_id"]], c)
     events = []
     for c in fills.values():
@@ -179,10 +178,11 @@ def test_promotion_balance_clawback_matches_a_brute_force(spark):
     as_of = dt.datetime(2024, 4, 1)
     tables = {name: spark.createDataFrame([], SCHEMAS[name]) for name in DIMENSIONS}
     tables["claims"] = spark.createDataFrame(claims, SCHEMAS["claims"])
-    tables["cardholders"] = spark.createDataFrame(cards, SCHEMAS["cardholders"])
+    enrolled = {card: issued for card, _, issued in cards if card not in ("C7", "C9")}  # new cards off the promotion
+    tables["promotion_cards"] = spark.createDataFrame(list(enrolled.items()), SCHEMAS["promotion_cards"])
     got = {r.month_start: (r.users, r.fills, r.deduction, r.outstanding_change, r.outstanding_balance)
            for r in promotion_balance_clawback(Catalog(spark, None, tables), as_of).collect()}
-    expected = _promotion_brute_force(cards, claims, as_of)
+    expected = _promotion_brute_force(enrolled, claims, as_of)
     assert len(expected) >= 4
     assert got == expected
 

@@ -85,11 +85,11 @@ def test_stream_restart_counts_each_file_once(spark, sf01, tmp_path):
     pq.write_table(feed.slice(0, half), folder / "part-a.parquet")
     ckpt, out = str(tmp_path / "ckpt"), str(tmp_path / "totals")
     pos_totals.run_daily_totals(spark, str(folder), ckpt, out)
-    first = spark.read.parquet(out).agg(F.sum("paid")).first()[0]
+    first = pos_totals.read_totals(spark, out).agg(F.sum("paid")).first()[0]
     # A new file lands after the stop; the rerun resumes from the checkpoint.
     pq.write_table(feed.slice(half), folder / "part-b.parquet")
     pos_totals.run_daily_totals(spark, str(folder), ckpt, out)
-    got = spark.read.parquet(out)
+    got = pos_totals.read_totals(spark, out)
     expected = pos_totals.daily_totals(spark.read.parquet(os.path.join(sf01, "pos_feed.parquet")))
     assert_same_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected))
     assert first < got.agg(F.sum("paid")).first()[0]
