@@ -1,61 +1,68 @@
 """Shards of near equal bytes by k-d tree partitioning of the documents' metadata.
 
 Every node of the tree is split at its weighted median, the point with half the node's bytes on
-either side, along the metadata dimension in which it is widest. The median is found by two sums
-over fixed steps: first along the dimension, then by row hash inside the step that holds the
-median, which also divides any number of equal values. Only sums and the tree itself, one row
-per node, leave the tasks that read the metadata.
+either side, along the metadata dimension in which it is widest. Each level takes two passes of sums:
+one over fixed steps of every dimension, which gives the widest one and the step that holds the
+median, and one by row hash inside that step, which also divides any number of equal values. Only
+sums and the tree itself, one row per node, leave the tasks that read the metadata.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyrx.llm.columns import materialize
 from tallyrx.operators.running import ordered_row_number
 
 STEPS = 4096
+#: Nodes whose sums are worked on in one task.
+NODES_PER_TASK = 64
 
 
-def _median(summed: DataFrame, half: Column, step: str) -> DataFrame:
-    """Per node, the first step at which the running bytes come nearest to ``half`` from above,
-    and the bytes before it."""
-    running = summed.withColumn("after", F.sum("size").over(Window.partitionBy("node").orderBy(step)))
-    return (running.filter(F.col("after") >= half)
-            .groupBy("node").agg(F.min_by(F.struct(F.col(step), (F.col("after") - F.col("size")).alias("before"), "after"), step).alias("cut"))
-            .select("node", "cut.*"))
-
-
-def _split(rows: DataFrame, dims: list[str]) -> DataFrame:
-    """One row per node: the dimension it is split along, and the step and tie where."""
-    width = [F.max(d) - F.min(d) for d in dims]
-    boxes = rows.groupBy("node").agg(F.sum("size").alias("bytes"), F.array(*width).alias("width"),
-                                     F.array(*[F.min(d) for d in dims]).alias("low"))
-    axis = F.array_position("width", F.array_max("width")).cast("int") - 1
-    boxes = materialize(boxes.select("node", "bytes", axis.alias("axis"), F.get("low", axis).alias("low"),
-                                     F.get("width", axis).alias("width")))
-    stepped = with_step(rows, boxes, dims)
-    cut = _median(stepped.groupBy("node", "step", "bytes").agg(F.sum("size").alias("size")), F.col("bytes") / 2, "step")
-    boxes = materialize(boxes.join(cut.withColumnRenamed("step", "cut_step").drop("after"), "node"))
-    inside = with_step(rows, boxes, dims).filter("step = cut_step")
-    ties = inside.groupBy("node", "tie", "bytes", F.col("before").alias("base")).agg(F.sum("size").alias("size"))
-    cut = _median(ties, F.col("bytes") / 2 - F.col("base"), "tie")
-    # The tie that holds the median goes to the side it brings nearer to a half.
-    over = F.col("before") + F.col("after") > 2 * (F.col("bytes") / 2 - F.col("base"))
-    cut = cut.join(boxes.select("node", "bytes", F.col("before").alias("base")), "node")
-    cut = cut.select("node", (F.col("tie") - over.cast("int")).alias("cut_tie"))
-    return materialize(boxes.drop("before", "bytes").join(cut, "node"))
-
-
-def with_step(rows: DataFrame, boxes: DataFrame, dims: list[str]) -> DataFrame:
-    # One row per node of the tree: bounded by the number of shards.
-    joined = rows.join(F.broadcast(boxes), "node")
-    value = F.get(F.array(*dims), F.col("axis"))
-    step = F.when(F.col("width") > 0, F.floor((value - F.col("low")) / F.col("width") * (STEPS - 1))).otherwise(0)
-    return joined.withColumn("step", step.cast("int"))
+def _gathered(sums: DataFrame, nodes: int) -> DataFrame:
+    """Sums per node, in few tasks: a node has at most ``STEPS`` of them per dimension."""
+    return sums.coalesce(math.ceil(nodes / NODES_PER_TASK))
+
+
+def _cut_steps(placed: DataFrame, dims: list[str], nodes: int) -> DataFrame:
+    """Per node its widest dimension (``axis``), the first step there that brings the running bytes to half
+    (``cut_step``), the bytes ``before`` that step, and ``half``."""
+    steps = F.inline(F.array(*[F.struct(F.lit(axis).alias("axis"), F.col(d).alias("step")) for axis, d in enumerate(dims)]))
+    sums = _gathered(placed.select("node", "size", steps).groupBy("node", "axis", "step").agg(F.sum("size").alias("size")), nodes)
+    along = Window.partitionBy("node", "axis")
+    sums = sums.select("*", F.sum("size").over(along.orderBy("step")).alias("after"), (F.sum("size").over(along) / 2).alias("half"))
+    cut = F.min(F.when(F.col("after") >= F.col("half"), F.struct(F.col("step").alias("cut_step"), (F.col("after") - F.col("size")).alias("before"), "half")))
+    widths = sums.groupBy("node", "axis").agg((F.max("step") - F.min("step")).alias("width"), cut.alias("cut"))
+    return (widths.groupBy("node").agg(F.max(F.struct("width", (-F.col("axis")).alias("first"), "cut")).alias("best"))
+            .select("node", (-F.col("best.first")).alias("axis"), "best.cut.*"))
+
+
+def _cut_ties(placed: DataFrame, cuts: DataFrame, dims: list[str], nodes: int) -> DataFrame:
+    """``cuts`` with ``cut_tie``, the last row hash of the cut step that belongs to the left side. The hash that
+    holds the median goes to the side that it brings nearer to a half."""
+    inside = with_step(placed, cuts, dims).filter("step = cut_step")
+    sums = _gathered(inside.groupBy("node", "axis", "cut_step", "before", "half", "tie").agg(F.sum("size").alias("size")), nodes)
+    after = F.col("before") + F.sum("size").over(Window.partitionBy("node", "axis", "cut_step", "before", "half").orderBy("tie"))
+    sums = sums.withColumn("after", after).filter("after >= half")
+    over = (F.col("after") + F.col("after") - F.col("size")) > 2 * F.col("half")
+    return (sums.groupBy("node", "axis", "cut_step", "before", "half").agg(F.min(F.struct("tie", over.cast("int").alias("over"))).alias("cut"))
+            .select("node", "axis", "cut_step", (F.col("cut.tie") - F.col("cut.over")).alias("cut_tie")))
+
+
+def _known(rows: DataFrame) -> DataFrame:
+    """One row per node of the tree, so no more than there are shards; kept as text in the plan and broadcast."""
+    text = json.dumps([row.asDict() for row in rows.collect()])
+    kept = F.from_json(F.lit(text), ArrayType(rows.schema))
+    return F.broadcast(rows.sparkSession.range(1).select(F.inline(kept)))
+
+
+def with_step(placed: DataFrame, cuts: DataFrame, dims: list[str]) -> DataFrame:
+    return placed.join(cuts, "node").withColumn("step", F.get(F.array(*dims), F.col("axis")))
 
 
 def kd_shards(docs: DataFrame, id_col: str, size_col: str, dimensions: dict[str, Column], target_bytes: int | None = None,
@@ -70,18 +77,19 @@ def kd_shards(docs: DataFrame, id_col: str, size_col: str, dimensions: dict[str,
     """
     dims = [f"d{number}" for number in range(len(dimensions))]
     values = [F.coalesce(value.cast("double"), F.lit(0.0)).alias(d) for d, value in zip(dims, dimensions.values())]
-    rows = materialize(docs.drop("shard", "slot").select(F.struct("*").alias("row"), F.col(size_col).alias("size"),
+    rows = materialize(docs.drop("shard", "slot").select(F.struct("*").alias("row"), F.col(size_col).alias("size"), F.lit(0).alias("node"),
                                                          F.xxhash64(id_col, size_col).alias("hash"), *values))
     whole = rows.agg(F.sum("size").alias("bytes"), *[F.struct(F.min(d), F.max(d)).alias(d) for d in dims]).first()
     leaves = shards or max(1, math.ceil((whole["bytes"] or 0) / target_bytes))
     for d in dims:
         low, high = (bound or 0.0 for bound in whole[d])
-        rows = rows.withColumn(d, (F.col(d) - low) / ((high - low) or 1.0))
-    placed = rows.withColumns({"node": F.lit(0), "tie": F.shiftrightunsigned("hash", 52).cast("int")})
-    for _ in range(math.ceil(math.log2(leaves))):
-        split = _split(placed, dims)
+        rows = rows.withColumn(d, F.floor((F.col(d) - low) / ((high - low) or 1.0) * (STEPS - 1)).cast("int"))
+    placed = rows.withColumn("tie", F.shiftrightunsigned("hash", 52).cast("int"))
+    for level in range(math.ceil(math.log2(leaves))):
+        cuts = _known(_cut_steps(placed, dims, 2**level))
+        cuts = _known(_cut_ties(placed, cuts, dims, 2**level))
         right = (F.col("step") > F.col("cut_step")) | ((F.col("step") == F.col("cut_step")) & (F.col("tie") > F.col("cut_tie")))
-        placed = (with_step(placed, split, dims).withColumn("node", F.col("node") * 2 + right.cast("int"))
+        placed = (with_step(placed, cuts, dims).withColumn("node", F.col("node") * 2 + right.cast("int"))
                   .select(*placed.columns))
     numbered = ordered_row_number(placed, "node", ["hash"], "slot", F.shiftright("hash", 52))
     return numbered.select("row.*", F.col("node").alias("shard"), (F.col("slot") - 1).alias("slot"))
