@@ -13,7 +13,7 @@ from __future__ import annotations
 import heapq
 import json
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -27,8 +27,10 @@ from tallyrx.session import ship_package
 #: How byte-level tokenizers cut a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Characters encoded at a time, and words remembered: bounds on memory, not on what is encoded.
-BLOCK_CHARS, REMEMBERED = 1_000_000, 400_000
+#: Characters encoded at a time, and bytes of words remembered: bounds on memory, not on what is encoded.
+BLOCK_CHARS, REMEMBERED = 1_000_000, 60_000_000
+#: What a remembered word takes besides its characters and ids.
+WORD_OVERHEAD = 250
 
 
 def byte_letters() -> dict[str, int]:
@@ -59,20 +61,36 @@ class Vocabulary:
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
         self.recent: dict[str, bytes] = dict(self.special)
         self.older: dict[str, bytes] = {}
+        self.held = 0
 
     def encode_block(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
         cut = [self.cut.split(text) if self.cut and any(s in text for s in self.special) else [text] for text in texts]
         words = [[word for part in parts for word in ([part] if part in self.special else WORDS.findall(part))] for parts in cut]
-        if len(self.recent) > REMEMBERED:
-            self.recent, self.older = dict(self.special), self.recent
+        if self.held > REMEMBERED:
+            self.recent, self.older, self.held = dict(self.special), self.recent, 0
         distinct = set().union(*words) - self.recent.keys()
         again = distinct & self.older.keys()
         self.recent.update((word, self.older[word]) for word in again)
         new = list(distinct - again)
         self.recent.update(zip(new, merge_words([word.encode() for word in new], self)))
+        self.held += sum(len(word) + len(self.recent[word]) + WORD_OVERHEAD for word in distinct)
         return [b"".join(map(self.recent.__getitem__, line)) for line in words]
 
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
+        """The packed ids of each text, encoded block by block."""
+        out, block, size = [], [], 0
+        for text in texts:
+            block.append(text)
+            size += len(text)
+            if size >= BLOCK_CHARS:
+                out += self.encode_block(block)
+                block, size = [], 0
+        return out + self.encode_block(block)
+
+    def decode(self, ids: bytes) -> str:
+        return b"".join(map(self.pieces.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+
 
 def packed(ids: list[int]) -> bytes:
     out = array("I", ids)
@@ -133,16 +151,8 @@ def read_definition(path: str) -> str:
 def encode(text: Column, definition: str) -> Column:
     """Packed token ids of each text. Special tokens that a text spells out become their own id."""
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = load(definition)
         for texts in batches:
-            out, block, size = [], [], 0
-            for text in texts:
-                block.append(text)
-                size += len(text)
-                if size >= BLOCK_CHARS:
-                    out += vocabulary.encode_block(block)
-                    block, size = [], 0
-            yield pd.Series(out + vocabulary.encode_block(block), dtype=object)
+            yield pd.Series(load(definition).encode_all(texts), dtype=object)
     encoded.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(encoded, "binary")(text)
 
@@ -150,16 +160,28 @@ def encode(text: Column, definition: str) -> Column:
 def decode(ids: Column, definition: str) -> Column:
     """The text of packed token ids, special tokens included; broken characters become U+FFFD."""
     def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = load(definition).pieces
         for batch in batches:
-            yield pd.Series([b"".join(map(pieces.__getitem__, memoryview(packed_ids).cast("I"))).decode("utf-8", "replace")
-                             for packed_ids in batch], dtype=object)
+            yield pd.Series([load(definition).decode(ids) for ids in batch], dtype=object)
     decoded.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(decoded, "string")(ids)
 
 
+def round_trip(text: Column, definition: str) -> Column:
+    """A struct of each text's ``token_ids`` and the text that they decode to (``decoded``), both made by one
+    worker with one vocabulary."""
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            ids = load(definition).encode_all(texts)
+            yield pd.DataFrame({"token_ids": ids, "decoded": [load(definition).decode(i) for i in ids]}, dtype=object)
+    both.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(both, "token_ids binary, decoded string")(text)
+
+
 def with_tokens(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``token_ids`` (packed) and ``n_tokens``. A null or empty text has no tokens."""
     ship_package(docs.sparkSession)
-    tokens = docs.withColumn("token_ids", encode(whole_text(text_col), definition))
-    return tokens.withColumn("n_tokens", F.floor(F.octet_length("token_ids") / 4).cast("bigint"))
+    return docs.withColumn("token_ids", encode(whole_text(text_col), definition)).withColumn("n_tokens", n_tokens("token_ids"))
+
+
+def n_tokens(ids: str) -> Column:
+    return F.floor(F.octet_length(ids) / 4).cast("bigint")

@@ -23,7 +23,7 @@ from tallyrx.llm.perplexity import judge
 from tallyrx.llm.quality_rules import check_rules
 from tallyrx.llm.secret_scan import RULES, find_secrets
 from tallyrx.llm.sharding import kd_shards
-from tallyrx.session import checkpoint_dir
+from tallyrx.session import checkpoint_dir, ship_package
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,9 +57,10 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts, and digests of the ids and of the text they decode to, with the byte-level
     vocabulary in the folder that TOKENIZER_DIR names."""
     definition = bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens = bpe.with_tokens(documents(spark, tables_dir).select("doc_id", "text"), definition)
-    return tokens.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-                         F.sha2(bpe.decode(F.col("token_ids"), definition), 256).alias("decoded_sha256"))
+    ship_package(spark)
+    tokens = documents(spark, tables_dir).select("doc_id", bpe.round_trip(whole_text("text"), definition).alias("tokens"))
+    return tokens.select("doc_id", bpe.n_tokens("tokens.token_ids").alias("n_tokens"), F.sha2("tokens.token_ids", 256).alias("ids_sha256"),
+                         F.sha2(F.col("tokens.decoded"), 256).alias("decoded_sha256"))
 
 
 def model_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
