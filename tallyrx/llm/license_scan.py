@@ -27,6 +27,10 @@ PHRASES = MAIN_PHRASES | {
     "mozilla public license": "mpl", "eclipse public license": "epl", "bsd license": "bsd", "isc license": "isc",
     "cc by": "cc", "cc0": "cc0", "creative commons": "cc", "public domain": "public-domain",
     "all rights reserved": "reserved",
+    # The words by which notices begin that don't name their licence.
+    "permission is hereby granted free of charge": "mit", "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software": "isc",
+    "this program is free software you can redistribute it": "gpl", "this library is free software you can redistribute it": "lgpl",
 }
 TAG = "spdx license identifier"
 

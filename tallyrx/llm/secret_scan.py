@@ -32,6 +32,7 @@ class Rule(NamedTuple):
     pattern: str
     least: int = 1
     group: int = 0
+    span: int = 0
     hints: tuple[str, ...] = ()
 
     @property
@@ -41,14 +42,15 @@ class Rule(NamedTuple):
 
 #: In the order in which findings that start at the same character are listed.
 RULES = (
-    Rule("assign", 1, r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2,
+    Rule("assign", 1, r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8, 2, 0,
          ("password", "passwd", "secret", "token", "apikey", "api_key")),
-    Rule("access", 1, r"AKIA[A-Z0-9]+", 16, 0, ("akia",)),
+    Rule("access", 1, r"AKIA[A-Z0-9]+", 16, hints=("akia",)),
     # A run of hexadecimal digits can't hold a longer one, so the least length may stand in the pattern.
     Rule("hex", 1, r"[0-9a-f]{32,}"),
     Rule("private_key", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", hints=("private key-----",)),
     Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hints=("eyj",)),
-    Rule("url_login", 1, r"[a-z][a-z0-9+.-]*://[^\s/:@]+:[^\s/:@]+@", hints=("://",)),
+    # Tried once per run of scheme characters, so that a very long run takes no longer than its length.
+    Rule("url_login", 2, r"(?<![a-z0-9+.-])[0-9+.-]*+([a-z][a-z0-9+.-]*+://[^\s/:@]+:[^\s/:@]+@)", span=1, hints=("://",)),
 )
 LEDGER = "blob string, rule string, starts array<int>, ends array<int>"
 
@@ -56,7 +58,7 @@ LEDGER = "blob string, rule string, starts array<int>, ends array<int>"
 def find_spans(text: str, rules: Sequence[Rule] = RULES) -> dict[str, list[tuple[int, int]]]:
     """Per rule name, the leftmost matches that don't overlap, as characters from start to before end."""
     small = text.lower()
-    return {rule.name: [m.span() for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least]
+    return {rule.name: [m.span(rule.span) for m in re.finditer(rule.pattern, text) if len(m[rule.group]) >= rule.least]
             if not rule.hints or any(hint in small for hint in rule.hints) else [] for rule in rules}
 
 
