@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrx.functions.dates import Period
-from tallyrx.plans import categories, contract_book, invoices, pos_readiness, publication, reserve
+from tallyrx.plans import categories, contract_book, invoices, pos_readiness, publication, reserve, settlement
 from tallyrx.plans import claims as C
 from tallyrx.plans import payouts as Y
 from tallyrx.plans import pos as POS
@@ -445,6 +445,16 @@ def contract_book_unrated(spark, tables_dir):
     return contract_book.contract_book_unrated(_cat(spark, tables_dir), Period.month(2025, 5), "610415")
 
 
+def price_feed_compliance(spark, tables_dir):
+    return Y.price_feed_compliance(_cat(spark, tables_dir), MARCH_2024)
+
+
+def partner_settlement_run(spark, tables_dir):
+    """Settle November 2024 with all partners; their reports go to a new folder beside the checkpoints."""
+    root = f"{checkpoint_dir(spark).rstrip('/')}/settlement-{uuid.uuid4().hex}"
+    return settlement.partner_settlement_run(_cat(spark, tables_dir), Period.month(2024, 11), root)
+
+
 def invoice_publication_run(spark, tables_dir):
     """Publish every chain's March 2024 invoice to a new folder beside the checkpoints."""
     root = f"{checkpoint_dir(spark).rstrip('/')}/invoices-{uuid.uuid4().hex}"

@@ -38,12 +38,16 @@ def _net(cond: Column) -> Column:
     return F.sum(F.when(cond, F.col("sign")).otherwise(F.lit(0))).cast("bigint")
 
 
+def flat_fee_claims(catalog: Catalog, period: Period, bin_number: str) -> DataFrame:
+    led = attach_drug(_ledger(catalog, period, bin_number), catalog, ("is_otc",))
+    return led.withColumn("is_excluded", codes.is_unc() | F.coalesce(F.col("is_otc"), F.lit(False)))
+
+
 def flat_fee_statement(catalog: Catalog, period: Period, bin_number: str, per_claim: str = "3.00",
                        net_days: int = 45) -> DataFrame:
     """A flat fee per net claim that is neither cash-price nor over-the-counter."""
-    led = attach_drug(_ledger(catalog, period, bin_number), catalog, ("is_otc",))
-    excluded = codes.is_unc() | F.coalesce(F.col("is_otc"), F.lit(False))
-    return (led.agg(_net(~excluded).alias("net_claims"), _net(excluded).alias("excluded_claims"))
+    excluded = F.col("is_excluded")
+    return (flat_fee_claims(catalog, period, bin_number).agg(_net(~excluded).alias("net_claims"), _net(excluded).alias("excluded_claims"))
             .select(F.coalesce("net_claims", F.lit(0)).cast("bigint").alias("net_claims"),
                     F.coalesce("excluded_claims", F.lit(0)).cast("bigint").alias("excluded_claims"))
             .select("net_claims", "excluded_claims",
@@ -101,23 +105,28 @@ def licensee_fee_statement(catalog: Catalog, period: Period, bin_number: str, gr
     return lines.unionByName(tot)
 
 
-def percentage_share_statement(catalog: Catalog, period: Period, dos_from, share: str = "0.5") -> DataFrame:
+def percentage_share_claims(catalog: Catalog, period: Period, dos_from) -> DataFrame:
     led = _ledger(catalog, period, dos_from=dos_from)
     led = attach_pharmacy(led, catalog, ("is_in_network",))
-    excluded = codes.is_unc() | F.coalesce(F.col("is_in_network") == F.lit(False), F.lit(False))
-    ok = led.filter(~excluded)
-    out = ok.agg(F.coalesce(F.sum("sign"), F.lit(0)).cast("bigint").alias("net_claims"),
+    return led.filter(~(codes.is_unc() | F.coalesce(F.col("is_in_network") == F.lit(False), F.lit(False))))
+
+
+def percentage_share_statement(catalog: Catalog, period: Period, dos_from, share: str = "0.5") -> DataFrame:
+    out = percentage_share_claims(catalog, period, dos_from).agg(F.coalesce(F.sum("sign"), F.lit(0)).cast("bigint").alias("net_claims"),
                  total(F.col("sign") * fee_dollars()).alias("total_fee"))
     return out.select("net_claims", "total_fee", round_half_up(dec(share) * F.col("total_fee"), 2).alias("payout"))
 
 
+def flat_or_share_claims(catalog: Catalog, period: Period, bin_number: str) -> DataFrame:
+    led = _ledger(catalog, period, bin_number).filter(~codes.is_unc())
+    return led.withColumn("flag", F.when(codes.is_partially_paid(), F.lit("partial")).otherwise(F.lit("full")))
+
+
 def flat_or_share_statement(catalog: Catalog, period: Period, bin_number: str, per_claim: str = "4.00",
                             share: str = "0.9") -> DataFrame:
     """A flat fee per fully paid claim plus a share of the fee on partially paid fills."""
-    led = _ledger(catalog, period, bin_number).filter(~codes.is_unc())
-    flag = F.when(codes.is_partially_paid(), F.lit("partial")).otherwise(F.lit("full"))
     fee = F.col("sign") * fee_dollars()
-    lines = (led.groupBy(flag.alias("flag"))
+    lines = (flat_or_share_claims(catalog, period, bin_number).groupBy("flag")
              .agg(F.sum("sign").cast("bigint").alias("net_claims"), total(fee).alias("fee"),
                   total(F.when(F.col("sign") == 1, fee_dollars())).alias("__fill_fee")))
     payout = F.when(F.col("flag") == "full", dec(per_claim) * F.col("net_claims")).otherwise(
@@ -184,6 +193,30 @@ def off_feed_flag(catalog: Catalog) -> DataFrame:
     return df.select("correlation_id", "off_feed")
 
 
+def price_feed_compliance(catalog: Catalog, period: Period) -> DataFrame:
+    """What each chain's fills cost against the partner price feed, for claims on and off the feed.
+
+    Group and price are those in force at payment time. Claims off the feed, or without a price there,
+    add nothing to the feed's cost or to what was paid above it.
+    """
+    prices = catalog.table("price_group_drugs")
+    groups = resolve_versions(catalog.table("pharmacy_price_groups"), ["npi"], ["price_group"],
+                              tie_break=[F.col("price_group").asc_nulls_last()], small=is_small(catalog, "pharmacy_price_groups"))
+    entries = resolve_versions(prices.withColumn("is_listed", F.lit(True)), ["price_group", "ndc"], ["mac_price", "is_listed"],
+                               tie_break=[F.col("mac_price").asc_nulls_last()], small=is_small(catalog, "price_group_drugs"))
+    fills = L.signed_ledger(catalog.claims, period).filter((F.col("sign") == 1) & ~codes.is_unc())
+    fills = attach_pharmacy(fills, catalog, ("chain_code",))
+    at_pay = F.col("valid_from")
+    fills = as_of_join(fills, segment_side(catalog, "pharmacy_price_groups", groups.withColumnRenamed("price_group", "own_group")), [("npi", "npi")], at_pay)
+    fills = as_of_join(fills, segment_side(catalog, "price_group_drugs", entries), [("own_group", "price_group"), ("product_id", "ndc")], at_pay)
+    status = F.when(F.col("own_group").isNull(), "pharmacy off feed").when(F.col("is_listed").isNull(), "drug off feed").otherwise("listed")
+    paid = dollars("ingredient_cost_paid_resp")
+    cost = F.round(F.col("mac_price").cast("decimal(12,4)") * F.coalesce("quantity_dispensed", F.lit(0)).cast("decimal(12,4)"), 2)
+    return (fills.groupBy("chain_code", status.alias("feed_status"))
+            .agg(F.count("*").alias("claims"), total(paid).alias("ingredient_cost"), total(cost).alias("feed_cost"),
+                 total(F.when(paid > cost, paid - cost)).alias("above_feed")))
+
+
 SYNTHETIC_COST_END = dt.date(2024, 9, 1)
 
 
