@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrx.functions.dates import Period
-from tallyrx.plans import categories, contract_book, invoices, pos_readiness, publication, reserve, settlement
+from tallyrx.plans import categories, cohorts, contract_book, exports, history_faults, invoices, pos_ledger, pos_readiness, publication, rate_changes, reserve, restatement, settlement
 from tallyrx.plans import claims as C
 from tallyrx.plans import payouts as Y
 from tallyrx.plans import pos as POS
@@ -461,6 +461,44 @@ def invoice_publication_run(spark, tables_dir):
     return publication.invoice_publication_run(_cat(spark, tables_dir), MARCH_2024, root)
 
 
+def pos_payment_ledger(spark, tables_dir):
+    """Settle all half-months of the feed; fills and statements are stored in a new folder beside the checkpoints."""
+    cat, root = _cat(spark, tables_dir), f"{checkpoint_dir(spark).rstrip('/')}/pos-ledger-{uuid.uuid4().hex}"
+    pos_ledger.settle(cat.pos_feed, cat.pos_config, root)
+    return pos_ledger.payment_ledger(spark, root)
+
+
+def invoice_restatement(spark, tables_dir):
+    return restatement.invoice_restatement(_cat(spark, tables_dir))
+
+
+def restated_claims(spark, tables_dir):
+    """The claims that the restatement takes off the invoices, each with its reason."""
+    return restatement.claims_taken_off(_cat(spark, tables_dir))
+
+
+def recipient_claim_export(spark, tables_dir):
+    """Export May 2025 to each chain with a layout; the files go to a new folder beside the checkpoints."""
+    root = f"{checkpoint_dir(spark).rstrip('/')}/exports-{uuid.uuid4().hex}"
+    return exports.write_exports(_cat(spark, tables_dir), Period.month(2025, 5), root)
+
+
+def history_fault_impact(spark, tables_dir):
+    return history_faults.history_fault_impact(_cat(spark, tables_dir))
+
+
+def history_fault_claims(spark, tables_dir):
+    return history_faults.history_fault_claims(_cat(spark, tables_dir))
+
+
+def partner_card_cohorts(spark, tables_dir):
+    return cohorts.partner_card_cohorts(_cat(spark, tables_dir), dt.date(2025, 10, 1))
+
+
+def rate_card_change_impact(spark, tables_dir):
+    return rate_changes.rate_card_change_impact(_cat(spark, tables_dir), Period.quarter(2024, 4), AS_OF, dt.date(2024, 12, 1), dt.date(2025, 2, 1))
+
+
 def stage_claims_extract(spark, tables_dir):
     return S.stage_claims_extract(_cat(spark, tables_dir), "A14", MARCH_2024)
 

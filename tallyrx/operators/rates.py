@@ -70,19 +70,20 @@ def best_rate(claims: DataFrame, catalog: Catalog, priority: Callable[[Column],
               drug_type: str = "drug_type", basis: str = "rate_basis", chain_name: str = "chain_name",
               inclusive_end: bool = True, with_days_supply: bool = True,
               extra: Callable[[Column], Column] | None = None, alias: str = "r_best",
-              keep_unmatched: bool = False) -> DataFrame:
+              keep_unmatched: bool = False, card_date: Column | None = None) -> DataFrame:
     """Claims with their one best rate row as struct column ``alias``; claims with no
     matching row are dropped (or kept with a null ``alias`` when ``keep_unmatched``).
 
     ``priority(r)`` gives the ascending sort key of a rate row ``r`` (a struct with the
     ``r_`` fields of :func:`rate_card`); ``extra(r)`` is a further condition on the row.
+    The row must hold on ``card_date``, by default the date of service.
     Each claim keeps its place and partitioning: the pick is a per-row array expression.
     """
     g = rate_groups(catalog)
     cond = [norm_name(chain_name) == g["r_chain"], F.col("bin_number") == g["r_bin"],
             F.col(drug_type) == g["r_drug_type"], F.col(basis) == g["r_basis"]]
     joined = claims.join(g, cond, "left" if keep_unmatched else "inner").drop(*MATCH_KEYS)
-    d = service_midnight()
+    d = service_midnight() if card_date is None else card_date
     ds = days_supply()
 
     def applies(r: Column) -> Column:

@@ -14,15 +14,16 @@ from tallyrx.operators.ledger import distinct_claims, signed_ledger
 from tallyrx.sources.tables import Catalog
 
 
-def chain_filter(chain_code: str | None = None, chain_name: str | None = None) -> Column | None:
+def chain_filter(chain_code: str | Sequence[str] | None = None, chain_name: str | None = None) -> Column | None:
+    """The test for one chain, or for any of several chain codes."""
     if chain_code is not None:
-        return F.col("chain_code") == F.lit(chain_code)
+        return F.col("chain_code").isin([chain_code] if isinstance(chain_code, str) else list(chain_code))
     if chain_name is not None:
         return norm_name("chain_name") == F.lit(chain_name.strip().lower())
     return None
 
 
-def at_chain(df: DataFrame, catalog: Catalog, chain_code: str | None = None,
+def at_chain(df: DataFrame, catalog: Catalog, chain_code: str | Sequence[str] | None = None,
              chain_name: str | None = None, cols: Sequence[str] = ("chain_code",)) -> DataFrame:
     """Keep claims whose pharmacy version at noon of the service date belongs to the chain.
 
@@ -37,7 +38,7 @@ def at_chain(df: DataFrame, catalog: Catalog, chain_code: str | None = None,
     return attach_pharmacy(df, catalog, cols, how="inner", segments=seg.filter(cond))
 
 
-def chain_ledger(catalog: Catalog, period: Period, chain_code: str | None = None,
+def chain_ledger(catalog: Catalog, period: Period, chain_code: str | Sequence[str] | None = None,
                  chain_name: str | None = None, bins: Sequence[str] | None = None,
                  dos_from=None, pharmacy_cols: Sequence[str] = ("chain_code",),
                  claims: DataFrame | None = None) -> DataFrame:

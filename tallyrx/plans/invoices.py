@@ -24,13 +24,17 @@ from tallyrx.sources.tables import Catalog
 MAIN_INVOICE_BINS = ("610415", "004872", "610592")
 
 
-def main_invoice_ledger(catalog: Catalog, period: Period, chain_code: str | None = None,
+def main_invoice_ledger(catalog: Catalog, period: Period, chain_code: str | Sequence[str] | None = None,
                         bins: Sequence[str] = MAIN_INVOICE_BINS) -> DataFrame:
     """The signed ledger behind the monthly net invoice, with drug type and zeroed UNC amounts.
 
     Without a ``chain_code`` it holds all claims, each with the chain it belongs to, if any.
     """
-    led = chain_ledger(catalog, period, chain_code=chain_code, bins=bins)
+    return with_invoice_amounts(chain_ledger(catalog, period, chain_code=chain_code, bins=bins), catalog)
+
+
+def with_invoice_amounts(led: DataFrame, catalog: Catalog) -> DataFrame:
+    """Signed rows with the drug type and amounts that the monthly net invoice bills."""
     led = attach_drug(led, catalog, cols=("multi_source_code", "name_type_code"))
     unc = is_unc()
     return (led.withColumn("drug_type", brand_or_generic(generic_main_invoice()))

@@ -17,16 +17,13 @@ from tallyrx.sources.pos_feed import pos_config_load, pos_feed_ingest
 PROFIT_SHARE = "0.45"
 
 
-def same_period_pair_cancellation(rows: DataFrame) -> DataFrame:
-    """Drop fills and their reversals that both arrive in the period's feed."""
-    reversed_refs = (rows.filter(F.col("claim_status") == "REVERSED")
-                     .select(F.col("claim_reference_id").alias("__ref")).filter(F.col("__ref").isNotNull()))
-    paid_ids = rows.filter(F.col("claim_status") == "PAID").select(F.col("claim_id").alias("__pid"))
-    paid = rows.filter(F.col("claim_status") == "PAID")
-    paid = paid.join(reversed_refs, paid["claim_id"] == reversed_refs["__ref"], "left_anti")
-    revs = rows.filter(F.col("claim_status") != "PAID")
-    revs = revs.join(paid_ids, revs["claim_reference_id"] == paid_ids["__pid"], "left_anti")
-    return paid.unionByName(revs)
+def same_period_pair_cancellation(rows: DataFrame, *by: str) -> DataFrame:
+    """Drop fills and their reversals that both arrive in one period's feed; ``by`` tells periods apart."""
+    paid, revs = rows.filter(F.col("claim_status") == "PAID"), rows.filter(F.col("claim_status") != "PAID")
+    reversed_ids = rows.filter(F.col("claim_status") == "REVERSED").select(F.col("claim_reference_id").alias("claim_id"), *by)
+    paid_ids = paid.select(F.col("claim_id").alias("claim_reference_id"), *by)
+    return (paid.join(reversed_ids, ["claim_id", *by], "left_anti")
+            .unionByName(revs.join(paid_ids, ["claim_reference_id", *by], "left_anti")))
 
 
 def band_candidates(rows: DataFrame, config: DataFrame) -> DataFrame:
@@ -78,12 +75,12 @@ def profit() -> "F.Column":
             .otherwise(qty * unit - F.abs(F.coalesce(F.col("plan_pay"), F.lit(0)))))
 
 
-def pos_schedule_statement(rows: DataFrame, config: DataFrame, share: str = PROFIT_SHARE) -> DataFrame:
-    """Per schedule: fills, reversals, net, signed plan pay and a signed share of profit."""
-    kept = band_match(same_period_pair_cancellation(rows), config).filter(F.col("matches") == 1)
+def pos_schedule_statement(rows: DataFrame, config: DataFrame, *by: str, share: str = PROFIT_SHARE) -> DataFrame:
+    """Per schedule (within ``by``): fills, reversals, net, signed plan pay and a signed share of profit."""
+    kept = band_match(same_period_pair_cancellation(rows, *by), config).filter(F.col("matches") == 1)
     sign = F.when(F.col("claim_status") == "PAID", F.lit(1)).otherwise(F.lit(-1))
     kept = kept.withColumn("sign", sign)
-    return (kept.groupBy("schedule")
+    return (kept.groupBy(*by, "schedule")
             .agg(F.count(F.when(F.col("sign") == 1, 1)).alias("fills"),
                  F.count(F.when(F.col("sign") == -1, 1)).alias("reversals"),
                  F.coalesce(F.sum("sign"), F.lit(0)).cast("bigint").alias("net_claims"),

@@ -94,13 +94,6 @@ def pos_feed_ingest(feed: DataFrame, period: Period, require_complete: bool = Tr
     return period_rows(feed, period).select(*INGEST_COLUMNS)
 
 
-def past_fills(feed: DataFrame, period: Period) -> DataFrame:
-    """Every PAID row delivered up to folder E+1: the fills a later reversal can refer to."""
-    last = feed_days(period)[-1]
-    return (feed.filter((F.col("claim_status") == "PAID") & (folder_date() <= F.lit(last)))
-            .dropDuplicates(["claim_id"]).withColumn("fill_date", F.to_date("date_filled", "yyyyMMdd")))
-
-
 def pos_config_load(config: DataFrame) -> DataFrame:
     """Payout bands with open bounds filled, price in dollars and a per-unit price (6 places)."""
     price = (F.col("payout_price").cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)")
