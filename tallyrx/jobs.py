@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyrx.functions.dates import Period
-from tallyrx.plans import categories, cohorts, contract_book, exports, history_faults, invoices, pos_ledger, pos_readiness, publication, rate_changes, reserve, restatement, settlement
+from tallyrx.plans import categories, cohorts, contract_book, exports, history_faults, invoices, payout_history, pos_ledger, pos_readiness, publication, rate_changes, reserve, restatement, settlement
 from tallyrx.plans import claims as C
 from tallyrx.plans import payouts as Y
 from tallyrx.plans import pos as POS
@@ -302,7 +302,9 @@ def promotion_balance_clawback(spark, tables_dir):
 
 
 def line_of_business_performance(spark, tables_dir):
-    return R.line_of_business_performance(_cat(spark, tables_dir), Period.quarter(2024, 1), "A14", AS_OF)
+    """Reports per line of business go to a new folder beside the checkpoints."""
+    root = f"{checkpoint_dir(spark).rstrip('/')}/performance-{uuid.uuid4().hex}"
+    return R.write_performance(_cat(spark, tables_dir), Period.quarter(2024, 1), "A14", AS_OF, root)
 
 
 def partner_rate_variance(spark, tables_dir):
@@ -495,6 +497,13 @@ def partner_card_cohorts(spark, tables_dir):
     return cohorts.partner_card_cohorts(_cat(spark, tables_dir), dt.date(2025, 10, 1))
 
 
+def partner_payout_history(spark, tables_dir):
+    """Close all months up to June 2025 in a new folder beside the checkpoints, and append the live ones."""
+    cat, root = _cat(spark, tables_dir), f"{checkpoint_dir(spark).rstrip('/')}/payouts-{uuid.uuid4().hex}"
+    payout_history.close_months(cat, root, dt.date(2025, 6, 1))
+    return payout_history.partner_payout_history(cat, root)
+
+
 def rate_card_change_impact(spark, tables_dir):
     return rate_changes.rate_card_change_impact(_cat(spark, tables_dir), Period.quarter(2024, 4), AS_OF, dt.date(2024, 12, 1), dt.date(2025, 2, 1))
 

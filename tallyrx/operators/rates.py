@@ -8,7 +8,7 @@ The rate card is small and fixed in size, so it is broadcast behind a row-count
   days-supply ranges hold and take the smallest by priority. Claims are never multiplied
   by their candidates and never sorted or regrouped by claim.
 * :func:`rate_candidates` is the exploded form (every matching row per claim), for audits of
-  the join itself and for picks whose order needs an aggregate.
+  the join itself.
 """
 
 from __future__ import annotations
@@ -66,23 +66,17 @@ def rate_groups(catalog: Catalog) -> DataFrame:
     return catalog.memo("rate_groups", build)
 
 
-def best_rate(claims: DataFrame, catalog: Catalog, priority: Callable[[Column], Sequence[Column]],
-              drug_type: str = "drug_type", basis: str = "rate_basis", chain_name: str = "chain_name",
-              inclusive_end: bool = True, with_days_supply: bool = True,
-              extra: Callable[[Column], Column] | None = None, alias: str = "r_best",
-              keep_unmatched: bool = False, card_date: Column | None = None) -> DataFrame:
-    """Claims with their one best rate row as struct column ``alias``; claims with no
-    matching row are dropped (or kept with a null ``alias`` when ``keep_unmatched``).
+def matching_rates(claims: DataFrame, catalog: Catalog, drug_type: str = "drug_type", basis: str = "rate_basis",
+                   chain_name: str = "chain_name", inclusive_end: bool = True, with_days_supply: bool = True,
+                   extra: Callable[[Column], Column] | None = None, card_date: Column | None = None) -> DataFrame:
+    """Claims with ``r_rows``, an array of all rate rows that match each; null where the card lacks its keys.
 
-    ``priority(r)`` gives the ascending sort key of a rate row ``r`` (a struct with the
-    ``r_`` fields of :func:`rate_card`); ``extra(r)`` is a further condition on the row.
-    The row must hold on ``card_date``, by default the date of service.
-    Each claim keeps its place and partitioning: the pick is a per-row array expression.
+    A row must hold on ``card_date``, by default the date of service. ``extra(r)`` is a further condition on the
+    row ``r``, a struct with the ``r_`` fields of :func:`rate_card`.
     """
     g = rate_groups(catalog)
     cond = [norm_name(chain_name) == g["r_chain"], F.col("bin_number") == g["r_bin"],
             F.col(drug_type) == g["r_drug_type"], F.col(basis) == g["r_basis"]]
-    joined = claims.join(g, cond, "left" if keep_unmatched else "inner").drop(*MATCH_KEYS)
     d = service_midnight() if card_date is None else card_date
     ds = days_supply()
 
@@ -92,10 +86,19 @@ def best_rate(claims: DataFrame, catalog: Catalog, priority: Callable[[Column],
             ok = ok & (r["r_ds_from"] <= ds) & (ds <= r["r_ds_to"])
         return ok & extra(r) if extra is not None else ok
 
-    ranked = F.transform(F.filter(F.col("r_rows"), applies),
-                         lambda r: F.struct(*[p.alias(f"p{i}") for i, p in enumerate(priority(r))],
-                                            r.alias("row")))
-    out = joined.withColumn(alias, F.array_min(ranked)["row"]).drop("r_rows")
+    return claims.join(g, cond, "left").drop(*MATCH_KEYS).withColumn("r_rows", F.filter("r_rows", applies))
+
+
+def best_rate(claims: DataFrame, catalog: Catalog, priority: Callable[[Column], Sequence[Column]],
+              alias: str = "r_best", keep_unmatched: bool = False, **match) -> DataFrame:
+    """Claims with their one best rate row as struct column ``alias``; claims with no
+    matching row are dropped (or kept with a null ``alias`` when ``keep_unmatched``).
+
+    ``priority(r)`` gives the ascending sort key of a rate row ``r``; ``match`` goes to :func:`matching_rates`.
+    Each claim keeps its place and partitioning: the pick is a per-row array expression.
+    """
+    ranked = F.transform("r_rows", lambda r: F.struct(*[p.alias(f"p{i}") for i, p in enumerate(priority(r))], r.alias("row")))
+    out = matching_rates(claims, catalog, **match).withColumn(alias, F.array_min(ranked)["row"]).drop("r_rows")
     return out if keep_unmatched else out.filter(F.col(alias).isNotNull())
 
 
@@ -121,25 +124,8 @@ def rate_candidates(claims: DataFrame, catalog: Catalog, drug_type: str = "drug_
     return joined
 
 
-def partner_priority(partner_col: str = "cardholder_partner") -> Column:
-    """0 for the cardholder's own partner, 1 for a blank (any-partner) row, 2 otherwise."""
-    own = norm_name(F.col(partner_col))
-    return (F.when(F.col("r_partner_key") == own, F.lit(0))
-            .when(F.col("r_partner_key") == F.lit(""), F.lit(1))
-            .otherwise(F.lit(2)))
-
-
-def pick_one(candidates: DataFrame, priority: Sequence[Column], keep: Sequence[str],
-             key: str = "correlation_id") -> DataFrame:
-    """One candidate per ``key``: the smallest ``priority`` tuple (ascending)."""
-    best = F.min(F.struct(*[p.alias(f"__p{i}") for i, p in enumerate(priority)],
-                          *[F.col(c) for c in keep])).alias("__best")
-    out = [c for c in keep if c != key]
-    return candidates.groupBy(key).agg(best).select(key, *[F.col(f"__best.{c}").alias(c) for c in out])
-
-
 def partner_rank(r: Column, partner_col: str = "cardholder_partner") -> Column:
-    """:func:`partner_priority` for a rate row struct ``r``."""
+    """0 for the cardholder's own partner, 1 for a blank (any-partner) row, 2 otherwise."""
     own = norm_name(F.col(partner_col))
     return (F.when(r["r_partner_key"] == own, F.lit(0))
             .when(r["r_partner_key"] == F.lit(""), F.lit(1))
@@ -151,8 +137,3 @@ def highest_rate_first(r: Column) -> list[Column]:
     partner name, so the pick is deterministic."""
     return [partner_rank(r), *[-F.coalesce(r[f"r_{c}"], F.lit(0)) for c in RATE_COLS],
             F.coalesce(r["r_partner"], F.lit(""))]
-
-
-def neg(col: str) -> Column:
-    """Descending order key inside an ascending struct minimum."""
-    return -F.coalesce(F.col(col), F.lit(0))

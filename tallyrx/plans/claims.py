@@ -371,11 +371,10 @@ def monthly_distinct_prescriptions(catalog: Catalog) -> DataFrame:
 
 
 def trailing_three_month_fee(catalog: Catalog) -> DataFrame:
-    fills = distinct_fills(catalog)
-    fee = fee_dollars()
-    events = fills.select(F.trunc(F.to_date("valid_from"), "month").alias("m"), fee.alias("f")).unionByName(
-        fills.filter(F.col("valid_to") < ts_lit(dt.datetime(2300, 1, 1)))
-             .select(F.trunc(F.to_date("valid_to"), "month").alias("m"), (-fee).alias("f")))
+    event = lambda time, fee: F.struct(F.trunc(F.to_date(time), "month").alias("m"), fee.cast("decimal(18,2)").alias("f"))
+    paid, undone = event("valid_from", fee_dollars()), event("valid_to", -fee_dollars())
+    reversed_once = F.coalesce(F.col("valid_to") < ts_lit(dt.datetime(2300, 1, 1)), F.lit(False))
+    events = distinct_fills(catalog).select(F.inline(F.when(reversed_once, F.array(paid, undone)).otherwise(F.array(paid))))
     months = events.groupBy("m").agg(F.sum("f").cast("decimal(18,2)").alias("month_fee"))
     idx = (F.year("m") * 12 + F.month("m"))
     # One row per calendar month: a window over the whole (tiny) month table.

@@ -22,6 +22,7 @@ from tallyrx.operators.enrich import (
 )
 from tallyrx.operators.running import ordered_row_number
 from tallyrx.operators.temporal import aggregate_versions, as_of_join, resolve_versions
+from tallyrx.session import checkpoint_dir
 from tallyrx.sources.tables import Catalog
 
 
@@ -150,20 +151,14 @@ def volume_tier_payout(catalog: Catalog, period: Period, bin_number: str, tier:
     led = attach_processing_fee(led, catalog, paid_before=period.hi)
     profit = (fee_dollars() - F.coalesce(F.col("processor_fee"), F.lit(0))).cast("decimal(18,2)")
     led = led.withColumn("profit", profit).withColumn("penny", codes.is_penny())
-    fills = led.filter((F.col("sign") == 1) & ~F.col("penny")).select("correlation_id", "event_time", "profit",
-                                                                      F.lit("fill").alias("leg"))
-    numbered = ordered_row_number(fills, "leg", ["event_time", "correlation_id"], "n")
-    zero = F.lit(0).cast("decimal(18,2)")
-    past = numbered.agg(total(F.when(F.col("n") > tier, F.col("profit"))).alias("past_fill_profit")).select(
-        F.lit(0).cast("bigint").alias("net_claims"), F.lit(0).cast("bigint").alias("penny_claims"),
-        zero.alias("penny_profit"), zero.alias("reversal_profit"), "past_fill_profit")
-    summary = led.agg(
+    # Only fills that count towards the tier share a leg; the others are numbered too, so that one pass has all rows.
+    led = led.select("correlation_id", "event_time", "sign", "profit", "penny",
+                     F.when((F.col("sign") == 1) & ~F.col("penny"), "fill").otherwise("other").alias("leg"))
+    both = ordered_row_number(led, "leg", ["event_time", "correlation_id"], "n").agg(
         _net(~F.col("penny")).alias("net_claims"), _net(F.col("penny")).alias("penny_claims"),
         total(F.when(F.col("penny"), F.col("sign") * F.col("profit"))).alias("penny_profit"),
-        total(F.when(~F.col("penny") & (F.col("sign") == -1), F.col("profit"))).alias("reversal_profit")).select(
-        "net_claims", "penny_claims", "penny_profit", "reversal_profit", zero.alias("past_fill_profit"))
-    # Two one-row totals combined by a union and a sum: no join.
-    both = summary.unionByName(past).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in summary.columns])
+        total(F.when(~F.col("penny") & (F.col("sign") == -1), F.col("profit"))).alias("reversal_profit"),
+        total(F.when((F.col("leg") == "fill") & (F.col("n") > tier), F.col("profit"))).alias("past_fill_profit"))
     n = F.coalesce(F.col("net_claims"), F.lit(0))
     beyond = F.greatest(dec(share) * (F.col("past_fill_profit") - F.col("reversal_profit")),
                         dec(floor_per_claim) * (n - F.lit(tier)))
@@ -240,7 +235,9 @@ def margin_share_floor_payout(catalog: Catalog, period: Period, floor: str = "5.
     led = off_feed(led, catalog)
     proc = F.coalesce(F.col("processor_fee"), F.lit(0)).cast("decimal(18,2)")
     led = led.withColumn("proc", proc).withColumn("fee", fee_dollars()).withColumn("penny", codes.is_penny())
-    # Mean processor cost of the month (one row), joined back on the period key.
+    # Written once, since both the month's mean processor cost and the payouts rest on it.
+    checkpoint_dir(catalog.spark)
+    led = led.checkpoint()
     has_proc = F.col("proc") != 0
     mean = led.filter(has_proc).agg(
         (F.sum(F.when(F.col("sign") == 1, F.col("proc")).otherwise(-(F.col("proc") - dec(proc_credit))))
@@ -276,8 +273,8 @@ def margin_share_floor_payout(catalog: Catalog, period: Period, floor: str = "5.
         total(F.col("payout")).alias("payout"))
 
 
-def greater_of_share_or_minimum(catalog: Catalog, percent: str = "0.50", minimum: str = "2.25") -> DataFrame:
-    """Monthly payout of the greater of a fee share or a per-claim minimum.
+def greater_of_share_or_minimum(catalog: Catalog, percent: str = "0.50", minimum: str = "2.25", by: tuple[str, ...] = ()) -> DataFrame:
+    """Monthly payout (within the claim columns ``by``, never null) of the greater of a fee share or a per-claim minimum.
 
     Fills count in their payment month when answered P or D, in network and not cash-price,
     and alive past that month. A later reversal is clawed back in its own month by the method
@@ -291,23 +288,22 @@ def greater_of_share_or_minimum(catalog: Catalog, percent: str = "0.50", minimum
     fills = attach_processing_fee(fills, catalog)
     fills = fills.withColumn("net", fee_dollars() - F.coalesce(F.col("processor_fee"), F.lit(0))).withColumn(
         "fill_month", F.trunc(F.to_date("valid_from"), "month"))
-    months = fills.groupBy("fill_month").agg(F.count(F.lit(1)).alias("fills"), F.sum("net").alias("net_fee"))
+    months = fills.groupBy(*by, "fill_month").agg(F.count(F.lit(1)).alias("fills"), F.sum("net").alias("net_fee"))
     months = months.withColumn("share", F.round(dec(percent) * F.col("net_fee"), 2)).withColumn(
         "minimum", (dec(minimum) * F.col("fills")).cast("decimal(18,2)"))
     months = months.withColumn("method", F.when(F.col("share") >= F.col("minimum"), F.lit("share")).otherwise(F.lit("minimum")))
-    # One row per month: a bounded table, safe to broadcast to the reversals.
-    won = months.select(F.col("fill_month").alias("__fm"), "method")
+    won = months.select(*by, "fill_month", "method")  # one row per month
     revs = fills.filter(F.col("valid_to") < ts_lit(dt.datetime(2300, 1, 1)))
-    revs = revs.join(F.broadcast(won), revs["fill_month"] == won["__fm"])
+    revs = revs.join(won if by else F.broadcast(won), [*by, "fill_month"])
     claw = F.when(F.col("method") == "share", dec(percent) * F.col("net")).otherwise(dec(minimum))
-    backs = (revs.groupBy(F.trunc(F.to_date("valid_to"), "month").alias("month"))
+    backs = (revs.groupBy(*by, F.trunc(F.to_date("valid_to"), "month").alias("month"))
              .agg(F.count(F.lit(1)).alias("reversals"), F.round(F.sum(claw), 2).alias("clawback")))
-    m = months.select(F.col("fill_month").alias("month"), "fills", "net_fee", "share", "minimum", "method")
-    out = m.join(backs, "month", "full")
+    m = months.select(*by, F.col("fill_month").alias("month"), "fills", "net_fee", "share", "minimum", "method")
+    out = m.join(backs, [*by, "month"], "full")
     zero = F.lit(0)
     earned = F.when(F.col("method") == "share", F.col("share")).otherwise(F.col("minimum"))
     return out.select(
-        F.col("month").alias("month_start"), F.coalesce("fills", zero).cast("bigint").alias("fills"),
+        *by, F.col("month").alias("month_start"), F.coalesce("fills", zero).cast("bigint").alias("fills"),
         F.coalesce("net_fee", zero).cast("decimal(18,2)").alias("net_fee"),
         F.coalesce("share", zero).cast("decimal(18,2)").alias("share"),
         F.coalesce("minimum", zero).cast("decimal(18,2)").alias("minimum"), "method",

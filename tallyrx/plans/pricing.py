@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyrx.functions import codes
@@ -12,7 +12,7 @@ from tallyrx.functions.rules import brand_or_generic, generic_by_msc, recon_basi
 from tallyrx.operators import ledger as L
 from tallyrx.operators.enrich import small_side, attach_drug, attach_partner, attach_pharmacy, attach_prices
 from tallyrx.operators.pricing import actual_rate, priced
-from tallyrx.operators.rates import best_rate, highest_rate_first, neg, partner_priority, pick_one, rate_candidates
+from tallyrx.operators.rates import best_rate, highest_rate_first, matching_rates, rate_candidates
 from tallyrx.plans.common import at_chain
 from tallyrx.sources.tables import Catalog
 
@@ -104,17 +104,14 @@ def zero_cost_audit(catalog: Catalog) -> DataFrame:
 
 
 def join_cardinality_check(catalog: Catalog) -> DataFrame:
-    """Authorizations whose row count the rate join changed (lost, duplicated or added)."""
-    before = rate_input(L.distinct_claims(L.fill_rows(catalog.claims)), catalog)
-    after = rate_candidates_best(before, catalog).select("authorization_number").unionByName(
-        before.filter(codes.is_unc()).select("authorization_number"))
-    tagged = (before.select("authorization_number", F.lit(1).alias("__b"), F.lit(0).alias("__a"))
-              .unionByName(after.select("authorization_number", F.lit(0).alias("__b"), F.lit(1).alias("__a"))))
-    counts = tagged.groupBy("authorization_number").agg(F.sum("__b").cast("bigint").alias("rows_before"),
-                                                        F.sum("__a").cast("bigint").alias("rows_after"))
-    status = (F.when(F.col("rows_before") == 0, F.lit("added"))
-              .when(F.col("rows_after") > F.col("rows_before"), F.lit("duplicated"))
-              .otherwise(F.lit("lost")))
+    """Authorizations whose row count a join with all matching rates changes (lost or duplicated).
+
+    Cash-price claims bypass the card and stay one row. Matches are counted inside each claim.
+    """
+    claims = matching_rates(rate_input(L.distinct_claims(L.fill_rows(catalog.claims)), catalog), catalog, drug_type="rate_drug_type")
+    joined = F.when(codes.is_unc(), 1).otherwise(F.coalesce(F.size("r_rows"), F.lit(0)))
+    counts = claims.groupBy("authorization_number").agg(F.count("*").alias("rows_before"), F.sum(joined).cast("bigint").alias("rows_after"))
+    status = F.when(F.col("rows_after") > F.col("rows_before"), F.lit("duplicated")).otherwise(F.lit("lost"))
     return (counts.filter(F.col("rows_before") != F.col("rows_after"))
             .select("authorization_number", "rows_before", "rows_after", status.alias("status")))
 
@@ -154,21 +151,17 @@ def with_state_rate(df: DataFrame, catalog: Catalog) -> DataFrame:
     Only AWP and MAC claims can match; MAC rows must also cover the days supply. Dates are
     half-open. Every claim stays once; no candidate leaves the rate null.
     """
-    cols = df.columns
-    df = df.withColumn("state_basis", codes.basis_name(names=STATE_BASES))
-    mac_band = (F.col("state_basis") != "MAC") | (
-        (F.col("r_ds_from") <= codes.days_supply()) & (codes.days_supply() <= F.col("r_ds_to")))
-    state_ok = (F.col("r_state") == F.lit("")) | (F.col("r_state") == F.col("state_abbreviation"))
-    cand = rate_candidates(df.filter(F.col("state_basis").isNotNull()), catalog, drug_type="rate_drug_type",
-                           basis="state_basis", inclusive_end=False, with_days_supply=False,
-                           extra=[mac_band, state_ok])
-    priority = [F.when(F.col("r_state") == F.lit(""), F.lit(1)).otherwise(F.lit(0)), neg("r_target_rate"),
-                neg("r_dfer_target_rate")]
-    best = pick_one(cand, priority, ["r_target_rate", "r_dfer_target_rate", "r_state"])
-    best = best.select(F.col("correlation_id").alias("__cid"), F.col("r_target_rate").alias("target_rate"),
-                       F.col("r_dfer_target_rate").alias("dfer_target_rate"), F.col("r_state").alias("rate_state"))
-    return df.join(best, df["correlation_id"] == best["__cid"], "left").select(
-        *cols, "target_rate", "dfer_target_rate", "rate_state")
+    def applies(r: Column) -> Column:
+        covered = (r["r_ds_from"] <= codes.days_supply()) & (codes.days_supply() <= r["r_ds_to"])
+        return ((F.col("state_basis") != "MAC") | covered) & ((r["r_state"] == "") | (r["r_state"] == F.col("state_abbreviation")))
+
+    def order(r: Column) -> list[Column]:
+        return [F.when(r["r_state"] == "", 1).otherwise(0), -F.coalesce(r["r_target_rate"], F.lit(0)), -F.coalesce(r["r_dfer_target_rate"], F.lit(0)), r["r_state"]]
+
+    rated = best_rate(df.withColumn("state_basis", codes.basis_name(names=STATE_BASES)), catalog, order, keep_unmatched=True,
+                      drug_type="rate_drug_type", basis="state_basis", inclusive_end=False, with_days_supply=False, extra=applies)
+    return rated.select(*df.columns, *[F.col(f"r_best.r_{c}").alias(name) for c, name in (
+        ("target_rate", "target_rate"), ("dfer_target_rate", "dfer_target_rate"), ("state", "rate_state"))])
 
 
 def state_rate_input(df: DataFrame, catalog: Catalog) -> DataFrame:

@@ -29,10 +29,11 @@ from tallyrx.operators.pricing import actual_rate, contracted_cost, extended, fu
 from tallyrx.operators.rates import best_rate, partner_rank
 from tallyrx.plans.common import at_chain, chain_filter
 from tallyrx.plans.pricing import rate_input, state_rate_input, with_best_rate, with_state_rate
+from tallyrx.session import checkpoint_dir
+from tallyrx.sources.sinks import report_folder
 from tallyrx.sources.tables import Catalog
 
 
-
 def _zero2() -> Column:
     return F.lit(0).cast("decimal(18,2)")
 
@@ -97,8 +98,24 @@ def performance_detail(catalog: Catalog, period: Period, chain_code: str, as_of:
               .withColumn("basis", codes.basis_name()))
 
 
-def line_of_business_performance(catalog: Catalog, period: Period, chain_code: str, as_of: dt.datetime) -> DataFrame:
-    df = performance_detail(catalog, period, chain_code, as_of)
+def write_performance(catalog: Catalog, period: Period, chain_code: str, as_of: dt.datetime, root: str) -> DataFrame:
+    """Write summary and claim detail as CSV, one folder per line of business each, and return the summary with its total.
+
+    A rerun replaces the folders of the lines of business that it finds.
+    """
+    checkpoint_dir(catalog.spark)
+    detail = performance_detail(catalog, period, chain_code, as_of).select(
+        "line_of_business", "correlation_id", "authorization_number", "npi", "claim_date_of_service", "drug_type", "band", "basis", "quantity_dispensed",
+        "ingredient_cost_paid_resp", "dispensing_fee_paid_resp", "total_paid_response", "full_cost", "contracted_cost", "dfer_target_rate", "admin_fee_rate").checkpoint()
+    summary = performance_lines(detail)
+    for name, rows in (("summary", summary.filter("line_of_business <> 'Total'")), ("detail", detail)):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
+         .partitionBy("line_of_business").csv(report_folder(root, chain_code, name, period)))
+    return summary
+
+
+def performance_lines(df: DataFrame) -> DataFrame:
+    """Claims and gaps to contract per line of business, drug type, band and basis, and a total row."""
     lines = (df.groupBy("line_of_business", "drug_type", "band", "basis")
              .agg(F.count(F.lit(1)).alias("claims"),
                   F.coalesce(F.sum("quantity_dispensed"), F.lit(0)).cast("decimal(22,4)").alias("quantity"),
