@@ -7,9 +7,10 @@ they are, so results don't depend on a library's Unicode version.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyrx.session import checkpoint_dir
@@ -38,3 +39,16 @@ def materialize(df: DataFrame) -> DataFrame:
     nor lose it with an executor."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark deletes what a step shuffled as soon as the step ends, so that the disk holds
+    the texts of one step only. For steps whose results are materialized."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

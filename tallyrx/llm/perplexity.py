@@ -22,8 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
-from tallyrx.llm.columns import materialize, whole_text
-from tallyrx.operators.sizing import broadcast_if_bounded
+from tallyrx.llm.columns import materialize, shuffles_freed, whole_text
 from tallyrx.session import ship_package
 
 ORDER = 4
@@ -155,12 +154,13 @@ def judge(docs: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_id", text_
     empty, repeated rows are judged alike.
     """
     ship_package(docs.sparkSession)
-    trusted_ids = broadcast_if_bounded(materialize(trusted_ids.select(F.col(id_col).alias("id")).distinct()))  # few ids spare the texts a shuffle
+    trusted_ids = materialize(trusted_ids.select(F.col(id_col).alias("id")).distinct()).hint("shuffle_hash")
     texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), whole_text(text_col).alias("text"))
     # By text, so that a copy of a text never trains the model that judges it.
     texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
     counts = of_other_folds(count_grams(texts.join(trusted_ids, "id", "left_semi"), F.col("fold")))
-    found = materialize(costs(texts, counts))
+    with shuffles_freed(docs.sparkSession):  # texts move twice, to the trusted ids and into blocks
+        found = materialize(costs(texts, counts))
     # Without any trusted text in the other folds each byte costs 8 bits, which says nothing about the text.
     trusted = found.join(trusted_ids, "id", "left_semi").filter(F.col("bits") != 8 * F.col("bytes"))
     total_bits, total_bytes = trusted.agg(F.sum("bits"), F.sum("bytes")).first()
