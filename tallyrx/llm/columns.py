@@ -44,7 +44,7 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Within this block Spark deletes what a step shuffled as soon as the step ends, so that the disk holds
-    the texts of one step only. For steps whose results are materialized."""
+    the texts of one step only. It holds for tables defined in the block, whose results must be materialized there."""
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(setting)
     spark.conf.set(setting, "true")
