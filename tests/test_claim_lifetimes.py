@@ -8,8 +8,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tallyrx import jobs
 from tallyrx.streaming.claim_lifetimes import lifetimes, run_lifetimes, waiting_reversals
 from tests import plain
+from tests.tables import write_table
 
 OPEN = dt.datetime(2300, 1, 1)
 
@@ -51,3 +53,15 @@ def test_any_order_and_restarts_give_one_table(spark, odd, tmp_path, seed):
     found = lifetimes(spark, out).collect()
     assert len(found) == len(fills) and {tuple(r) for r in found} == fills
     assert {tuple(r) for r in waiting_reversals(spark, out).collect()} == waiting
+
+
+@pytest.mark.parametrize("files", [None, 2])
+def test_the_claims_table_may_be_one_file_or_a_folder(spark, tmp_path, files):
+    at = [dt.datetime(2024, 3, day) for day in (1, 2, 3)]
+    rows = [{"correlation_id": "K1", "authorization_number": "A1", "transaction_code": "B1", "valid_from": at[0], "valid_to": at[2]},
+            {"correlation_id": "K2", "authorization_number": "A2", "transaction_code": "B1", "valid_from": at[1], "valid_to": OPEN},
+            {"correlation_id": "K3", "fill_correlation_id": "K1", "transaction_code": "B2", "valid_from": at[2], "valid_to": OPEN}]
+    write_table(tmp_path, "claims", rows, files)
+    write_table(tmp_path, "claims_before", rows[:1], files)  # a neighbour that is no part of the table
+    assert {tuple(r) for r in jobs.claim_lifetime_stream(spark, str(tmp_path)).collect()} == {
+        ("K1", "A1", at[0], at[2], "agrees"), ("K2", "A2", at[1], None, "agrees")}
