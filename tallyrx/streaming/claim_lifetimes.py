@@ -35,10 +35,10 @@ def pair_events(claims: DataFrame) -> DataFrame:
                  F.min(F.when(reversal, F.col("valid_from"))).alias("reversed_at")))
 
 
-def run_lifetimes(spark: SparkSession, folder: str, checkpoint: str, output: str, file_glob: str = "*",
+def run_lifetimes(spark: SparkSession, folder: str, checkpoint: str, output: str,
                   max_files: int | None = None) -> None:
     """Take in every claims file not yet seen; ``output`` gets the claims that each batch changed."""
-    keep_batches(pair_events(read_stream(spark, "claims", folder, file_glob, max_files)), "update", checkpoint, output)
+    keep_batches(pair_events(read_stream(spark, "claims", folder, max_files)), "update", checkpoint, output)
 
 
 def _current(spark: SparkSession, output: str) -> DataFrame:

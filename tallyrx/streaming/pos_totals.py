@@ -25,10 +25,10 @@ def daily_totals(feed: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(paid, pay).when(rev, -pay)), F.lit(0)).cast("decimal(18,2)").alias("plan_pay")))
 
 
-def run_daily_totals(spark: SparkSession, folder: str, checkpoint: str, output: str, file_glob: str = "*",
+def run_daily_totals(spark: SparkSession, folder: str, checkpoint: str, output: str,
                      max_files: int | None = None) -> None:
     """Process every feed file not yet seen, then stop."""
-    keep_batches(daily_totals(read_stream(spark, "pos_feed", folder, file_glob, max_files)), "complete", checkpoint, output)
+    keep_batches(daily_totals(read_stream(spark, "pos_feed", folder, max_files)), "complete", checkpoint, output)
 
 
 def read_totals(spark: SparkSession, output: str) -> DataFrame:

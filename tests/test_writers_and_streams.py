@@ -3,11 +3,13 @@
 import datetime as dt
 import hashlib
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyrx import jobs
 from tallyrx.functions.dates import Period
 from tallyrx.plans import staging
 from tallyrx.plans.invoices import monthly_net_invoice
@@ -15,6 +17,7 @@ from tallyrx.sources.sinks import EmptyExtract, write_reports, write_staged_clai
 from tallyrx.sources.tables import Catalog
 from tallyrx.streaming import pos_totals
 from tests.compare import assert_same_rows, rows_of_spark
+from tests.tables import write_table
 
 
 def _digest(folder):
@@ -93,3 +96,12 @@ def test_stream_restart_counts_each_file_once(spark, sf01, tmp_path):
     expected = pos_totals.daily_totals(spark.read.parquet(os.path.join(sf01, "pos_feed.parquet")))
     assert_same_rows(rows_of_spark(got.select(*expected.columns)), rows_of_spark(expected))
     assert first < got.agg(F.sum("paid")).first()[0]
+
+
+@pytest.mark.parametrize("files", [None, 2])
+def test_the_streamed_feed_may_be_one_file_or_a_folder(spark, tmp_path, files):
+    day = dt.datetime(2024, 3, 1, 9)
+    rows = [{"claim_id": key, "claim_status": status, "claim_timestamp": day, "plan_pay": Decimal(pay), "source_file": "2024.03.02/dcaw_20240302.csv"}
+            for key, status, pay in (("P1", "PAID", "5.00"), ("P2", "PAID", "2.50"), ("P3", "REVERSED", "5.00"), ("P1", "PAID", "5.00"))]
+    write_table(tmp_path, "pos_feed", rows, files)
+    assert [tuple(r) for r in jobs.pos_feed_stream_totals(spark, str(tmp_path)).collect()] == [("A", day.date(), 2, 1, Decimal("2.50"))]
