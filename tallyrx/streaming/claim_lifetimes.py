@@ -4,8 +4,8 @@ Events of one claim meet in a streaming aggregation with state per claim, whiche
 however late. Both halves of a lifetime are minimums (a fill is the same in all its copies, and of
 several reversals the earliest counts), so neither order nor repetition changes the result.
 
-State is kept for every claim, since a reversal may always still come. ``build_session`` keeps it in
-RocksDB, on the executors' disks and in the checkpoint folder rather than in their memory.
+State is kept for every claim, since a reversal may always still come. It lies in RocksDB, on the
+executors' disks and in the checkpoint folder rather than in their memory.
 """
 
 from __future__ import annotations

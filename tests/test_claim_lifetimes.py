@@ -10,6 +10,7 @@ import pytest
 
 from tallyrx import jobs
 from tallyrx.streaming.claim_lifetimes import lifetimes, run_lifetimes, waiting_reversals
+from tallyrx.streaming.files import STATE_STORE, table_source
 from tests import plain
 from tests.tables import write_table
 
@@ -65,3 +66,13 @@ def test_the_claims_table_may_be_one_file_or_a_folder(spark, tmp_path, files):
     write_table(tmp_path, "claims_before", rows[:1], files)  # a neighbour that is no part of the table
     assert {tuple(r) for r in jobs.claim_lifetime_stream(spark, str(tmp_path)).collect()} == {
         ("K1", "A1", at[0], at[2], "agrees"), ("K2", "A2", at[1], None, "agrees")}
+
+
+def test_state_stays_out_of_the_heap_in_any_session(spark, tmp_path):
+    in_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    session = spark.newSession()
+    session.conf.set(STATE_STORE, in_heap)
+    write_table(tmp_path, "claims", [{"correlation_id": "K1", "transaction_code": "B1", "valid_from": OPEN, "valid_to": OPEN}])
+    run_lifetimes(session, table_source(str(tmp_path), "claims"), str(tmp_path / "state"), str(tmp_path / "out"))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "state" / "offsets" / "0").read_text()
+    assert session.conf.get(STATE_STORE) == in_heap
